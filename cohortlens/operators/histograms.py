@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numeric import int_div
 
 
-def _running(hist: DataFrame, value: str, count: str, by: Sequence[str]) -> DataFrame:
+def _running(hist: DataFrame, value: str, count: str, by: Sequence[str], keep_empty: bool = False) -> DataFrame:
     ordered = Window.partitionBy(*by).orderBy(F.col(value).asc_nulls_last())
     whole = Window.partitionBy(*by)
-    return hist.where(F.col(count) > 0).select(
+    rows = hist if keep_empty else hist.where(F.col(count) > 0)
+    return rows.select(
         *by,
         value,
         count,
@@ -50,7 +51,9 @@ def value_at_rank(
     histogram) with ``n`` and the value, NULL when the group is empty or when
     NULLs reach the position.
     """
-    run = _running(hist, value, count, by)
+    # Zero-count bins stay so that every group of ``hist`` (NULL keys
+    # included) gets its row; such a bin can never hold the position.
+    run = _running(hist, value, count, by, keep_empty=True)
     k = rank(F.col("_n"))
     hit = (F.col("_upto") - F.col(count) < k) & (k <= F.col("_upto"))
     grouped = run.groupBy(*by) if by else run.groupBy()
@@ -58,14 +61,6 @@ def value_at_rank(
         F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias(n_alias),
         F.max(F.when(hit, F.col(value))).alias(value_alias or value),
     )
-    if by:
-        # Groups whose histogram holds only zero counts still get a row.
-        keys = hist.select(*by).distinct()
-        out = keys.join(out, list(by), "left").select(
-            *by,
-            F.coalesce(F.col(n_alias), F.lit(0)).cast("bigint").alias(n_alias),
-            F.col(value_alias or value),
-        )
     return out
 
 

@@ -45,3 +45,87 @@ def unpivot(
             )
         )
     return df.select(*keep, F.inline(F.array(*entries)))
+
+
+# Condition tag of the entry that stands for the row itself (never a flag name).
+ALL_ROWS = ""
+
+
+def _tags(conditions: Sequence[str], with_all_rows: bool) -> list[Column]:
+    tags = [F.when(F.coalesce(F.col(c), F.lit(False)), F.lit(c)) for c in conditions]
+    return ([F.lit(ALL_ROWS)] if with_all_rows else []) + tags
+
+
+def explode_conditions(
+    df: DataFrame,
+    keep: Sequence[str | Column],
+    conditions: Sequence[str],
+    with_all_rows: bool = False,
+    alias: str = "condition",
+) -> DataFrame:
+    """One row per true flag of each row (NULL counts as false), tagged with
+    the flag name in ``alias``.
+
+    A per-condition aggregation over these rows costs a few small updates per
+    input row (most rows carry two or three flags) instead of one conditional
+    aggregate per condition, and the generator stays in generated code. With
+    ``with_all_rows`` each row also comes once tagged ``ALL_ROWS``, so totals
+    over all rows come out of the same aggregation.
+    """
+    tagged = df.select(*keep, F.explode(F.array(*_tags(conditions, with_all_rows))).alias(alias))
+    return tagged.where(F.col(alias).isNotNull())
+
+
+def explode_pairs(
+    df: DataFrame, keep: Sequence[str | Column], conditions: Sequence[str], with_all_rows: bool = False
+) -> DataFrame:
+    """One row per pair of true flags of each row, as ``condition_a <
+    condition_b``; a row emits only the pairs of its own flags. With
+    ``with_all_rows`` each row also comes once with both names ``ALL_ROWS``."""
+    names = sorted(conditions)
+    flags = F.array(*_tags(names, False))
+    firsts = df.select(
+        *keep, F.explode(F.array(*_tags(names, with_all_rows))).alias("condition_a"), flags.alias("_flags")
+    ).where(F.col("condition_a").isNotNull())
+    is_all = F.col("condition_a") == F.lit(ALL_ROWS)
+    kept = [c for c in firsts.columns if c not in ("condition_a", "_flags")]
+    seconds = firsts.select(
+        *kept,
+        "condition_a",
+        F.explode(F.when(is_all, F.array(F.lit(ALL_ROWS))).otherwise(F.col("_flags"))).alias("condition_b"),
+    )
+    return seconds.where(F.col("condition_b").isNotNull() & (is_all | (F.col("condition_b") > F.col("condition_a"))))
+
+
+def spread_all_rows_to_pairs(df: DataFrame, conditions: Sequence[str], count: str) -> DataFrame:
+    """On rows aggregated by (``condition_a``, ``condition_b``): keep pair
+    rows, and turn each ``ALL_ROWS`` entry into one row per pair with
+    ``count`` zero, so every group competes for every pair. Other columns
+    are carried along."""
+    names = F.array(*[F.lit(c) for c in sorted(conditions)])
+    is_all = F.col("condition_a") == F.lit(ALL_ROWS)
+    others = [c for c in df.columns if c not in ("condition_a", "condition_b", count)]
+    firsts = df.select(
+        *others,
+        F.explode(F.when(is_all, names).otherwise(F.array(F.col("condition_a")))).alias("_a"),
+        F.col("condition_b"),
+        F.when(is_all, F.lit(0)).otherwise(F.col(count)).alias(count),
+        is_all.alias("_all"),
+    )
+    seconds = firsts.select(
+        *others,
+        F.col("_a").alias("condition_a"),
+        F.explode(F.when(F.col("_all"), names).otherwise(F.array(F.col("condition_b")))).alias("condition_b"),
+        count,
+        "_all",
+    )
+    return seconds.where(~F.col("_all") | (F.col("condition_b") > F.col("condition_a"))).drop("_all")
+
+
+def names_frame(spark, names: Sequence[str], column: str = "condition"):
+    """A small literal DataFrame of names, to give every name a row."""
+    return spark.createDataFrame([(n,) for n in names], f"{column} string")
+
+
+def pairs_frame(spark, pairs: Sequence[tuple[str, str]]):
+    return spark.createDataFrame(list(pairs), "condition_a string, condition_b string")

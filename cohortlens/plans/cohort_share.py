@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import flag_true
-from cohortlens.operators.unpivot import unpivot, wide_name
+from cohortlens.operators.unpivot import ALL_ROWS, explode_conditions, unpivot, wide_name
 from cohortlens.schema import CONDITIONS, GROUP_COLUMNS, MONEY_COLUMNS, check_choice, clean_condition
 
 INPATIENT = "inpatient_reimbursement"
@@ -64,8 +64,27 @@ def share_sums(
     group: str = "state",
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """``by..., group, total, condition, cohort_total, cases`` in one scan."""
-    return share_sums_long(share_sums_wide(df, conditions, measure, group, by), conditions, group, by)
+    """``by..., group, total, condition, cohort_total, cases`` in one scan.
+
+    One condition takes a single conditional aggregation. Several explode
+    each row into itself (tagged ``ALL_ROWS``, for the group total) and one
+    row per true flag, aggregate by (group, condition), and attach the
+    group total with a window over the aggregated rows.
+    """
+    if len(conditions) == 1:
+        return share_sums_long(share_sums_wide(df, conditions, measure, group, by), conditions, group, by)
+    rows = explode_conditions(df.where(F.col(group).isNotNull()), [*by, group, measure], conditions, True)
+    sums = rows.groupBy(*by, group, "condition").agg(
+        F.sum(measure).alias("cohort_total"), F.count(F.lit(1)).alias("cases")
+    )
+    per_group = Window.partitionBy(*by, group)
+    everyone = F.col("condition") == F.lit(ALL_ROWS)
+    total = F.max(F.when(everyone, F.col("cohort_total"))).over(per_group)
+    return (
+        sums.withColumn("total", total)
+        .where(~everyone)
+        .select(*by, group, "total", "condition", "cohort_total", "cases")
+    )
 
 
 def with_shares(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:

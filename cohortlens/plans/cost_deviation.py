@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numeric import cents, exact_mean, flag_true, round_ratio
-from cohortlens.operators.unpivot import unpivot, wide_name
+from cohortlens.functions.numeric import cents, exact_mean, round_ratio
+from cohortlens.operators.unpivot import explode_conditions
 from cohortlens.schema import CONDITIONS, GROUP_COLUMNS, MONEY_COLUMNS, check_choice, clean_condition
 
 OUTPATIENT = "outpatient_beneficiary_responsibility"
@@ -43,23 +43,12 @@ def cohort_sums(
             )
             .select(*by, F.lit(cond).alias("condition"), group, "total", "amounts", "members")
         )
-    aggs = []
-    for c in conditions:
-        hit = flag_true(c)
-        aggs += [
-            F.sum(F.when(hit, F.col(measure))).alias(wide_name("total", c)),
-            F.count(F.when(hit, F.col(measure))).alias(wide_name("amounts", c)),
-            F.count_if(hit).alias(wide_name("members", c)),
-        ]
-    wide = df.groupBy(*by, group).agg(*aggs)
-    long = unpivot(
-        wide,
-        [*by, group],
-        "condition",
-        list(conditions),
-        {m: (lambda k, m=m: F.col(wide_name(m, k))) for m in ("total", "amounts", "members")},
+    rows = explode_conditions(df, [*by, group, measure], conditions)
+    return rows.groupBy(*by, "condition", group).agg(
+        F.sum(measure).alias("total"),
+        F.count(measure).alias("amounts"),
+        F.count(F.lit(1)).alias("members"),
     )
-    return long.where(F.col("members") > 0)
 
 
 def deviation_from_sums(
@@ -76,12 +65,14 @@ def deviation_from_sums(
     """
     keys = [*by, "condition"]
     cohort = Window.partitionBy(*keys)
-    cohort_total = F.sum("total").over(cohort)
-    cohort_amounts = F.sum("amounts").over(cohort)
+    with_cohort = sums.withColumn("_cohort_total", F.sum("total").over(cohort)).withColumn(
+        "_cohort_amounts", F.sum("amounts").over(cohort)
+    )
     s, c = cents(F.col("total")), F.col("amounts")
+    cohort_total, cohort_amounts = F.col("_cohort_total"), F.col("_cohort_amounts")
     mean = round_ratio(s, c * F.lit(100))
     gap = round_ratio(s * cohort_amounts - cents(cohort_total) * c, c * cohort_amounts * F.lit(100))
-    return sums.select(
+    return with_cohort.select(
         *keys,
         F.col(group).alias(group_alias or group),
         mean.alias(value_alias),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.ages import age_as_of
 from cohortlens.functions.numeric import flag_true, percent, round_half_away
 from cohortlens.operators.histograms import equal_count_tiles, lower_median
-from cohortlens.operators.unpivot import unpivot, wide_name
+from cohortlens.operators.unpivot import ALL_ROWS, explode_conditions, names_frame, unpivot, wide_name
 from cohortlens.schema import CONDITIONS, DEFAULT_AS_OF, check_date, check_positive_int, clean_condition
 
 HMO = "hmo_coverage_months"
@@ -96,22 +96,29 @@ def yearly_median_age(years: DataFrame, condition: str = "depression") -> DataFr
     return out.select("year", F.col("median").cast("int")).orderBy("year")
 
 
-def _condition_names(df: DataFrame) -> DataFrame:
-    return df.sparkSession.createDataFrame([(c,) for c in CONDITIONS], "condition string")
-
-
 def median_age_by_condition(df: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """``condition, n, median`` for each condition's below-threshold cohort,
-    from one scan."""
+    from one scan.
+
+    Each row counts once tagged ``ALL_ROWS`` (for the threshold) and once
+    per true flag; the histogram of (HMO months, age, condition) is small.
+    """
     day = check_date(as_of)
-    hist = with_threshold(hmo_age_histogram(df, CONDITIONS, day))
-    ages = hist.groupBy("age").agg(
-        *[F.sum(_below(wide_name("cohort", c))).alias(wide_name("cohort", c)) for c in CONDITIONS]
+    rows = explode_conditions(df, [HMO, age_as_of(day).alias("age")], CONDITIONS, with_all_rows=True)
+    hist = rows.groupBy(HMO, "age", "condition").agg(F.count(F.lit(1)).alias("rows"))
+    everyone = (F.col("condition") == F.lit(ALL_ROWS)) & F.col(HMO).isNotNull()
+    whole = Window.partitionBy()
+    threshold = round_half_away(
+        F.sum(F.when(everyone, F.col(HMO).cast("bigint") * F.col("rows"))).over(whole),
+        F.sum(F.when(everyone, F.col("rows"))).over(whole),
+    )
+    cohort = hist.withColumn("threshold", threshold).where(
+        (F.col("condition") != F.lit(ALL_ROWS)) & (F.col(HMO) < F.col("threshold"))
     )
-    long = unpivot(ages, ["age"], "condition", CONDITIONS, {"rows": lambda c: F.col(wide_name("cohort", c))})
-    med = lower_median(long, "age", "rows", ["condition"], value_alias="median")
+    ages = cohort.groupBy("condition", "age").agg(F.sum("rows").alias("rows"))
+    med = lower_median(ages, "age", "rows", ["condition"], value_alias="median")
     return (
-        _condition_names(df)
+        names_frame(df.sparkSession, CONDITIONS)
         .join(med, "condition", "left")
         .select(
             "condition",
@@ -184,13 +191,17 @@ def below_average_hmo_cohort(df: DataFrame) -> DataFrame:
 
 def median_inpatient_by_condition(df: DataFrame) -> DataFrame:
     """``condition, n, median_inpatient``: exact lower median of the yearly
-    inpatient amount in each condition cohort (NULL amounts last)."""
+    inpatient amount in each condition cohort (NULL amounts last).
+
+    The histogram has one row per condition and distinct amount; the running
+    counts over it are partitioned by condition.
+    """
     amount = "inpatient_reimbursement"
-    hist = df.groupBy(amount).agg(*[F.count_if(flag_true(c)).alias(wide_name("cohort", c)) for c in CONDITIONS])
-    long = unpivot(hist, [amount], "condition", CONDITIONS, {"rows": lambda c: F.col(wide_name("cohort", c))})
-    med = lower_median(long, amount, "rows", ["condition"], value_alias="median_inpatient")
+    rows = explode_conditions(df, [amount], CONDITIONS)
+    hist = rows.groupBy("condition", amount).agg(F.count(F.lit(1)).alias("rows"))
+    med = lower_median(hist, amount, "rows", ["condition"], value_alias="median_inpatient")
     return (
-        _condition_names(df)
+        names_frame(df.sparkSession, CONDITIONS)
         .join(med, "condition", "left")
         .select("condition", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "median_inpatient")
         .orderBy("condition")
@@ -216,26 +227,23 @@ def approx_median_age_by_condition(
     df: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF, accuracy: int = APPROX_ACCURACY
 ) -> DataFrame:
     """``condition, m, median``: approximate median age of each condition's
-    below-threshold cohort, all twelve sketches built in one scan."""
+    below-threshold cohort; one keyed aggregation builds the twelve sketches."""
     day = check_date(as_of)
     threshold = hmo_threshold(df)
-    rows = df.where(F.col(HMO) < threshold).select(age_as_of(day).alias("age"), *CONDITIONS)
-    aggs = []
-    for c in CONDITIONS:
-        age = F.when(flag_true(c), F.col("age"))
-        aggs += [
-            F.count(age).alias(wide_name("m", c)),
-            F.percentile_approx(age, 0.5, accuracy).alias(wide_name("median", c)),
-        ]
-    wide = rows.groupBy().agg(*aggs)
-    long = unpivot(
-        wide,
-        [],
-        "condition",
-        CONDITIONS,
-        {"m": lambda c: F.col(wide_name("m", c)), "median": lambda c: F.col(wide_name("median", c))},
+    rows = explode_conditions(df.where(F.col(HMO) < threshold), [age_as_of(day).alias("age")], CONDITIONS)
+    sketches = rows.groupBy("condition").agg(
+        F.count("age").alias("m"), F.percentile_approx("age", 0.5, accuracy).alias("median")
+    )
+    return (
+        names_frame(df.sparkSession, CONDITIONS)
+        .join(sketches, "condition", "left")
+        .select(
+            "condition",
+            F.coalesce(F.col("m"), F.lit(0)).cast("bigint").alias("m"),
+            F.col("median").cast("int").alias("median"),
+        )
+        .orderBy("condition")
     )
-    return long.select("condition", "m", F.col("median").cast("int")).orderBy("condition")
 
 
 def approx_age_quantiles_by_state(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.ages import age_as_of, age_at_death, age_on
 from cohortlens.functions.numeric import exact_mean, flag_true, percent
-from cohortlens.operators.unpivot import unpivot, wide_name
+from cohortlens.operators.unpivot import explode_conditions, names_frame, unpivot, wide_name
 from cohortlens.schema import CONDITIONS, DEFAULT_AS_OF, MONEY_COLUMNS, check_date
 
 
@@ -71,37 +71,28 @@ def cohort_cost_profile(df: DataFrame) -> DataFrame:
     """Per condition cohort: ``condition, members, deceased, avg_inpatient,
     avg_outpatient_resp, avg_primary_payer`` (unrounded means of non-null amounts)."""
     inp, outp, prim = MONEY_COLUMNS
-    aggs = []
-    for c in CONDITIONS:
-        hit = flag_true(c)
-        aggs += [
-            F.count_if(hit).alias(wide_name("members", c)),
-            F.count_if(hit & F.col("dod").isNotNull()).alias(wide_name("deceased", c)),
-        ]
-        for m in MONEY_COLUMNS:
-            aggs += [
-                F.sum(F.when(hit, F.col(m))).alias(wide_name("sum_" + m, c)),
-                F.count(F.when(hit, F.col(m))).alias(wide_name("n_" + m, c)),
-            ]
+    rows = explode_conditions(df, ["dod", *MONEY_COLUMNS], CONDITIONS)
+    aggs = [F.count(F.lit(1)).alias("members"), F.count("dod").alias("deceased")]
+    for m in MONEY_COLUMNS:
+        aggs += [F.sum(m).alias("sum_" + m), F.count(m).alias("n_" + m)]
+    per_condition = rows.groupBy("condition").agg(*aggs)
 
     def mean_of(m: str):
-        return lambda c: exact_mean(F.col(wide_name("sum_" + m, c)), F.col(wide_name("n_" + m, c)))
+        return exact_mean(F.col("sum_" + m), F.col("n_" + m))
 
-    wide = df.groupBy().agg(*aggs)
-    long = unpivot(
-        wide,
-        [],
-        "condition",
-        CONDITIONS,
-        {
-            "members": lambda c: F.col(wide_name("members", c)),
-            "deceased": lambda c: F.col(wide_name("deceased", c)),
-            "avg_inpatient": mean_of(inp),
-            "avg_outpatient_resp": mean_of(outp),
-            "avg_primary_payer": mean_of(prim),
-        },
+    return (
+        names_frame(df.sparkSession, CONDITIONS)
+        .join(per_condition, "condition", "left")
+        .select(
+            "condition",
+            F.coalesce(F.col("members"), F.lit(0)).cast("bigint").alias("members"),
+            F.coalesce(F.col("deceased"), F.lit(0)).cast("bigint").alias("deceased"),
+            mean_of(inp).alias("avg_inpatient"),
+            mean_of(outp).alias("avg_outpatient_resp"),
+            mean_of(prim).alias("avg_primary_payer"),
+        )
+        .orderBy("condition")
     )
-    return long.orderBy("condition")
 
 
 def multimorbidity_distribution(df: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import flag_true
-from cohortlens.operators.unpivot import unpivot, wide_name
-from cohortlens.schema import condition_pairs
+from cohortlens.operators.unpivot import ALL_ROWS, explode_pairs, spread_all_rows_to_pairs, unpivot, wide_name
+from cohortlens.schema import CONDITIONS, condition_pairs
 
 DEFAULT_PAIR = ("rheumatoid_osteo_arthritis", "diabetes")
 MONTHS = "part_a_coverage_months"
@@ -65,9 +65,33 @@ def sex_counts(partial: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()
 def max_for_winners(partial: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
     """Per pair, the largest primary-payer amount per Part A month count over
     every row of the winning sex: ``by..., condition_a, condition_b, sex,
-    part_a_coverage_months, max_primary_reimb``. A NULL winner gives no rows."""
-    win = winners(sex_counts(partial, pairs, by), pairs, by).where(F.col("sex").isNotNull())
-    return partial.join(win.select(*by, "condition_a", "condition_b", "sex"), [*by, "sex"]).select(
+    part_a_coverage_months, max_primary_reimb``. A NULL winner gives no rows.
+
+    The winner is picked with windows over the partial rows themselves (per
+    sex total, the pair's top total, then the smallest sex value reaching
+    it), so the table is scanned once and nothing is joined.
+    """
+    long = unpivot(
+        partial,
+        [*by, "sex", MONTHS, "max_primary"],
+        ("condition_a", "condition_b"),
+        list(pairs),
+        {"n": lambda p: F.col(wide_name("n", p))},
+    )
+    return _winner_rows(long, by)
+
+
+def _winner_rows(long: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows of the winning sex per pair from ``by..., condition_a,
+    condition_b, sex, months, n, max_primary`` rows."""
+    keys = [*by, "condition_a", "condition_b"]
+    per_pair = Window.partitionBy(*keys)
+    ranked = (
+        long.withColumn("_sex_n", F.sum("n").over(Window.partitionBy(*keys, "sex")))
+        .withColumn("_top_n", F.max("_sex_n").over(per_pair))
+        .withColumn("_winner", F.min(F.when(F.col("_sex_n") == F.col("_top_n"), F.col("sex"))).over(per_pair))
+    )
+    return ranked.where(F.col("sex") == F.col("_winner")).select(
         *by,
         "condition_a",
         "condition_b",
@@ -99,20 +123,38 @@ def yearly_top_group_max_reimbursement(years: DataFrame) -> DataFrame:
 
 
 def top_group_max_reimbursement_all_pairs(df: DataFrame) -> DataFrame:
-    """The report for each of the 66 condition pairs, from one scan."""
-    pairs = condition_pairs()
-    out = max_for_winners(sex_month_partial(df, pairs), pairs)
+    """The report for each of the 66 condition pairs, from one scan.
+
+    Each row comes once as itself (tagged ``ALL_ROWS``, carrying the amount)
+    and once per pair of its true flags; one aggregation by (sex, months,
+    pair) then holds both the maxima and the pair counts. Spreading the
+    all-rows entries over every pair feeds the same window-based winner
+    choice as the single-pair report, without joins."""
+    rows = explode_pairs(df, ["sex", MONTHS, PRIMARY], CONDITIONS, with_all_rows=True)
+    everyone = F.col("condition_a") == F.lit(ALL_ROWS)
+    tagged = rows.groupBy("sex", MONTHS, "condition_a", "condition_b").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.when(everyone, F.col(PRIMARY))).alias("max_primary")
+    )
+    spread = spread_all_rows_to_pairs(tagged, CONDITIONS, "n")
+    long = spread.groupBy("condition_a", "condition_b", "sex", MONTHS).agg(
+        F.sum("n").alias("n"), F.max("max_primary").alias("max_primary")
+    )
+    out = _winner_rows(long, [])
     return out.orderBy(*_month_order(["condition_a", "condition_b"]))
 
 
 def top_sex_by_comorbid_pair(df: DataFrame) -> DataFrame:
     """For each condition pair, the sex value with most rows having both:
     ``condition_a, condition_b, sex, n_comorbid``."""
-    pairs = condition_pairs()
-    counts = df.groupBy("sex").agg(*[F.count_if(_pair_hit(p)).alias(wide_name("n", p)) for p in pairs])
-    return winners(counts, pairs).select("condition_a", "condition_b", "sex", "n_comorbid").orderBy(
-        "condition_a", "condition_b"
+    rows = explode_pairs(df, ["sex"], CONDITIONS, with_all_rows=True)
+    tagged = rows.groupBy("sex", "condition_a", "condition_b").agg(F.count(F.lit(1)).alias("n"))
+    spread = spread_all_rows_to_pairs(tagged, CONDITIONS, "n")
+    counts = spread.groupBy("condition_a", "condition_b", "sex").agg(F.sum("n").alias("n_comorbid"))
+    rank = Window.partitionBy("condition_a", "condition_b").orderBy(
+        F.col("n_comorbid").desc(), F.col("sex").asc_nulls_last()
     )
+    best = counts.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") == 1)
+    return best.select("condition_a", "condition_b", "sex", "n_comorbid").orderBy("condition_a", "condition_b")
 
 
 def comorbid_count_by_sex(df: DataFrame) -> DataFrame:

@@ -122,10 +122,16 @@ def spread_all_rows_to_pairs(df: DataFrame, conditions: Sequence[str], count: st
     return seconds.where(~F.col("_all") | (F.col("condition_b") > F.col("condition_a"))).drop("_all")
 
 
-def names_frame(spark, names: Sequence[str], column: str = "condition"):
-    """A small literal DataFrame of names, to give every name a row."""
-    return spark.createDataFrame([(n,) for n in names], f"{column} string")
+def literal_rows(spark, rows: Sequence[tuple], schema: str):
+    """A small literal table built inside the JVM (no Python data transfer):
+    one row exploded from an array of structs. ``schema`` is a DDL string."""
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+    structs = [
+        F.struct(*[F.lit(v).cast(t).alias(n) for (n, t), v in zip(fields, row)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
 
 
-def pairs_frame(spark, pairs: Sequence[tuple[str, str]]):
-    return spark.createDataFrame(list(pairs), "condition_a string, condition_b string")
+def names_frame(spark, names: Sequence[str], column: str = "condition"):
+    """A small literal table of names, to give every name a row."""
+    return literal_rows(spark, [(n,) for n in names], f"{column} string")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.ages import age_at_death
 from cohortlens.functions.numeric import flag_true, percent
-from cohortlens.operators.unpivot import unpivot, wide_name
+from cohortlens.operators.unpivot import literal_rows, unpivot, wide_name
 from cohortlens.schema import CONDITIONS, check_age_band, clean_condition, condition_pairs
 
 HEART_FAILURE_PAIRS = {
@@ -86,9 +86,7 @@ def comorbidity_rates_by_decade(df: DataFrame) -> DataFrame:
     """The three rates and ``deceased`` for the bands [0,10) ... [90,100) and
     [100,101). Ages outside 0 to 100 fall in no band."""
     spark = df.sparkSession
-    bands = spark.createDataFrame(
-        [(lo, lo + 10) for lo in range(0, 100, 10)] + [(100, 101)], "lower int, upper int"
-    )
+    bands = literal_rows(spark, [(lo, lo + 10) for lo in range(0, 100, 10)] + [(100, 101)], "lower int, upper int")
     rows = deceased_with_age(df).where((F.col("age") >= 0) & (F.col("age") <= 100))
     rows = rows.withColumn(
         "lower", F.when(F.col("age") == 100, F.lit(100)).otherwise(F.floor(F.col("age") / 10) * 10).cast("int")

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.unpivot import literal_rows
 from cohortlens.schema import COLUMNS, GROUP_COLUMNS
 
 
@@ -73,7 +74,7 @@ def beneficiary_column_profile(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.count("value").cast("bigint").alias("distinct_values"),
     )
-    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(COLUMNS)], "column_name string, _pos int")
+    names = literal_rows(df.sparkSession, [(c, i) for i, c in enumerate(COLUMNS)], "column_name string, _pos int")
     return (
         names.join(profile, "column_name", "left")
         .select(

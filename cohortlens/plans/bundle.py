@@ -74,13 +74,13 @@ def yearly_report_rows(
 def write_bundle(rows: DataFrame, output_path: str, partition_by: tuple[str, ...] = ("report",)) -> None:
     """Write one JSON text file per partition value; existing partitions that
     are written again are replaced, others stay."""
-    spark = rows.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.coalesce(1).write.mode("overwrite").partitionBy(*partition_by).text(output_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        rows.coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .text(output_path)
+    )
 
 
 def read_bundle(spark: SparkSession, output_path: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh local folder
-    is made and set as the checkpoint folder; on a cluster the setting must
-    point at shared storage.
+    When a local session names none (a local run or a test), a fresh local
+    folder is made and set as the checkpoint folder. On a cluster the setting
+    must point at shared storage, and a missing setting is an error rather
+    than a silent fall-back to one machine's disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -24,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     local = tempfile.mkdtemp(prefix="cohortlens-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

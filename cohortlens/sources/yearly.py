@@ -26,12 +26,12 @@ def load_years(spark: SparkSession, sources: dict[int, str], output_path: str) -
         out = frames[0]
         for frame in frames[1:]:
             out = out.unionByName(frame)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            out.write.mode("overwrite").partitionBy("year").parquet(output_path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year")
+            .parquet(output_path)
+        )
     if failures:
         raise SchemaMismatch("tables not loaded: " + "; ".join(failures))
     return spark.read.parquet(output_path)

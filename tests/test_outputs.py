@@ -143,3 +143,14 @@ def test_upsert_merge_job_gives_one_row_per_id(spark, scratch):
     got_pd = out.toPandas()
     got = {tuple(r) for r in got_pd.astype(object).where(got_pd.notna(), None).itertuples(index=False)}
     assert got == want
+
+
+def test_year_load_rerun_of_one_year_keeps_the_others(spark, scratch):
+    folder = sample("sf0.001")
+    out = os.path.join(scratch, "partial-years")
+    paths = {y: jobs.table_path(folder, f"bene_{y}") for y in (2008, 2009, 2010)}
+    load_years(spark, paths, out)
+    before = spark.read.parquet(out).count()
+    again = load_years(spark, {2010: paths[2010]}, out)
+    assert again.count() == before
+    assert {r["year"] for r in again.select("year").distinct().collect()} == {2008, 2009, 2010}

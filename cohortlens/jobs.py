@@ -14,7 +14,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import bundle, cohort_share, comorbidity, cost_deviation, median_age, profiles, quality, top_group
+from cohortlens.plans import (
+    bundle,
+    cohort_share,
+    comorbidity,
+    cost_deviation,
+    median_age,
+    persistence,
+    profiles,
+    quality,
+    top_group,
+)
 from cohortlens.schema import (
     DEFAULT_AS_OF,
     GROUP_COLUMNS,
@@ -132,6 +142,10 @@ def yearly_top_group_max_reimbursement_job(spark: SparkSession, folder: str) ->
     return top_group.yearly_top_group_max_reimbursement(_years(spark, folder))
 
 
+def condition_persistence_job(spark: SparkSession, folder: str) -> DataFrame:
+    return persistence.condition_persistence(_years(spark, folder))
+
+
 # ---- variants of the comorbidity report ----------------------------------------
 
 

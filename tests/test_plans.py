@@ -38,6 +38,7 @@ YEARLY = [
     "yearly_cohort_share",
     "yearly_median_age",
     "yearly_comorbidity_rates",
+    "condition_persistence",
 ]
 
 

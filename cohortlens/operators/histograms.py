@@ -119,3 +119,90 @@ def equal_count_tiles(
         )
         .withColumn("tile", F.col("tile").cast("int"))
     )
+
+
+def magnitude_bucket(value: Column) -> Column:
+    """An order-preserving coarse key for a decimal or integer value: the
+    number of digits of the integer part and its leading three digits (the
+    whole integer part below 1000), negated for negative values. Built from
+    the integer part's text, so it is exact at powers of ten. A NULL value
+    gives a NULL key. At most about 900 keys per digit count and sign."""
+    whole = F.floor(F.abs(value)).cast("decimal(38,0)").cast("string")
+    digits = F.length(whole)
+    lead = F.when(digits <= 3, whole.cast("int")).otherwise(F.substring(whole, 1, 3).cast("int"))
+    key = digits.cast("bigint") * F.lit(1000) + lead
+    return F.when(value.isNull(), F.lit(None).cast("bigint")).when(value < 0, -key).otherwise(key)
+
+
+def _same_groups(left: str, right: str, by: Sequence[str]) -> list[Column]:
+    return [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in by]
+
+
+def value_at_rank_by_buckets(
+    hist: DataFrame,
+    value: str,
+    count: str = "rows",
+    by: Sequence[str] = (),
+    bucket=magnitude_bucket,
+    rank=lambda n: int_div(n + F.lit(1), F.lit(2)),
+    n_alias: str = "n",
+    value_alias: str | None = None,
+) -> DataFrame:
+    """``value_at_rank`` in two levels, for histograms with many distinct values.
+
+    Level one counts rows per (group, coarse bucket) and finds, with running
+    counts over those few bucket rows, the bucket holding the rank and the
+    rank inside it. Level two orders only that bucket's distinct values. No
+    task ever orders all distinct values of a group, and the answer is the
+    same exact element. ``bucket`` must be non-decreasing in the value and
+    NULL exactly for NULL values (the NULL bucket sorts last).
+
+    Returns one row per group of ``hist`` (one row in total when ``by`` is
+    empty) with ``n`` and the value.
+    """
+    out_value = value_alias or value
+    keyed = hist.withColumn("_bucket", bucket(F.col(value)))
+    per_bucket = keyed.groupBy(*by, "_bucket").agg(F.sum(count).alias("_bucket_rows"))
+    ordered = Window.partitionBy(*by).orderBy(F.col("_bucket").asc_nulls_last())
+    run = per_bucket.select(
+        *by,
+        "_bucket",
+        "_bucket_rows",
+        F.sum("_bucket_rows").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
+        F.sum("_bucket_rows").over(Window.partitionBy(*by)).alias("_n"),
+    )
+    k = rank(F.col("_n"))
+    before = F.col("_upto") - F.col("_bucket_rows")
+    # One row per group: its size, and the bucket and inner rank of the
+    # position (no bucket when the group is empty).
+    located = (run.groupBy(*by) if by else run.groupBy()).agg(
+        F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias(n_alias),
+        F.max(F.when((before < k) & (k <= F.col("_upto")), F.struct("_bucket", (k - before).alias("_inner"))))
+        .alias("_at"),
+    )
+    # Level two: the values of the located bucket only. A NULL bucket holds
+    # NULL values, so a position inside it has the answer NULL.
+    inside = (
+        keyed.alias("h")
+        .join(
+            located.where(F.col("_at._bucket").isNotNull()).alias("g"),
+            [*_same_groups("h", "g", by), F.col("h._bucket") == F.col("g._at._bucket")],
+        )
+        .select(*[F.col(f"h.{c}").alias(c) for c in by], F.col(f"h.{value}").alias(value), F.col(f"h.{count}").alias(count), F.col("g._at._inner").alias("_inner"))
+    )
+    inner_ordered = Window.partitionBy(*by).orderBy(F.col(value).asc_nulls_last())
+    upto = F.sum(count).over(inner_ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inner = inside.withColumn("_upto", upto)
+    hit = (F.col("_upto") - F.col(count) < F.col("_inner")) & (F.col("_inner") <= F.col("_upto"))
+    picked = (inner.groupBy(*by) if by else inner.groupBy()).agg(F.max(F.when(hit, F.col(value))).alias(out_value))
+    if not by:
+        # Both sides are single global-aggregate rows; a window-free merge of
+        # two one-row results is a union followed by a global aggregate.
+        both = located.select(F.col(n_alias), F.lit(None).cast(picked.schema[out_value].dataType).alias(out_value))
+        both = both.unionByName(picked.select(F.lit(None).cast("bigint").alias(n_alias), out_value))
+        return both.groupBy().agg(F.max(n_alias).alias(n_alias), F.max(out_value).alias(out_value))
+    return (
+        located.alias("g")
+        .join(picked.alias("p"), _same_groups("g", "p", by), "left")
+        .select(*[F.col(f"g.{c}").alias(c) for c in by], F.col(f"g.{n_alias}").alias(n_alias), F.col(f"p.{out_value}").alias(out_value))
+    )

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.ages import age_as_of
 from cohortlens.functions.numeric import flag_true, percent, round_half_away
-from cohortlens.operators.histograms import equal_count_tiles, lower_median
+from cohortlens.operators.histograms import equal_count_tiles, lower_median, value_at_rank_by_buckets
 from cohortlens.operators.unpivot import ALL_ROWS, explode_conditions, names_frame, unpivot, wide_name
 from cohortlens.schema import CONDITIONS, DEFAULT_AS_OF, check_date, check_positive_int, clean_condition
+from cohortlens.session import shared_dir
 
 HMO = "hmo_coverage_months"
 
@@ -193,13 +194,18 @@ def median_inpatient_by_condition(df: DataFrame) -> DataFrame:
     """``condition, n, median_inpatient``: exact lower median of the yearly
     inpatient amount in each condition cohort (NULL amounts last).
 
-    The histogram has one row per condition and distinct amount; the running
-    counts over it are partitioned by condition.
+    The histogram has one row per condition and distinct amount. It is built
+    in one scan and checkpointed to the session's shared checkpoint folder,
+    so the two-level rank search (amount magnitude buckets, then the values
+    of one bucket) reads the small histogram twice instead of the table,
+    and no task orders all distinct amounts of a condition. Calling this
+    runs the histogram job.
     """
     amount = "inpatient_reimbursement"
+    shared_dir(df.sparkSession)
     rows = explode_conditions(df, [amount], CONDITIONS)
-    hist = rows.groupBy("condition", amount).agg(F.count(F.lit(1)).alias("rows"))
-    med = lower_median(hist, amount, "rows", ["condition"], value_alias="median_inpatient")
+    hist = rows.groupBy("condition", amount).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    med = value_at_rank_by_buckets(hist, amount, "rows", ["condition"], value_alias="median_inpatient")
     return (
         names_frame(df.sparkSession, CONDITIONS)
         .join(med, "condition", "left")

@@ -138,3 +138,34 @@ def test_approx_median_by_condition_counts_and_tolerance(spark):
         ]
         assert row["m"] == len(ages)
         assert _within(ages, row["median"], 0.5)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_two_level_rank_matches_sorting(spark, seed):
+    from decimal import Decimal
+
+    from cohortlens.operators.histograms import value_at_rank_by_buckets
+
+    rng = random.Random(seed)
+    data = []
+    for g in (None, "a", "b", "c"):
+        for _ in range(rng.randint(0, 60)):
+            roll = rng.random()
+            if roll < 0.1:
+                v = None
+            elif roll < 0.4:
+                v = Decimal(0)
+            else:
+                # heavy-tailed amounts with negatives, powers of ten and cents
+                v = Decimal(rng.choice([-1, 1]) * rng.choice([1, 9, 10, 99, 100, 999, 1000, 1001, 10**6, 10**9 + 7])
+                            * rng.randint(1, 9)) / rng.choice([1, 1, 100])
+            data.append((g, v))
+    df = spark.createDataFrame(data, "g string, v decimal(14,2)")
+    hist = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("rows"))
+    got = {r["g"]: (r["n"], r["v"]) for r in value_at_rank_by_buckets(hist, "v", "rows", ["g"]).collect()}
+    want = {}
+    for key in {k for k, _ in data}:
+        want[key] = brute_lower_median([v for k, v in data if k == key])
+    assert got == want
+    whole = value_at_rank_by_buckets(hist, "v", "rows").collect()
+    assert [(r["n"], r["v"]) for r in whole] == [brute_lower_median([v for _, v in data])]

@@ -19,7 +19,6 @@ ONE_SCAN = [
     "cohort_share_all_conditions",
     "median_age_by_condition",
     "median_age_by_state",
-    "median_inpatient_by_condition",
     "age_tiles",
     "top_group_max_reimbursement_all_pairs",
     "top_sex_by_comorbid_pair",
@@ -110,3 +109,11 @@ def test_the_window_check_sees_a_window_over_raw_rows(spark):
     raw = spark.read.parquet(jobs.table_path(sample("sf0.001")))
     df = raw.withColumn("t", F.ntile(2).over(Window.orderBy("dob")))
     assert _windows_over_raw_rows(optimized(df)) != []
+
+
+def test_inpatient_median_reads_a_checkpointed_histogram(spark):
+    df = jobs.median_inpatient_by_condition_job(spark, sample("sf0.001"))
+    plan = optimized(df)
+    assert "Relation [" not in plan
+    assert "LogicalRDD" in plan
+    assert _windows_over_raw_rows(plan) == []

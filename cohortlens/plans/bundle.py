@@ -73,10 +73,10 @@ def yearly_report_rows(
 
 def write_bundle(rows: DataFrame, output_path: str, partition_by: tuple[str, ...] = ("report",)) -> None:
     """Write one JSON text file per partition value; existing partitions that
-    are written again are replaced, others stay."""
+    are written again are replaced, others stay. Each partition value holds
+    a single row, so each folder gets exactly one file, written in parallel."""
     (
-        rows.coalesce(1)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .text(output_path)

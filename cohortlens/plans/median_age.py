@@ -6,8 +6,8 @@ half away from zero to whole months. The exact reports need one scan: a
 histogram of (HMO months, age) with a row count and one cohort count per
 condition. The threshold comes from the histogram's HMO column and the
 median from running counts over its ages (NULL ages last), so no raw row is
-sorted and no group gathers in one task. The approximate reports use Spark's
-mergeable ``percentile_approx`` sketch.
+sorted and no group gathers in one task. The approximate reports use mergeable KLL
+quantile sketches, also in one scan.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.ages import age_as_of
 from cohortlens.functions.numeric import flag_true, percent, round_half_away
+from cohortlens.operators.sketches import sketch_by_group, sketch_quantile
 from cohortlens.operators.histograms import equal_count_tiles, lower_median, value_at_rank_by_buckets
 from cohortlens.operators.unpivot import ALL_ROWS, explode_conditions, names_frame, unpivot, wide_name
 from cohortlens.schema import CONDITIONS, DEFAULT_AS_OF, check_date, check_positive_int, clean_condition
@@ -27,9 +28,6 @@ from cohortlens.session import shared_dir
 
 HMO = "hmo_coverage_months"
 
-# Rank accuracy of the approximate quantiles: the returned value's rank lies
-# within n / APPROX_ACCURACY of the requested rank.
-APPROX_ACCURACY = 10_000
 
 
 def hmo_threshold(df: DataFrame) -> Column:
@@ -218,57 +216,66 @@ def approx_cohort_median_age(
     df: DataFrame,
     condition: str = "depression",
     as_of: _dt.date | str = DEFAULT_AS_OF,
-    accuracy: int = APPROX_ACCURACY,
 ) -> DataFrame:
-    """One row, ``median``: an approximate median of the cohort's non-NULL ages
-    from a bounded-memory sketch."""
+    """One row, ``median``: an approximate median of the cohort's non-NULL
+    ages, from one scan.
+
+    A mergeable KLL sketch of the cohort's ages is built per HMO month
+    value, next to that value's row count. The rounded HMO threshold comes
+    from those few rows, and the sketches of the values below it are merged
+    and queried. Memory per group is bounded by the sketch size.
+    """
     cond = clean_condition(condition)
     day = check_date(as_of)
-    threshold = hmo_threshold(df)
-    cohort = df.where(F.col(cond) & (F.col(HMO) < threshold)).select(age_as_of(day).alias("age"))
-    return cohort.groupBy().agg(F.percentile_approx("age", 0.5, accuracy).cast("int").alias("median"))
+    age = F.when(flag_true(cond), age_as_of(day))
+    per_hmo = sketch_by_group(df, [HMO], age, {"rows": F.lit(1)})
+    below = with_threshold(per_hmo).where(F.col(HMO) < F.col("threshold"))
+    merged = below.groupBy().agg(F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    return merged.select(sketch_quantile(F.col("sketch"), 0.5).cast("int").alias("median"))
 
 
-def approx_median_age_by_condition(
-    df: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF, accuracy: int = APPROX_ACCURACY
-) -> DataFrame:
+def approx_median_age_by_condition(df: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """``condition, m, median``: approximate median age of each condition's
-    below-threshold cohort; one keyed aggregation builds the twelve sketches."""
+    below-threshold cohort, from one scan: a KLL sketch per (HMO months,
+    condition), merged over the HMO values below the threshold."""
     day = check_date(as_of)
-    threshold = hmo_threshold(df)
-    rows = explode_conditions(df.where(F.col(HMO) < threshold), [age_as_of(day).alias("age")], CONDITIONS)
-    sketches = rows.groupBy("condition").agg(
-        F.count("age").alias("m"), F.percentile_approx("age", 0.5, accuracy).alias("median")
+    rows = explode_conditions(df, [HMO, age_as_of(day).alias("age")], CONDITIONS, with_all_rows=True)
+    cohort = F.col("condition") != F.lit(ALL_ROWS)
+    per = sketch_by_group(rows, [HMO, "condition"], F.when(cohort, F.col("age")), {"rows": F.lit(1)})
+    everyone = (~cohort) & F.col(HMO).isNotNull()
+    whole = Window.partitionBy()
+    threshold = round_half_away(
+        F.sum(F.when(everyone, F.col(HMO).cast("bigint") * F.col("rows"))).over(whole),
+        F.sum(F.when(everyone, F.col("rows"))).over(whole),
     )
+    below = per.withColumn("threshold", threshold).where(cohort & (F.col(HMO) < F.col("threshold")))
+    merged = below.groupBy("condition").agg(F.sum("n").alias("m"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
     return (
         names_frame(df.sparkSession, CONDITIONS)
-        .join(sketches, "condition", "left")
+        .join(merged, "condition", "left")
         .select(
             "condition",
             F.coalesce(F.col("m"), F.lit(0)).cast("bigint").alias("m"),
-            F.col("median").cast("int").alias("median"),
+            sketch_quantile(F.col("sketch"), 0.5).cast("int").alias("median"),
         )
         .orderBy("condition")
     )
 
 
-def approx_age_quantiles_by_state(
-    df: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF, accuracy: int = APPROX_ACCURACY
-) -> DataFrame:
-    """``state, n, q25, q50, q75``: approximate age quartiles per state value."""
+def approx_age_quantiles_by_state(df: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """``state, n, q25, q50, q75``: approximate age quartiles per state value,
+    all three read from one KLL sketch per state, so they never decrease."""
     day = check_date(as_of)
-    q = F.percentile_approx("age", [0.25, 0.5, 0.75], accuracy)
+    per_state = sketch_by_group(df, ["state"], age_as_of(day))
     return (
-        df.select("state", age_as_of(day).alias("age"))
-        .where(F.col("age").isNotNull())
-        .groupBy("state")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+        per_state.where(F.col("n") > 0)
         .select(
             "state",
             "n",
-            F.col("_q")[0].cast("int").alias("q25"),
-            F.col("_q")[1].cast("int").alias("q50"),
-            F.col("_q")[2].cast("int").alias("q75"),
+            *[
+                sketch_quantile(F.col("sketch"), q).cast("int").alias(name)
+                for name, q in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
+            ],
         )
         .orderBy(F.col("state").asc_nulls_last())
     )

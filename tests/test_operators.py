@@ -169,3 +169,20 @@ def test_two_level_rank_matches_sorting(spark, seed):
     assert got == want
     whole = value_at_rank_by_buckets(hist, "v", "rows").collect()
     assert [(r["n"], r["v"]) for r in whole] == [brute_lower_median([v for _, v in data])]
+
+
+def test_sketches_merge_across_many_partitions(spark):
+    from cohortlens.operators.sketches import sketch_by_group, sketch_quantile
+
+    rng = random.Random(11)
+    data = [(rng.choice(["a", "b", None]), None if rng.random() < 0.05 else rng.randint(0, 120)) for _ in range(20000)]
+    df = spark.createDataFrame(data, "g string, v int").repartition(20)
+    out = sketch_by_group(df, ["g"], F.col("v"), {"rows": F.lit(1)}, salts=4).select(
+        "g", "n", "rows", *[sketch_quantile(F.col("sketch"), q).alias(f"q{int(q * 100)}") for q in (0.25, 0.5, 0.75)]
+    )
+    for r in out.collect():
+        values = [v for g, v in data if g == r["g"] and v is not None]
+        assert r["n"] == len(values)
+        assert r["rows"] == sum(1 for g, _ in data if g == r["g"])
+        for q in (0.25, 0.5, 0.75):
+            assert _within(values, r[f"q{int(q * 100)}"], q)

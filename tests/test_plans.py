@@ -28,6 +28,9 @@ ONE_SCAN = [
     "cohort_cost_profile",
     "duplicate_beneficiary_rows",
     "beneficiary_column_profile",
+    "approx_cohort_median_age",
+    "approx_median_age_by_condition",
+    "approx_age_quantiles_by_state",
 ]
 
 YEARLY = [

@@ -66,7 +66,7 @@ def test_column_profile(spark):
     assert len(prof) == 23
     assert prof["bene_id"] == (9, 0, 9)
     assert prof["race"] == (9, 2, 4)  # black, hispanic, white, others
-    assert prof["inpatient_reimbursement"] == (9, 1, 6)
+    assert prof["inpatient_reimbursement"] == (9, 1, 7)  # 4000, 1000, 3000, 9000, 2000, 0, 500
     assert prof["dod"] == (9, 5, 4)
     assert prof["cancer"] == (9, 0, 2)
     assert prof["end_stage_renal_disease"] == (9, 0, 1)

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cohortlens.operators.unpivot import literal_rows
+from cohortlens.operators.unpivot import literal_rows, unpivot, wide_name
 from cohortlens.schema import COLUMNS, GROUP_COLUMNS
 
 
@@ -63,20 +64,41 @@ def _as_text(c: str) -> Column:
 def beneficiary_column_profile(df: DataFrame) -> DataFrame:
     """``column_name, rows, nulls, distinct_values`` for all 23 columns.
 
-    Values are compared as their text form, one aggregation per (column,
-    value) that partially combines before the shuffle; then one small
-    aggregation per column.
+    Condition flags have at most two values, so one small global aggregate
+    counts their trues, falses and NULLs. The other columns' cells are
+    compared as text: each becomes a (column, value) row, aggregated per
+    value (combining on the map side before the shuffle) and then per
+    column.
     """
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(c).alias("value")) for c in COLUMNS])
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    flags = [c for c in COLUMNS if isinstance(kinds[c], T.BooleanType)]
+    others = [c for c in COLUMNS if c not in flags]
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(c).alias("value")) for c in others])
     per_value = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     profile = per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.count("value").cast("bigint").alias("distinct_values"),
     )
+    counts = df.groupBy().agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(c)).alias(wide_name("true", c)) for c in flags],
+        *[F.count_if(~F.col(c)).alias(wide_name("false", c)) for c in flags],
+    )
+    flag_profile = unpivot(
+        counts,
+        ["rows"],
+        "column_name",
+        flags,
+        {
+            "nulls": lambda c: F.col("rows") - F.col(wide_name("true", c)) - F.col(wide_name("false", c)),
+            "distinct_values": lambda c: (F.col(wide_name("true", c)) > 0).cast("bigint")
+            + (F.col(wide_name("false", c)) > 0).cast("bigint"),
+        },
+    ).select("column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"), "distinct_values")
     names = literal_rows(df.sparkSession, [(c, i) for i, c in enumerate(COLUMNS)], "column_name string, _pos int")
     return (
-        names.join(profile, "column_name", "left")
+        names.join(profile.unionByName(flag_profile), "column_name", "left")
         .select(
             "column_name",
             F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),

@@ -27,7 +27,6 @@ ONE_SCAN = [
     "hmo_below_average_share_by_condition",
     "cohort_cost_profile",
     "duplicate_beneficiary_rows",
-    "beneficiary_column_profile",
     "approx_cohort_median_age",
     "approx_median_age_by_condition",
     "approx_age_quantiles_by_state",
@@ -120,3 +119,11 @@ def test_inpatient_median_reads_a_checkpointed_histogram(spark):
     assert "Relation [" not in plan
     assert "LogicalRDD" in plan
     assert _windows_over_raw_rows(plan) == []
+
+
+def test_column_profile_reads_flags_apart_from_the_exploded_columns(spark):
+    df = jobs.beneficiary_column_profile_job(spark, sample("sf0.001"))
+    assert scans(df) == 2
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", physical(df))
+    flag_only = [s for s in schemas if "bene_id" not in s]
+    assert len(flag_only) == 1 and set(re.findall(r":(\w+)", flag_only[0])) == {"boolean"}

@@ -124,6 +124,7 @@ def test_inpatient_median_reads_a_checkpointed_histogram(spark):
 def test_column_profile_reads_flags_apart_from_the_exploded_columns(spark):
     df = jobs.beneficiary_column_profile_job(spark, sample("sf0.001"))
     assert scans(df) == 2
-    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", physical(df))
+    # the plan text may shorten a long schema, so read the types it shows
+    schemas = re.findall(r"ReadSchema: (struct<\S*)", physical(df))
     flag_only = [s for s in schemas if "bene_id" not in s]
     assert len(flag_only) == 1 and set(re.findall(r":(\w+)", flag_only[0])) == {"boolean"}

@@ -45,6 +45,7 @@ DEFAULT_TABLE = "bene_2010"
 
 
 def table_path(folder: str, table: str = DEFAULT_TABLE) -> str:
+    """Path of a table in the data folder: ``<folder>/<table>.parquet``."""
     return os.path.join(folder, f"{table}.parquet")
 
 
@@ -60,28 +61,41 @@ def _check_table(table: str) -> str:
     return check_choice(table, tuple(f"bene_{y}" for y in YEARS), "table")
 
 
+# ---- the table itself ----------------------------------------------------------
+
+
+def beneficiary_scan_job(spark: SparkSession, folder: str, table: str = DEFAULT_TABLE) -> DataFrame:
+    """Every row of a yearly table, checked and cast to the declared schema."""
+    return _table(spark, folder, _check_table(table))
+
+
 # ---- the five cohort reports -------------------------------------------------
 
 
 def cohort_cost_deviation_job(spark: SparkSession, folder: str, condition: str = "diabetes") -> DataFrame:
+    """Mean outpatient amount owed per race in a condition cohort, and its gap from the cohort mean."""
     cond = clean_condition(condition)
     return cost_deviation.cohort_cost_deviation(_table(spark, folder), cond)
 
 
 def top_group_max_reimbursement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest primary-payer amount per Part A month count for the sex with most arthritis-plus-diabetes rows."""
     return top_group.top_group_max_reimbursement(_table(spark, folder))
 
 
 def comorbidity_rates_job(spark: SparkSession, folder: str, lower: object = 60, upper: object = 70) -> DataFrame:
+    """Heart-failure comorbidity percentages among the deceased aged lower <= age < upper."""
     lo, hi = check_age_band(lower, upper)
     return comorbidity.comorbidity_rates(_table(spark, folder), lo, hi)
 
 
 def above_average_cohort_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """States whose osteoporosis share of inpatient spending beats the mean state share."""
     return cohort_share.above_average_cohort_share(_table(spark, folder))
 
 
 def cohort_median_age_job(spark: SparkSession, folder: str, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Exact lower median age of the depression cohort with below-average HMO cover."""
     day = check_date(as_of)
     return median_age.cohort_median_age(_table(spark, folder), as_of=day)
 
@@ -90,10 +104,12 @@ def cohort_median_age_job(spark: SparkSession, folder: str, as_of: _dt.date | st
 
 
 def outpatient_resp_by_race_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrounded mean outpatient amount owed per race over the whole table."""
     return cost_deviation.outpatient_resp_by_race(_table(spark, folder))
 
 
 def cost_deviation_all_conditions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-race cost deviation report for all twelve conditions."""
     return cost_deviation.cost_deviation_all_conditions(_table(spark, folder))
 
 
@@ -104,6 +120,7 @@ def cost_deviation_by_group_job(
     measure: str = "inpatient_reimbursement",
     condition: str = "diabetes",
 ) -> DataFrame:
+    """Cost deviation with the group column, amount column and condition chosen by the caller."""
     check_choice(group, GROUP_COLUMNS, "group column")
     check_choice(measure, MONEY_COLUMNS, "measure")
     cond = clean_condition(condition)
@@ -111,6 +128,7 @@ def cost_deviation_by_group_job(
 
 
 def yearly_cost_deviation_job(spark: SparkSession, folder: str, condition: str = "diabetes") -> DataFrame:
+    """The per-race cost deviation report on each yearly table."""
     cond = clean_condition(condition)
     return cost_deviation.cohort_cost_deviation(_years(spark, folder), cond, by=["year"])
 
@@ -119,30 +137,37 @@ def yearly_cost_deviation_job(spark: SparkSession, folder: str, condition: str =
 
 
 def comorbid_count_by_sex_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sex value, all rows and rows with both arthritis and diabetes."""
     return top_group.comorbid_count_by_sex(_table(spark, folder))
 
 
 def max_primary_reimb_by_sex_and_months_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest primary-payer amount per sex value and Part A month count."""
     return top_group.max_primary_reimb_by_sex_and_months(_table(spark, folder))
 
 
 def top_group_members_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the sex value with most arthritis-plus-diabetes rows."""
     return top_group.top_group_members(_table(spark, folder))
 
 
 def top_sex_by_comorbid_pair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For each pair of conditions, the sex value with most rows having both."""
     return top_group.top_sex_by_comorbid_pair(_table(spark, folder))
 
 
 def top_group_max_reimbursement_all_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-group maximum primary-payer report for every pair of conditions."""
     return top_group.top_group_max_reimbursement_all_pairs(_table(spark, folder))
 
 
 def yearly_top_group_max_reimbursement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-group maximum primary-payer report on each yearly table, with its winner."""
     return top_group.yearly_top_group_max_reimbursement(_years(spark, folder))
 
 
 def condition_persistence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-to-year persistence of each condition flag per person."""
     return persistence.condition_persistence(_years(spark, folder))
 
 
@@ -150,22 +175,26 @@ def condition_persistence_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comorbidity_rates_by_decade_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Heart-failure comorbidity percentages among the deceased for every ten-year age band."""
     return comorbidity.comorbidity_rates_by_decade(_table(spark, folder))
 
 
 def comorbidity_rates_by_anchor_job(
     spark: SparkSession, folder: str, anchor: str = "heart_failure", lower: object = 60, upper: object = 70
 ) -> DataFrame:
+    """Among the deceased in an age band, the share with an anchor condition and each other one."""
     anchor = clean_condition(anchor)
     lo, hi = check_age_band(lower, upper)
     return comorbidity.comorbidity_rates_by_anchor(_table(spark, folder), anchor, lo, hi)
 
 
 def deceased_comorbidity_pair_rates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Among all deceased rows, the share having each pair of conditions."""
     return comorbidity.deceased_comorbidity_pair_rates(_table(spark, folder))
 
 
 def yearly_comorbidity_rates_job(spark: SparkSession, folder: str, lower: object = 60, upper: object = 70) -> DataFrame:
+    """The heart-failure comorbidity percentages on each yearly table."""
     lo, hi = check_age_band(lower, upper)
     return comorbidity.yearly_comorbidity_rates(_years(spark, folder), lo, hi)
 
@@ -174,14 +203,17 @@ def yearly_comorbidity_rates_job(spark: SparkSession, folder: str, lower: object
 
 
 def state_inpatient_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, osteoporosis and total inpatient spending and their ratio."""
     return cohort_share.state_inpatient_totals(_table(spark, folder))
 
 
 def mean_state_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Unweighted mean over states of the osteoporosis share of inpatient spending."""
     return cohort_share.mean_state_share(_table(spark, folder))
 
 
 def cohort_share_all_conditions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every condition's share of each state's inpatient spending, with its threshold."""
     return cohort_share.cohort_share_all_conditions(_table(spark, folder))
 
 
@@ -192,6 +224,7 @@ def cohort_share_by_group_job(
     measure: str = "inpatient_reimbursement",
     group: str = "state",
 ) -> DataFrame:
+    """The above-average share report with condition, amount column and group chosen by the caller."""
     cond = clean_condition(condition)
     check_choice(measure, MONEY_COLUMNS, "measure")
     check_choice(group, GROUP_COLUMNS, "group column")
@@ -199,6 +232,7 @@ def cohort_share_by_group_job(
 
 
 def yearly_cohort_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The above-average osteoporosis share report on each yearly table."""
     return cohort_share.yearly_cohort_share(_years(spark, folder))
 
 
@@ -206,39 +240,48 @@ def yearly_cohort_share_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def median_age_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact lower median age per state value."""
     return median_age.median_age_by_state(_table(spark, folder))
 
 
 def median_age_by_condition_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact lower median age of each condition cohort with below-average HMO cover."""
     return median_age.median_age_by_condition(_table(spark, folder))
 
 
 def age_tiles_job(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Summaries of k equal-count tiles of age."""
     k = check_positive_int(k, "k")
     return median_age.age_tiles(_table(spark, folder), k)
 
 
 def yearly_median_age_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The lower median age report on each yearly table, as of January 1 of its year."""
     return median_age.yearly_median_age(_years(spark, folder))
 
 
 def median_inpatient_by_condition_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact lower median of inpatient spending in each condition cohort."""
     return median_age.median_inpatient_by_condition(_table(spark, folder))
 
 
 def hmo_below_average_share_by_condition_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per condition, how much of the cohort has HMO cover below the table average."""
     return median_age.hmo_below_average_share_by_condition(_table(spark, folder))
 
 
 def approx_cohort_median_age_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median age of the depression cohort with below-average HMO cover."""
     return median_age.approx_cohort_median_age(_table(spark, folder))
 
 
 def approx_median_age_by_condition_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median age of each condition cohort with below-average HMO cover."""
     return median_age.approx_median_age_by_condition(_table(spark, folder))
 
 
 def approx_age_quantiles_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate age quartiles per state value."""
     return median_age.approx_age_quantiles_by_state(_table(spark, folder))
 
 
@@ -246,30 +289,37 @@ def approx_age_quantiles_by_state_job(spark: SparkSession, folder: str) -> DataF
 
 
 def condition_prevalence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of all rows carrying each condition flag."""
     return profiles.condition_prevalence(_table(spark, folder))
 
 
 def yearly_condition_prevalence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of rows carrying each condition in each yearly table."""
     return profiles.yearly_condition_prevalence(_years(spark, folder))
 
 
 def condition_prevalence_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of rows carrying each condition, per state value."""
     return profiles.condition_prevalence_by_state(_table(spark, folder))
 
 
 def cohort_cost_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, deaths and mean yearly amounts of each condition cohort."""
     return profiles.cohort_cost_profile(_table(spark, folder))
 
 
 def multimorbidity_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, deaths and mean inpatient spending by number of true condition flags."""
     return profiles.multimorbidity_distribution(_table(spark, folder))
 
 
 def death_rate_by_age_band_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of rows with a recorded death per ten-year band of age at 2010-01-01."""
     return profiles.death_rate_by_age_band(_table(spark, folder))
 
 
 def beneficiary_ages_job(spark: SparkSession, folder: str, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Age at death and age at an as-of date for every row."""
     day = check_date(as_of)
     return profiles.beneficiary_ages(_table(spark, folder), day)
 
@@ -278,18 +328,22 @@ def beneficiary_ages_job(spark: SparkSession, folder: str, as_of: _dt.date | str
 
 
 def duplicate_beneficiary_rows_job(spark: SparkSession, folder: str, table: str = DEFAULT_TABLE) -> DataFrame:
+    """Ids on two or more rows of a yearly table, with their number of distinct versions."""
     return quality.duplicate_beneficiary_rows(_table(spark, folder, _check_table(table)))
 
 
 def invalid_lifespans_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose birth date is missing or whose death precedes birth."""
     return quality.invalid_lifespans(_table(spark, folder))
 
 
 def category_value_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per stored value of sex, race and state, spelling variants and NULL included."""
     return quality.category_value_counts(_table(spark, folder))
 
 
 def beneficiary_column_profile_job(spark: SparkSession, folder: str, table: str = DEFAULT_TABLE) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of a yearly table."""
     return quality.beneficiary_column_profile(_table(spark, folder, _check_table(table)))
 
 
@@ -348,6 +402,7 @@ def deceased_age_band_extract_job(
 
 
 def below_average_hmo_cohort_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with HMO months below the rounded table mean, with that threshold."""
     return median_age.below_average_hmo_cohort(_table(spark, folder))
 
 
@@ -392,6 +447,9 @@ def yearly_report_bundle_job(
 
 
 # ---- streaming ---------------------------------------------------------------------
+# ``source`` is a folder (or one file) of Parquet files; without it the table
+# in ``folder`` is read as a stream. ``output`` holds the published result and
+# the checkpoint; rerunning with the same ``output`` resumes where it stopped.
 
 
 def _stream(
@@ -415,8 +473,11 @@ def streaming_cost_deviation_job(
     output: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Keep the per-race cost deviation report up to date over files arriving at ``source``."""
     report = st.streaming_cost_deviation(condition)
-    return _stream(spark, report, "streaming_cost_deviation", source or table_path(folder), output, max_files_per_trigger)
+    return _stream(
+        spark, report, "streaming_cost_deviation", source or table_path(folder), output, max_files_per_trigger
+    )
 
 
 def streaming_state_share_job(
@@ -426,6 +487,7 @@ def streaming_state_share_job(
     output: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Keep the above-average state share report up to date over files arriving at ``source``."""
     report = st.streaming_state_share()
     return _stream(spark, report, "streaming_state_share", source or table_path(folder), output, max_files_per_trigger)
 
@@ -439,6 +501,7 @@ def streaming_comorbidity_rates_job(
     output: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Keep the heart-failure comorbidity percentages up to date over files arriving at ``source``."""
     report = st.streaming_comorbidity_rates(lower, upper)
     return _stream(
         spark, report, "streaming_comorbidity_rates", source or table_path(folder), output, max_files_per_trigger
@@ -452,6 +515,7 @@ def streaming_condition_prevalence_job(
     output: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Keep condition prevalence up to date over files arriving at ``source``."""
     report = st.streaming_condition_prevalence()
     return _stream(
         spark, report, "streaming_condition_prevalence", source or table_path(folder), output, max_files_per_trigger
@@ -465,6 +529,7 @@ def streaming_cohort_median_age_job(
     output: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Keep the lower median age report up to date over files arriving at ``source``."""
     report = st.streaming_cohort_median_age()
     return _stream(
         spark, report, "streaming_cohort_median_age", source or table_path(folder), output, max_files_per_trigger
@@ -478,6 +543,7 @@ def streaming_top_group_max_reimbursement_job(
     output: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Keep the top-group maximum primary-payer report up to date over files arriving at ``source``."""
     report = st.streaming_top_group_max_reimbursement()
     return _stream(
         spark,

@@ -153,3 +153,11 @@ def test_year_load_rerun_of_one_year_keeps_the_others(spark, scratch):
     again = load_years(spark, {2010: paths[2010]}, out)
     assert again.count() == before
     assert {r["year"] for r in again.select("year").distinct().collect()} == {2008, 2009, 2010}
+
+
+def test_shared_folder_comes_from_the_session(spark):
+    from cohortlens.session import run_dir, shared_dir
+
+    base = shared_dir(spark)
+    assert base == spark.sparkContext.getCheckpointDir()
+    assert run_dir(spark, "x").startswith(os.path.join(base, "cohortlens", "x"))

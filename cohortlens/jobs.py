@@ -23,6 +23,7 @@ from cohortlens.plans import (
     persistence,
     profiles,
     quality,
+    state_profile,
     top_group,
 )
 from cohortlens.schema import (
@@ -288,6 +289,11 @@ def approx_age_quantiles_by_state_job(spark: SparkSession, folder: str) -> DataF
 # ---- prevalence and profiles -----------------------------------------------------
 
 
+def state_spending_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state: rows, persons, deaths, and the exact mean and lower median of each yearly amount."""
+    return state_profile.state_spending_profile(_table(spark, folder))
+
+
 def condition_prevalence_job(spark: SparkSession, folder: str) -> DataFrame:
     """Share of all rows carrying each condition flag."""
     return profiles.condition_prevalence(_table(spark, folder))

@@ -128,3 +128,13 @@ def test_column_profile_reads_flags_apart_from_the_exploded_columns(spark):
     schemas = re.findall(r"ReadSchema: (struct<\S*)", physical(df))
     flag_only = [s for s in schemas if "bene_id" not in s]
     assert len(flag_only) == 1 and set(re.findall(r":(\w+)", flag_only[0])) == {"boolean"}
+
+
+def test_state_profile_reads_one_histogram_and_one_narrow_scan(spark):
+    df = jobs.state_spending_profile_job(spark, sample("sf0.001"))
+    plan = optimized(df)
+    assert scans(df) == 1 and "LogicalRDD" in plan
+    assert "ReadSchema: struct<state:string,bene_id:string,dod:date>" in physical(df) or re.search(
+        r"ReadSchema: struct<bene_id:string,state:string,dod:date>", physical(df)
+    )
+    assert _windows_over_raw_rows(plan) == []

@@ -70,3 +70,35 @@ def test_stream_equals_batch_after_restart(spark, pieces, tmp_path, name):
     expected = CASES[name](df)
     assert result.columns == expected.columns
     assert_same_rows([tuple(r) for r in result.collect()], [tuple(r) for r in expected.collect()], ordered=True, label=name)
+
+
+def test_running_stream_publishes_after_each_batch(spark, pieces, tmp_path):
+    from cohortlens.streaming import run_stream_report, streaming_condition_prevalence
+    from cohortlens.streaming.reports import read_result
+
+    df, paths = pieces
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    staged = {}
+    for i, p in enumerate(paths[:2]):
+        staged[i] = str(tmp_path / f"stage{i}")
+        os.makedirs(staged[i])
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                with open(os.path.join(p, f), "rb") as src, open(os.path.join(staged[i], f), "wb") as dst:
+                    dst.write(src.read())
+    sizes = [spark.read.parquet(staged[i]).count() for i in (0, 1)]
+    report = streaming_condition_prevalence()
+    result, checkpoint = str(tmp_path / "result"), str(tmp_path / "checkpoint")
+    land(staged, str(incoming), [0])
+    query = run_stream_report(spark, report, str(incoming), result, checkpoint, until_caught_up=False)
+    try:
+        query.processAllAvailable()
+        first = {r["condition"]: r["rows"] for r in read_result(spark, report, result).collect()}
+        land(staged, str(incoming), [1])
+        query.processAllAvailable()
+        second = {r["condition"]: r["rows"] for r in read_result(spark, report, result).collect()}
+    finally:
+        query.stop()
+    assert set(first.values()) == {sizes[0]}
+    assert set(second.values()) == {sizes[0] + sizes[1]}

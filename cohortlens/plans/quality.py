@@ -22,14 +22,14 @@ from cohortlens.schema import COLUMNS, GROUP_COLUMNS
 
 def duplicate_beneficiary_rows(df: DataFrame) -> DataFrame:
     """``bene_id, rows, versions`` for ids on two or more rows; ``versions``
-    counts distinct whole rows (NULL equal to NULL)."""
+    counts distinct whole rows (NULL equal to NULL). The output is left
+    unsorted: it grows with the number of re-sent ids."""
     whole = df.groupBy(*COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         whole.groupBy("bene_id")
         .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
         .where(F.col("rows") > 1)
         .select("bene_id", F.col("rows").cast("bigint"), F.col("versions").cast("bigint"))
-        .orderBy("bene_id")
     )
 
 

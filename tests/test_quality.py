@@ -28,7 +28,7 @@ def resent(spark):
 
 
 def test_duplicates_count_rows_and_versions(spark):
-    out = rows(duplicate_beneficiary_rows(resent(spark)))
+    out = sorted(rows(duplicate_beneficiary_rows(resent(spark))))
     assert out == [("0000000000000001", 2, 1), ("0000000000000002", 2, 2), ("0000000000000003", 2, 1)]
 
 

@@ -63,3 +63,14 @@ def cohort_share_json(rows: DataFrame, by: Sequence[str] = (), groups: DataFrame
 
 def median_age_json(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return record_json(rows, "median", {"age": F.col("median")}, by)
+
+
+def as_dict(labelled: DataFrame) -> dict:
+    """The labelled result of a report as a Python dict, e.g.
+    ``{"median": {"age": 70}}``. ``labelled`` is one of the ``*_json``
+    frames above (without ``by``): a single small row, the report's final
+    output, so reading it on the driver moves only that row."""
+    import json
+
+    row = labelled.select("result").first()
+    return json.loads(row["result"]) if row is not None else {}

@@ -161,3 +161,8 @@ def test_shared_folder_comes_from_the_session(spark):
     base = shared_dir(spark)
     assert base == spark.sparkContext.getCheckpointDir()
     assert run_dir(spark, "x").startswith(os.path.join(base, "cohortlens", "x"))
+
+
+def test_labelled_result_as_a_dict(spark):
+    out = labelled.as_dict(labelled.median_age_json(cohort_median_age(golden(spark))))
+    assert out == {"median": {"age": 70}}

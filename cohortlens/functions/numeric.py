@@ -42,12 +42,12 @@ def round_ratio(num: Column, den: Column, places: int = 2) -> Column:
 
 
 def round_half_away(num: Column, den: Column) -> Column:
-    """``num / den`` rounded half away from zero to a whole number, as int."""
+    """``num / den`` rounded half away from zero to a whole number, as bigint."""
     n = num.cast(_WIDE_INT)
     d = den.cast(_WIDE_INT)
     safe_d = F.when(d > 0, d)
     q = int_div(F.abs(n) * F.lit(2) + safe_d, safe_d * F.lit(2))
-    return F.when(n < 0, -q).otherwise(q).cast("int")
+    return F.when(n < 0, -q).otherwise(q).cast("bigint")
 
 
 def percent(part: Column, whole: Column, places: int = 2) -> Column:

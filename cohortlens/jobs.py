@@ -348,6 +348,11 @@ def category_value_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.category_value_counts(_table(spark, folder))
 
 
+def category_spelling_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stored spellings fold into each canonical sex, race and state value."""
+    return quality.category_spelling_variants(_table(spark, folder))
+
+
 def beneficiary_column_profile_job(spark: SparkSession, folder: str, table: str = DEFAULT_TABLE) -> DataFrame:
     """Rows, NULLs and distinct values of every column of a yearly table."""
     return quality.beneficiary_column_profile(_table(spark, folder, _check_table(table)))

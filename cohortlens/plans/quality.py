@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.operators.cleaning import fold
 from cohortlens.operators.unpivot import literal_rows, unpivot, wide_name
 from cohortlens.schema import COLUMNS, GROUP_COLUMNS
 
@@ -57,6 +58,24 @@ def category_value_counts(df: DataFrame, columns: Sequence[str] = GROUP_COLUMNS)
     )
 
 
+def category_spelling_variants(df: DataFrame, columns: Sequence[str] = GROUP_COLUMNS) -> DataFrame:
+    """``column_name, canonical, spellings, rows``: for each category column
+    and canonical value (white space stripped, case-folded), how many stored spellings
+    fold into it and how many rows they hold. NULL is its own value.
+
+    One aggregation per stored (column, value) collapses the rows first;
+    the fold to canonical values then runs over those few rows.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    stored = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    folded = stored.select("column_name", fold(F.col("column_name"), F.col("value")).alias("canonical"), "rows")
+    return (
+        folded.groupBy("column_name", "canonical")
+        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("rows").cast("bigint").alias("rows"))
+        .orderBy("column_name", F.col("canonical").asc_nulls_last())
+    )
+
+
 def _as_text(c: str) -> Column:
     return F.col(c).cast("string")
 

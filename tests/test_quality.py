@@ -100,3 +100,17 @@ def test_multimorbidity_counts_true_flags_only(spark):
     assert out[0] == (1, 0)  # row 4: all flags false or NULL
     assert out[6] == (2, 2)  # rows 1 and 5
     assert sum(n for n, _ in out.values()) == 9
+
+
+def test_spelling_variants_fold_case_and_spaces(spark):
+    from cohortlens.operators.cleaning import normalise_categories
+    from cohortlens.plans.quality import category_spelling_variants
+
+    # made-up spelling variants: upper case, a no-break space, a tab, a padded state code
+    df = golden(spark, {1: {"race": "WHITE"}, 2: {"race": "white "}, 5: {"race": "\twhite"}, 3: {"state": " ny"}})
+    out = {(c, v): (n, r) for c, v, n, r in rows(category_spelling_variants(df))}
+    assert out[("race", "white")] == (4, 4)
+    assert out[("state", "NY")] == (2, 2)
+    assert out[("sex", "female")] == (1, 5)
+    clean = normalise_categories(df)
+    assert {r["race"] for r in clean.collect()} == {"white", "black", "hispanic", "others"}

@@ -107,7 +107,7 @@ def test_spelling_variants_fold_case_and_spaces(spark):
     from cohortlens.plans.quality import category_spelling_variants
 
     # made-up spelling variants: upper case, a no-break space, a tab, a padded state code
-    df = golden(spark, {1: {"race": "WHITE"}, 2: {"race": "white "}, 5: {"race": "\twhite"}, 3: {"state": " ny"}})
+    df = golden(spark, {1: {"race": "WHITE"}, 2: {"race": "white\u00a0"}, 5: {"race": "\twhite"}, 3: {"state": " ny"}})
     out = {(c, v): (n, r) for c, v, n, r in rows(category_spelling_variants(df))}
     assert out[("race", "white")] == (4, 4)
     assert out[("state", "NY")] == (2, 2)

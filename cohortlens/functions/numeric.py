@@ -56,7 +56,7 @@ def percent(part: Column, whole: Column, places: int = 2) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """A decimal(…,2) amount as a whole number of cents."""
+    """A decimal(p,2) amount as a whole number of cents."""
     return (amount * F.lit(100)).cast(_WIDE_INT)
 
 

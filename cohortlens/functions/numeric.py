@@ -38,7 +38,11 @@ def round_ratio(num: Column, den: Column, places: int = 2) -> Column:
     safe_d = F.when(d > 0, d)
     q = int_div(F.abs(n) * F.lit(2 * scale) + safe_d, safe_d * F.lit(2))
     signed = F.when(n < 0, -q).otherwise(q)
-    return (signed.cast("double") / F.lit(float(scale))).cast("double")
+    # Exact decimal division by the power of ten, then the nearest double via
+    # the decimal's text (a long-to-double division can be off by one unit
+    # in the last place for values above 2**53 / 10**places).
+    exact = signed.cast(_WIDE_INT) / F.lit(scale).cast(_WIDE_INT)
+    return exact.cast("string").cast("double")
 
 
 def round_half_away(num: Column, den: Column) -> Column:

@@ -19,9 +19,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from cohortlens.plans import cohort_share, comorbidity, cost_deviation, median_age, profiles, top_group
-from cohortlens.schema import DEFAULT_AS_OF, check_age_band, check_date, clean_condition
+from cohortlens.schema import BENEFICIARY_SCHEMA, DEFAULT_AS_OF, check_age_band, check_date, clean_condition
 from cohortlens.sources.parquet import stream_beneficiary
 
 
@@ -48,8 +49,10 @@ def run_stream_report(
 
     With ``until_caught_up`` the query processes everything available in as
     many batches as ``max_files_per_trigger`` allows, then stops and the
-    published result is returned as a DataFrame; otherwise the running
-    query is returned.
+    published result is returned as a DataFrame (the report over no rows if
+    nothing has arrived yet); otherwise the running query is returned.
+    Each batch replaces the published files, so a reader between the delete
+    and the write of a batch briefly finds no result.
     """
     state = report.state(stream_beneficiary(spark, source, max_files_per_trigger))
 
@@ -63,7 +66,13 @@ def run_stream_report(
     )
     if until_caught_up:
         writer.trigger(availableNow=True).start().awaitTermination()
-        return read_result(spark, report, result_path)
+        try:
+            return read_result(spark, report, result_path)
+        except AnalysisException:
+            # no batch has run yet: the report over no rows
+            empty = report.state(spark.createDataFrame([], BENEFICIARY_SCHEMA))
+            out = report.finalize(empty)
+            return out.orderBy(*report.order) if report.order else out
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()

@@ -102,3 +102,14 @@ def test_running_stream_publishes_after_each_batch(spark, pieces, tmp_path):
         query.stop()
     assert set(first.values()) == {sizes[0]}
     assert set(second.values()) == {sizes[0] + sizes[1]}
+
+
+def test_stream_with_no_files_yet_gives_the_empty_report(spark, tmp_path):
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    out = jobs.streaming_comorbidity_rates_job(spark, "unused", source=str(incoming), output=str(tmp_path / "out"))
+    assert [tuple(r) for r in out.collect()] == [(None, None, None)]
+    prevalence = jobs.streaming_condition_prevalence_job(
+        spark, "unused", source=str(incoming), output=str(tmp_path / "out2")
+    )
+    assert {r["rows"] for r in prevalence.collect()} == {0}

@@ -3,11 +3,11 @@ approximate age and amount quantiles.
 
 The HMO threshold is the mean of non-null HMO months over every row, rounded
 half away from zero to whole months. The exact reports need one scan: a
-histogram of (HMO months, age) with a row count and one cohort count per
-condition. The threshold comes from the histogram's HMO column and the
-median from running counts over its ages (NULL ages last), so no raw row is
-sorted and no group gathers in one task. The approximate reports use mergeable KLL
-quantile sketches, also in one scan.
+histogram of row counts by HMO months and age (and by condition, from rows
+exploded over their true flags). The threshold comes from the histogram's
+HMO column and the median from running counts over its ages (NULL ages
+last), so no raw row is sorted and no group gathers in one task. The
+approximate reports use mergeable KLL quantile sketches, also in one scan.
 """
 
 from __future__ import annotations

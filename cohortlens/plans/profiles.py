@@ -1,7 +1,10 @@
 """Condition prevalence and cohort profiles.
 
-Each report is one wide aggregation over the table (every condition's
-counters side by side), unpivoted afterwards into one row per condition.
+Prevalence reports need only counters, so they are one aggregation with
+every condition's counts side by side, unpivoted afterwards into one row per
+condition. The cost profile sums amounts per condition, so it explodes each
+row over its true flags and aggregates by condition instead. Either way the
+table is scanned once.
 """
 
 from __future__ import annotations

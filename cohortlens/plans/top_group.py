@@ -2,11 +2,12 @@
 Part A month count within it.
 
 One scan builds a small partial aggregate per (sex, Part A months): the
-largest primary-payer amount and, for each condition pair, the number of rows
-with both flags. The winner per pair (largest count, ties to the smallest sex
-value, NULL last) comes from summing those counts over months, and the
-maxima for the winner are already in the same partial rows: no second scan
-and no join against raw rows.
+largest primary-payer amount and the number of rows with both flags of the
+pair (for all 66 pairs, counted from each row's own pairs of true flags).
+The winner per pair (largest count, ties to the smallest sex value, NULL
+last) comes from windows summing those counts over months, and the maxima
+for the winner are already in the same partial rows: no second scan and no
+join against raw rows.
 """
 
 from __future__ import annotations

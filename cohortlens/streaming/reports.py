@@ -26,6 +26,10 @@ from cohortlens.schema import BENEFICIARY_SCHEMA, DEFAULT_AS_OF, check_age_band,
 from cohortlens.sources.parquet import stream_beneficiary
 
 
+# Partitions of the streaming state (a few hundred rows per report).
+STATE_PARTITIONS = 8
+
+
 @dataclass(frozen=True)
 class StreamReport:
     """A report as streaming state plus a finalize step."""
@@ -44,6 +48,7 @@ def run_stream_report(
     max_files_per_trigger: int | None = None,
     until_caught_up: bool = True,
     processing_time: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ):
     """Start the report over Parquet files arriving at ``source``.
 
@@ -53,6 +58,11 @@ def run_stream_report(
     nothing has arrived yet); otherwise the running query is returned.
     Each batch replaces the published files, so a reader between the delete
     and the write of a batch briefly finds no result.
+
+    The state is split over ``state_partitions`` partitions: it holds a few
+    hundred rows whatever the input volume, so the session's shuffle
+    partition count (sized for large shuffles) would only add state files.
+    A restarted query keeps the count recorded in its checkpoint.
     """
     state = report.state(stream_beneficiary(spark, source, max_files_per_trigger))
 
@@ -65,7 +75,7 @@ def run_stream_report(
         .foreachBatch(publish)
     )
     if until_caught_up:
-        writer.trigger(availableNow=True).start().awaitTermination()
+        _start(spark, writer.trigger(availableNow=True), state_partitions).awaitTermination()
         try:
             return read_result(spark, report, result_path)
         except AnalysisException:
@@ -75,7 +85,20 @@ def run_stream_report(
             return out.orderBy(*report.order) if report.order else out
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return _start(spark, writer, state_partitions)
+
+
+def _start(spark: SparkSession, writer, state_partitions: int):
+    """Start the query with its own state partition count; the query keeps a
+    copy of the session settings taken at start, so the session's own value
+    is restored right after."""
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_result(spark: SparkSession, report: StreamReport, result_path: str) -> DataFrame:

@@ -113,3 +113,11 @@ def test_stream_with_no_files_yet_gives_the_empty_report(spark, tmp_path):
         spark, "unused", source=str(incoming), output=str(tmp_path / "out2")
     )
     assert {r["rows"] for r in prevalence.collect()} == {0}
+
+
+def test_stream_start_leaves_the_session_settings(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    jobs.streaming_condition_prevalence_job(spark, "unused", source=str(incoming), output=str(tmp_path / "out"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

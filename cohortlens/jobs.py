@@ -36,6 +36,7 @@ from cohortlens.schema import (
     check_positive_int,
     clean_condition,
 )
+from cohortlens.operators.cleaning import normalise_categories
 from cohortlens.session import run_dir
 from cohortlens.sources.parquet import read_beneficiary, read_years
 from cohortlens.sources.yearly import load_years
@@ -441,6 +442,27 @@ def report_bundle_job(
     return bundle.read_bundle(spark, out).select("report", "result")
 
 
+def normalised_report_bundle_job(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    condition: str = "diabetes",
+    lower: object = 60,
+    upper: object = 70,
+    as_of: _dt.date | str = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The five labelled reports over canonical category text (white space
+    stripped, case folded), one JSON file per report; compared with
+    ``report_bundle`` it shows how much spelling variants move each result."""
+    cond = clean_condition(condition)
+    lo, hi = check_age_band(lower, upper)
+    day = check_date(as_of)
+    out = output or run_dir(spark, "normalised_report_bundle")
+    rows = bundle.report_rows(normalise_categories(_table(spark, folder)), cond, lo, hi, day)
+    bundle.write_bundle(rows, out)
+    return bundle.read_bundle(spark, out).select("report", "result")
+
+
 def yearly_report_bundle_job(
     spark: SparkSession,
     folder: str,

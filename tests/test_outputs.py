@@ -166,3 +166,16 @@ def test_shared_folder_comes_from_the_session(spark):
 def test_labelled_result_as_a_dict(spark):
     out = labelled.as_dict(labelled.median_age_json(cohort_median_age(golden(spark))))
     assert out == {"median": {"age": 70}}
+
+
+def test_normalised_bundle_folds_spelling_variants(spark, scratch):
+    from cohortlens.operators.cleaning import normalise_categories
+
+    folder = sample("odd")
+    out = parsed(jobs.normalised_report_bundle_job(spark, folder, output=os.path.join(scratch, "nb")))
+    races = set(out["cohort_cost_deviation"]["deviation"])
+    assert races and all(r == "None" or r == r.strip().lower() for r in races)
+    states = set(out["above_average_cohort_share"]["osteoporosis_inpatient_reimb_proportion"])
+    assert all(s == s.strip().upper() for s in states)
+    df = normalise_categories(spark.read.parquet(jobs.table_path(folder)))
+    assert out == parsed(bundle.report_rows(df))

@@ -179,3 +179,11 @@ def test_normalised_bundle_folds_spelling_variants(spark, scratch):
     assert all(s == s.strip().upper() for s in states)
     df = normalise_categories(spark.read.parquet(jobs.table_path(folder)))
     assert out == parsed(bundle.report_rows(df))
+
+
+def test_yearly_bundle_agrees_with_the_single_year_bundle(spark, scratch):
+    folder = sample("sf0.01")
+    yearly = jobs.yearly_report_bundle_job(spark, folder, output=os.path.join(scratch, "yb"))
+    year_2010 = {r["report"]: json.loads(r["result"]) for r in yearly.where("year = 2010").collect()}
+    single = parsed(jobs.report_bundle_job(spark, folder, output=os.path.join(scratch, "b")))
+    assert year_2010 == single

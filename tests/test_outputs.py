@@ -187,3 +187,22 @@ def test_yearly_bundle_agrees_with_the_single_year_bundle(spark, scratch):
     year_2010 = {r["report"]: json.loads(r["result"]) for r in yearly.where("year = 2010").collect()}
     single = parsed(jobs.report_bundle_job(spark, folder, output=os.path.join(scratch, "b")))
     assert year_2010 == single
+
+
+@pytest.mark.parametrize(
+    "yearly,single,drop",
+    [
+        ("yearly_cost_deviation", "cohort_cost_deviation", []),
+        ("yearly_top_group_max_reimbursement", "top_group_max_reimbursement", ["sex"]),
+        ("yearly_comorbidity_rates", "comorbidity_rates", []),
+        ("yearly_cohort_share", "above_average_cohort_share", []),
+        ("yearly_median_age", "cohort_median_age", []),
+        ("yearly_condition_prevalence", "condition_prevalence", []),
+    ],
+)
+def test_yearly_report_for_2010_equals_the_single_table_report(spark, yearly, single, drop):
+    folder = sample("odd")
+    per_year = getattr(jobs, f"{yearly}_job")(spark, folder).where("year = 2010").drop("year", *drop)
+    alone = getattr(jobs, f"{single}_job")(spark, folder)
+    assert per_year.columns == alone.columns
+    assert sorted(map(tuple, per_year.collect()), key=repr) == sorted(map(tuple, alone.collect()), key=repr)

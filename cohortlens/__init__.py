@@ -15,6 +15,8 @@ Layout:
                               per-condition unpivots, quality checks, merges)
 * ``cohortlens.plans``      - the reports, each a DataFrame -> DataFrame job
 * ``cohortlens.streaming``  - the reports kept up to date over a stream
+* ``cohortlens.jobs``       - one entry point per report: (spark, data folder, parameters)
+* ``python -m cohortlens``  - run any job from the command line
 """
 
 __version__ = "0.1.0"

@@ -8,7 +8,6 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
-import glob as _glob
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,12 +89,21 @@ def read_years(spark: SparkSession, paths: dict[int, str]) -> DataFrame:
     return out
 
 
+# Characters with a meaning in Hadoop file globs, escaped with a backslash.
+_GLOB_SPECIAL = set("\\*?[]{},^")
+
+
+def _glob_escape(text: str) -> str:
+    return "".join("\\" + c if c in _GLOB_SPECIAL else c for c in text)
+
+
 def _stream_glob(path: str) -> str:
     """A glob matching exactly one file, because the file stream source
-    watches folders or globs but not a bare file path."""
+    watches folders or globs but not a bare file path: the escaped path with
+    its file name as a one-choice ``{...}`` group."""
     if os.path.isfile(path) or (not os.path.exists(path) and path.endswith(".parquet")):
         head, tail = os.path.split(path)
-        return os.path.join(head, _glob.escape(tail[:-1]) + "[" + tail[-1] + "]")
+        return os.path.join(_glob_escape(head), "{" + _glob_escape(tail) + "}")
     return path
 
 

@@ -41,3 +41,11 @@ def test_a_single_file_with_glob_characters_streams(spark, scratch):
     query = stream.writeStream.format("memory").queryName("odd_name_rows").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.sql("SELECT COUNT(*) FROM odd_name_rows").first()[0] == 9
+
+
+def test_jdbc_reader_refuses_no_partitions_before_connecting(spark):
+    from cohortlens.sources.jdbc import read_beneficiary_jdbc
+
+    # a made-up address: the check fails before any connection is tried
+    with pytest.raises(ValueError, match="num_partitions"):
+        read_beneficiary_jdbc(spark, "jdbc:example://nowhere/db", "bene_2010", "part_a_coverage_months", 0, 12, 0)

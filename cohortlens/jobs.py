@@ -241,20 +241,29 @@ def yearly_cohort_share_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---- median ages and quantiles ---------------------------------------------------
 
 
-def median_age_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
+def median_age_by_state_job(
+    spark: SparkSession, folder: str, as_of: _dt.date | str = DEFAULT_AS_OF
+) -> DataFrame:
     """Exact lower median age per state value."""
-    return median_age.median_age_by_state(_table(spark, folder))
+    day = check_date(as_of)
+    return median_age.median_age_by_state(_table(spark, folder), as_of=day)
 
 
-def median_age_by_condition_job(spark: SparkSession, folder: str) -> DataFrame:
+def median_age_by_condition_job(
+    spark: SparkSession, folder: str, as_of: _dt.date | str = DEFAULT_AS_OF
+) -> DataFrame:
     """Exact lower median age of each condition cohort with below-average HMO cover."""
-    return median_age.median_age_by_condition(_table(spark, folder))
+    day = check_date(as_of)
+    return median_age.median_age_by_condition(_table(spark, folder), as_of=day)
 
 
-def age_tiles_job(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+def age_tiles_job(
+    spark: SparkSession, folder: str, k: int = 4, as_of: _dt.date | str = DEFAULT_AS_OF
+) -> DataFrame:
     """Summaries of k equal-count tiles of age."""
     k = check_positive_int(k, "k")
-    return median_age.age_tiles(_table(spark, folder), k)
+    day = check_date(as_of)
+    return median_age.age_tiles(_table(spark, folder), k, day)
 
 
 def yearly_median_age_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,19 +281,28 @@ def hmo_below_average_share_by_condition_job(spark: SparkSession, folder: str) -
     return median_age.hmo_below_average_share_by_condition(_table(spark, folder))
 
 
-def approx_cohort_median_age_job(spark: SparkSession, folder: str) -> DataFrame:
+def approx_cohort_median_age_job(
+    spark: SparkSession, folder: str, as_of: _dt.date | str = DEFAULT_AS_OF
+) -> DataFrame:
     """Approximate median age of the depression cohort with below-average HMO cover."""
-    return median_age.approx_cohort_median_age(_table(spark, folder))
+    day = check_date(as_of)
+    return median_age.approx_cohort_median_age(_table(spark, folder), as_of=day)
 
 
-def approx_median_age_by_condition_job(spark: SparkSession, folder: str) -> DataFrame:
+def approx_median_age_by_condition_job(
+    spark: SparkSession, folder: str, as_of: _dt.date | str = DEFAULT_AS_OF
+) -> DataFrame:
     """Approximate median age of each condition cohort with below-average HMO cover."""
-    return median_age.approx_median_age_by_condition(_table(spark, folder))
+    day = check_date(as_of)
+    return median_age.approx_median_age_by_condition(_table(spark, folder), as_of=day)
 
 
-def approx_age_quantiles_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
+def approx_age_quantiles_by_state_job(
+    spark: SparkSession, folder: str, as_of: _dt.date | str = DEFAULT_AS_OF
+) -> DataFrame:
     """Approximate age quartiles per state value."""
-    return median_age.approx_age_quantiles_by_state(_table(spark, folder))
+    day = check_date(as_of)
+    return median_age.approx_age_quantiles_by_state(_table(spark, folder), as_of=day)
 
 
 # ---- prevalence and profiles -----------------------------------------------------

@@ -125,3 +125,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    from cohortlens.llm.near_dedup import near_duplicates
+
+    return near_duplicates(_documents(spark, folder))

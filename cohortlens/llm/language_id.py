@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.llm.sampling import sample_per_class
 from cohortlens.llm.text_arrays import ascii_lower, flat_utf8, slices
@@ -99,19 +100,24 @@ def identify_languages(
     probabilities: np.ndarray,
     id_column: str = "doc_id",
     text_column: str = "text",
+    with_rows: bool = False,
 ) -> DataFrame:
     """Per row: doc_id, lang_pred (the language with the largest share), score
     (that share) and languages (all shares of at least a hundredth).
 
     A null text, a text without letters, and any text when no language was
     learned get ``und`` with score 0. Each repeated row gives a row. Only the
-    id and text columns are read.
+    id and text columns are read, unless ``with_rows`` asks for all columns of
+    the input in a struct ``row``.
     """
     rows = documents.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.when(F.col(text_column).rlike(r"\p{L}"), F.col(text_column)).alias("text"),
+        *([F.struct(*[F.col(c) for c in documents.columns]).alias("row")] if with_rows else []),
     )
-    schema = "doc_id long, lang_pred string, score double, languages map<string,double>"
+    schema = StructType.fromDDL("doc_id long, lang_pred string, score double, languages map<string,double>")
+    if with_rows:
+        schema.add(rows.schema["row"])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -135,8 +141,9 @@ def identify_languages(
                         [[(languages[i], share) for i, share in x.items() if share >= 0.01] for x in found],
                         pa.map_(pa.string(), pa.float64()),
                     ),
+                    *([part.column("row")] if with_rows else []),
                 ],
-                names=["doc_id", "lang_pred", "score", "languages"],
+                names=["doc_id", "lang_pred", "score", "languages", *(["row"] if with_rows else [])],
             )
 
     return rows.mapInArrow(identify, schema)

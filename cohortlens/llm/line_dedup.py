@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_COUNTS = ("n_lines", "n_removed")
+
 
 def window_digests(lines: Column, size: int) -> Column:
     """Digests of every ``size`` consecutive lines, by the first line's index."""
@@ -40,7 +42,7 @@ def remove_repeated_lines(
     documents: DataFrame, size: int = 3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The same rows and columns with repeated passages cut from the text, and
-    ``n_lines`` and ``n_removed`` added.
+    ``n_lines`` and ``n_removed`` added (or replaced, if there are such).
 
     The occurrence with the smallest id, and the smallest position in it,
     stays. Texts of fewer than ``size`` lines never change; null stays null
@@ -48,18 +50,19 @@ def remove_repeated_lines(
     an id count as one document, also under a null id, so a repeated row
     keeps what its twin keeps.
     """
-    lines = F.split(text_column, "\n")
-    known = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    repeated = repeated_windows(known, size).select(F.col("doc_id").alias("__id"), F.col("starts").alias("__starts"))
-    joined = documents.join(repeated, documents[id_column].eqNullSafe(F.col("__id")), "left")
-    covered = F.array_distinct(
-        F.flatten(F.transform("__starts", lambda at: F.sequence(at, at + size - 1)))
+    row = F.struct(*[F.col(c) for c in documents.columns])
+    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"), row.alias("row"))
+    repeated = repeated_windows(rows.select("doc_id", "text"), size).withColumnRenamed("doc_id", "id")
+    covered = F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + size - 1))))
+    joined = (
+        rows.drop("text")
+        .join(repeated, F.col("doc_id").eqNullSafe(F.col("id")), "left")
+        .select("row", covered.alias("covered"), F.split(F.col("row")[text_column], "\n").alias("lines"))
     )
-    kept = F.filter(lines, lambda _, i: ~F.array_contains(F.col("__covered"), i))
-    return (
-        joined.withColumn("__covered", covered)
-        .withColumn("n_lines", F.coalesce(F.size(F.when(F.col(text_column).isNotNull(), lines)), F.lit(0)).cast("long"))
-        .withColumn("n_removed", F.coalesce(F.size(F.when(F.col("__covered").isNotNull(), F.col("__covered"))), F.lit(0)).cast("long"))
-        .withColumn(text_column, F.when(F.col("__covered").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n")))
-        .drop("__id", "__starts", "__covered")
+    left = F.array_join(F.filter("lines", lambda _, i: ~F.array_contains("covered", i)), "\n")
+    text = F.when(F.col("covered").isNull(), F.col("row")[text_column].cast("string")).otherwise(left)
+    return joined.select(
+        *[text.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in documents.columns if c not in _COUNTS],
+        F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size("covered"), F.lit(0)).cast("long").alias("n_removed"),
     )

@@ -132,3 +132,19 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     from cohortlens.llm.near_dedup import near_duplicates
 
     return near_duplicates(_documents(spark, folder))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 50 bytes that an earlier document
+    has: sizes and a digest of what stays."""
+    from cohortlens.llm.passage_dedup import remove_repeated_passages
+
+    cleaned = remove_repeated_passages(_documents(spark, folder))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -38,8 +38,9 @@ def trigram_buckets(data: np.ndarray) -> np.ndarray:
 def learn_languages(labelled: DataFrame, per_language: int = 5000) -> tuple[list[str], np.ndarray]:
     """Language names and their trigram probabilities (a column each), from
     rows (doc_id, text, lang). At most about ``per_language`` rows of each
-    language are read."""
-    sample = sample_per_class(labelled.where("text is not null and lang is not null"), "lang", "doc_id", per_language)
+    language are read. Without labelled texts no language is learned."""
+    labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    sample = sample_per_class(labelled, "lang", "doc_id", per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -65,7 +66,8 @@ def learn_languages(labelled: DataFrame, per_language: int = 5000) -> tuple[list
     languages = sorted(counted["lang"].unique())
     counts = np.full((BUCKETS, len(languages)), 0.5)
     column = {lang: i for i, lang in enumerate(languages)}
-    np.add.at(counts, (counted["bucket"].to_numpy(), counted["lang"].map(column).to_numpy()), counted["n"].to_numpy())
+    for lang, found in counted.groupby("lang"):
+        counts[found["bucket"], column[lang]] += found["n"]
     return languages, counts / counts.sum(0)
 
 

@@ -119,8 +119,8 @@ def learn_quality(pages: DataFrame, metadata: list[str], per_class: int = 8000)
                 names=["doc_id", "label", "content", "metadata"],
             )
 
-    rows = pages.withColumn("label", F.coalesce(F.col("label").cast("int"), F.lit(-1)))
-    sample = _feature_rows(sample_per_class(rows, "label", "doc_id", per_class), metadata, "label")
+    rows = _feature_rows(pages, metadata, "label").fillna(-1, ["label"])
+    sample = sample_per_class(rows, "label", "doc_id", per_class)
     found = sample.mapInArrow(features, "doc_id long, label int, content binary, metadata binary").toPandas()
     found = found.sort_values(["doc_id", "label"], kind="stable")
     labels = found["label"].to_numpy()

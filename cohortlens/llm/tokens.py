@@ -93,6 +93,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = True  # a text that spells a special token is text
         self.model = self.tokenizer.model
         #: Vocabularies with word ends lower-case texts and drop white space.
         self.drops_spaces = json.loads(vocabulary)["model"].get("end_of_word_suffix") is not None

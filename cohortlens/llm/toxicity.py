@@ -84,7 +84,7 @@ def learn_toxicity(
     At most about ``per_class`` texts of either kind are read; the
     ``max_words`` words that tell them apart best are kept."""
     confirmed = toxic.select(F.col("doc_id").alias("__toxic")).distinct()
-    rows = documents.join(confirmed, F.col("doc_id") == F.col("__toxic"), "left")
+    rows = documents.select("doc_id", "text").join(confirmed, F.col("doc_id") == F.col("__toxic"), "left")
     rows = rows.select("doc_id", "text", F.col("__toxic").isNotNull().cast("int").alias("positive"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

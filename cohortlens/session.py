@@ -45,6 +45,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "cohortlens", name, "run-" + uuid.uuid4().hex)
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session on the same cluster with this one's settings and the given
+    ones, so that work planned elsewhere at the same time keeps its own."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def local_session(app: str = "cohortlens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session tuned for small tables: few shuffle partitions,
     adaptive execution, no web UI."""

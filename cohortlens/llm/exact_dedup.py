@@ -16,12 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.session import run_dir
+from cohortlens.session import run_dir, session_with
 
 #: Runs of ASCII white space, which count as one space when texts are compared.
 WHITE_SPACE_RUNS = r"[\x20\x09-\x0D]+"
 _LAST = (1 << 63) - 1
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, whose files take no more room than they hold.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised_text(text: Column) -> Column:
@@ -50,7 +54,8 @@ def keyed_state(
     home = run_dir(spark, "exact_dedup")
     folder, _, name = path.rstrip("/").rpartition("/")
     files = (
-        spark.readStream.schema(spark.read.parquet(path).schema)
+        session_with(spark, _STATE_STORE)
+        .readStream.schema(spark.read.parquet(path).schema)
         .option("maxBytesPerTrigger", int(bytes_per_batch))
         .option("maxFileAge", "36500d")
         .parquet(f"{folder}/{{{name}}}")  # the source takes folders and patterns, not a single file
@@ -60,19 +65,13 @@ def keyed_state(
         .groupBy("digest")
         .agg(F.min("id").alias("keep"), F.min_by("locator", "id").alias("keep_locator"), F.count("*").alias("n"))
     )
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider)
-    spark.conf.set(provider, _ROCKSDB)
-    try:
-        query = (
-            state.writeStream.outputMode("update")
-            .format("noop")
-            .option("checkpointLocation", f"{home}/stream")
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        spark.conf.set(provider, before)
+    query = (
+        state.writeStream.outputMode("update")
+        .format("noop")
+        .option("checkpointLocation", f"{home}/stream")
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
     saved = spark.read.format("statestore").load(f"{home}/stream")
     first, locator, _, count = saved.schema["value"].dataType.names  # the aggregates' buffers, in order

@@ -49,9 +49,9 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A session on the same cluster with this one's settings and the given
     ones, so that work planned elsewhere at the same time keeps its own."""
     session = spark.newSession()
-    for key, value in (spark.conf.getAll | settings).items():
-        if spark.conf.isModifiable(key):
-            session.conf.set(key, value)
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in (inherited | settings).items():
+        session.conf.set(key, value)
     return session
 
 

@@ -53,9 +53,9 @@ def keyed_state(
     per digest with the first id, its locator and the number of rows."""
     home = run_dir(spark, "exact_dedup")
     folder, _, name = path.rstrip("/").rpartition("/")
+    session = session_with(spark, _STATE_STORE)
     files = (
-        session_with(spark, _STATE_STORE)
-        .readStream.schema(spark.read.parquet(path).schema)
+        session.readStream.schema(spark.read.parquet(path).schema)
         .option("maxBytesPerTrigger", int(bytes_per_batch))
         .option("maxFileAge", "36500d")
         .parquet(f"{folder}/{{{name}}}")  # the source takes folders and patterns, not a single file
@@ -73,7 +73,7 @@ def keyed_state(
         .start()
     )
     query.awaitTermination()
-    saved = spark.read.format("statestore").load(f"{home}/stream")
+    saved = session.read.format("statestore").load(f"{home}/stream")
     first, locator, _, count = saved.schema["value"].dataType.names  # the aggregates' buffers, in order
     state = saved.select(
         "key.digest",

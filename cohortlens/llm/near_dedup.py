@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents by b-bit MinHash.
 
-A document is the set of its five-word shingles. Of 256 minima over that set
+A document is the set of its five-word shingles. Of 1024 minima over that set
 two low bits each are kept, as two bit planes. The first 128 minima also give
 32 band keys of four minima each; documents that share a band key are
 candidates. Counting equal bits estimates their similarity, corrected for
@@ -29,7 +29,7 @@ from cohortlens.llm.text_arrays import ascii_lower, flat_utf8, mix, part_hashes,
 from cohortlens.session import run_dir
 
 SHINGLE_WORDS = 5
-MINIMA, BANDS, BAND_MINIMA = 256, 32, 4
+MINIMA, BANDS, BAND_MINIMA = 1024, 32, 4
 _NO_ID = (1 << 63) - 1
 _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64) << np.uint64(7)).astype(np.uint32) | np.uint32(1)
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -109,11 +109,9 @@ def least_equal(similarity: float) -> int:
     return math.floor(MINIMA * agree - 4.5 * math.sqrt(MINIMA * agree * (1 - agree)))
 
 
-def confirmed_links(pairs: DataFrame, documents: DataFrame, percent: int, folder: str) -> DataFrame:
+def confirmed_links(pairs: DataFrame, texts: DataFrame, percent: int, path: str) -> DataFrame:
     """The pairs (a, b) whose full sets have a Jaccard similarity of at least
-    ``percent`` / 100."""
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = saved(documents.join(ids, "doc_id", "left_semi"), f"{folder}/texts")
+    ``percent`` / 100. ``texts`` has the texts (doc_id, text) of both."""
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b"
     )
@@ -134,7 +132,7 @@ def confirmed_links(pairs: DataFrame, documents: DataFrame, percent: int, folder
             last = b[-1]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return saved(both.select("a", "b", "text", "other").mapInArrow(confirm, "a long, b long"), f"{folder}/links")
+    return saved(both.select("a", "b", "text", "other").mapInArrow(confirm, "a long, b long"), path)
 
 
 def likely_partners(members: DataFrame, planes: DataFrame, enough: int, most: int = 4) -> DataFrame:
@@ -173,29 +171,36 @@ def near_duplicates(
     firsts = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc"))
     same = saved(filled.select("doc_id", "set_key").join(firsts, "set_key").select("doc_id", "doc"), f"{folder}/same")
     single = filled.join(firsts, "set_key").where("doc_id = doc").dropDuplicates(["set_key"])
-    planes = single.select("doc", "planes")
     banded = single.select("doc", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = saved(banded.join(shared, "band"), f"{folder}/members")
+    candidates = saved(members.select("doc").distinct(), f"{folder}/candidates")
+    planes = single.select("doc", "n_shingles", "bands", "planes").join(candidates, "doc", "left_semi")
+    planes = saved(planes, f"{folder}/planes")
+    texts = known.join(candidates, F.col("doc_id") == F.col("doc"), "left_semi")
+    texts = saved(texts, f"{folder}/texts")
 
     enough = least_equal(percent / 100)
     tried = saved(likely_partners(members, planes, enough), f"{folder}/tried")
-    links = confirmed_links(tried, known, percent, f"{folder}/first")
+    links = confirmed_links(tried, texts, percent, f"{folder}/first")
     groups = connected_components(links, f"{folder}/groups").withColumnRenamed("node", "doc")
 
     grouped = members.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     open_bands = grouped.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     apart = saved(grouped.join(open_bands.select("band"), "band").join(planes, "doc"), f"{folder}/apart")
     one, other = apart.alias("one"), apart.alias("other")
+    sizes = F.array(F.col("one.n_shingles"), F.col("other.n_shingles"))
     rest = one.join(
         other,
         (F.col("one.band") == F.col("other.band"))
         & (F.col("one.doc") < F.col("other.doc"))
         & (F.col("one.component") != F.col("other.component"))
-        & (equal_minima(F.col("one.planes"), F.col("other.planes")) >= enough),
+        & (100 * F.array_min(sizes) >= percent * F.array_max(sizes))
+        & (equal_minima(F.col("one.planes"), F.col("other.planes")) >= enough)
+        & (F.array_min(F.array_intersect("one.bands", "other.bands")) == F.col("one.band")),  # each pair once
     )
-    rest = rest.select(F.col("one.doc").alias("a"), F.col("other.doc").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = confirmed_links(saved(rest, f"{folder}/rest"), known, percent, f"{folder}/second")
+    rest = rest.select(F.col("one.doc").alias("a"), F.col("other.doc").alias("b")).join(tried, ["a", "b"], "left_anti")
+    more = confirmed_links(saved(rest, f"{folder}/rest"), texts, percent, f"{folder}/second")
     pairs = links.union(more).union(same.where("doc_id <> doc").toDF("a", "b"))
     final = connected_components(pairs, f"{folder}/final")
 

@@ -37,6 +37,8 @@ _POSITION_BITS = 28
 SIDE = 15
 #: An anchor with more different pieces than this has its windows compared singly.
 CROWDED = 2000
+#: Bytes of strings whose transforms are merged at once; small enough for a processor's cache.
+MERGE_BYTES = 1 << 19
 
 
 def pieces_of(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -197,18 +199,11 @@ def repeated_spans(strings: DataFrame, width: int) -> DataFrame:
         keep = np.flatnonzero(may_repeat(texts, doc, meet, at))
         if not len(keep):
             return
-        doc, start, texts = doc[keep], start[keep], [texts[i] for i in keep]
-        least, first = least_owner_of_windows(texts, doc, width)
-        owner = np.repeat(np.arange(len(doc)), np.diff(np.append(first, len(least))))
-        found = np.flatnonzero(least < doc[owner])
-        if len(found):
-            cuts = np.append(True, (np.diff(found) != 1) | (np.diff(owner[found]) != 0))
-            begin, end = found[cuts], found[np.append(cuts[1:], True)]
-            who = owner[begin]
-            spans = np.column_stack([start[who] + begin - first[who], start[who] + end - first[who] + width]).astype("<i8")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[who]), pa.array([s.tobytes() for s in spans], pa.binary())], names=["doc_id", "spans"]
-            )
+        keep = keep[np.argsort(meet[keep], kind="stable")]
+        groups = np.flatnonzero(np.append(True, np.diff(meet[keep]) != 0))
+        filled = np.cumsum([len(texts[i]) for i in keep])[groups] // MERGE_BYTES
+        for some in np.split(keep, groups[1:][np.diff(filled) > 0]):
+            yield merged_spans(doc[some], start[some], [texts[i] for i in some], width)
 
     merged = strings.where("at >= 0").repartition(F.col("meet")).mapInArrow(merge, "doc_id long, spans binary")
     single = strings.where("at < 0")
@@ -218,6 +213,21 @@ def repeated_spans(strings: DataFrame, width: int) -> DataFrame:
     return merged.union(later.select("doc_id", places.alias("spans")))
 
 
+def merged_spans(doc: np.ndarray, start: np.ndarray, texts: list[bytes], width: int) -> pa.RecordBatch:
+    """doc_id and spans of the windows of ``texts`` that a smaller ``doc`` has."""
+    least, first = least_owner_of_windows(texts, doc, width)
+    owner = np.repeat(np.arange(len(doc)), np.diff(np.append(first, len(least))))
+    found = np.flatnonzero(least < doc[owner])
+    cuts = np.diff(found, prepend=-2) != 1
+    cuts[1:] |= np.diff(owner[found]) != 0
+    begin, end = found[cuts], found[np.append(cuts[1:], True)[: len(found)]]
+    who = owner[begin]
+    spans = np.column_stack([start[who] + begin - first[who], start[who] + end - first[who] + width]).astype("<i8")
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc[who]), pa.array([s.tobytes() for s in spans], pa.binary())], names=["doc_id", "spans"]
+    )
+
+
 def _little_endian(number: Column) -> Column:
     """The 8 bytes of a whole number from 0, lowest first."""
     digits = F.lpad(F.hex(number), 16, "0")

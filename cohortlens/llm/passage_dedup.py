@@ -43,10 +43,11 @@ MERGE_BYTES = 1 << 19
 
 def pieces_of(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """For all pieces: row, start in the flat text, number of windows, position
-    and hash of the anchor, and digest of the piece's bytes."""
+    and hash of the anchor, and digests of the piece's bytes and of the anchor
+    with the bytes before and after it."""
     count = len(data) - width + 1
     if count < 1:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.empty(0, t) for t in [np.int64] * 4 + [np.uint64] * 4)
     prefixes = prefix_hashes(data)
     hashes = window_hashes(prefixes, ANCHOR)
     low = np.uint64((1 << _POSITION_BITS) - 1)
@@ -64,10 +65,14 @@ def pieces_of(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     windows = np.diff(np.append(begins, len(row)))
     start = at[begins]
     anchor = anchor[begins]
-    return row[begins], start, windows, anchor, hashes[anchor], part_hashes(prefixes, start, start + windows + width - 1)
+    digests = [
+        part_hashes(prefixes, np.maximum(a, 0), np.minimum(b, len(data)))
+        for a, b in ((start, start + windows + width - 1), (anchor - SIDE, anchor + ANCHOR), (anchor, anchor + ANCHOR + SIDE))
+    ]
+    return row[begins], start, windows, anchor, hashes[anchor], *digests
 
 
-_BLOCK = [("anchor", "<u4"), ("digest", "<u4"), ("more", "<u2"), ("doc", "<i8"), ("start", "<i4"), ("windows", "u1"), ("at", "u1")]
+_BLOCK = [("anchor", "<u4"), ("digest", "<u4"), ("more", "<u2"), ("before", "<u2"), ("after", "<u2"), ("doc", "<i8"), ("start", "<i4"), ("windows", "u1"), ("at", "u1")]
 _BLOCK_SCHEMA = "part int, " + ", ".join(f"{name} binary" for name, _ in _BLOCK)
 
 
@@ -78,11 +83,12 @@ def piece_blocks(documents: DataFrame, parts: int, width: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
             data, offsets = flat_utf8(batch.column("text"))
-            row, start, windows, at, anchor, digest = pieces_of(data, offsets, width)
+            row, start, windows, at, anchor, digest, before, after = pieces_of(data, offsets, width)
             part = (anchor % np.uint64(parts)).astype(np.uint16 if parts < 65536 else np.int64)
             order = np.argsort(part, kind="stable")
             doc = batch.column("doc_id").to_numpy()[row]
-            columns = [anchor >> np.uint64(32), digest >> np.uint64(32), digest >> np.uint64(16), doc, start - offsets[row], windows, at - start]
+            columns = [anchor >> np.uint64(32), digest >> np.uint64(32), digest >> np.uint64(16)]
+            columns += [before >> np.uint64(48), after >> np.uint64(48), doc, start - offsets[row], windows, at - start]
             columns = [c[order].astype(kind) for c, (_, kind) in zip(columns, _BLOCK)]
             used, begins = np.unique(part[order], return_index=True)
             ends = np.append(begins[1:], len(order))
@@ -95,10 +101,28 @@ def piece_blocks(documents: DataFrame, parts: int, width: int) -> DataFrame:
     return documents.mapInArrow(pack, _BLOCK_SCHEMA)
 
 
+def may_repeat(
+    group: np.ndarray, doc: np.ndarray, at: np.ndarray, size: np.ndarray, before: np.ndarray, after: np.ndarray
+) -> np.ndarray:
+    """Which pieces share the bytes on one side of their anchor with another
+    document. All pieces that share a whole window do."""
+    found = np.zeros(len(group), bool)
+    for side, inside in ((before, at >= SIDE), (after, at + ANCHOR + SIDE <= size)):
+        rows = np.flatnonzero(inside)
+        if len(rows):
+            key = group[rows] << 16 | side[rows]
+            order = np.lexsort((doc[rows], key))
+            begins = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
+            ends = np.append(begins[1:], len(rows))
+            several = doc[rows][order][begins] < doc[rows][order][ends - 1]
+            found[rows[order]] |= np.repeat(several, ends - begins)
+    return found
+
+
 def compare_pieces(blocks: DataFrame, parts: int, width: int) -> DataFrame:
     """Per document and part: ``spans``, the bytes (start, end) of pieces that
     equal one of an earlier document, and ``open``, the pieces (start, windows,
-    anchor, its position, crowded) whose windows must be compared one by one."""
+    anchor, crowded) whose windows must be compared one by one."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in batches if batch.num_rows]
@@ -124,6 +148,9 @@ def compare_pieces(blocks: DataFrame, parts: int, width: int) -> DataFrame:
         kinds = np.add.reduceat(new_piece.astype(np.int64), begins)[group]
         least, most = np.minimum.reduceat(first_doc, begins)[group], np.maximum.reduceat(first_doc, begins)[group]
         single = ~whole & (kinds > 1) & (least < most)
+        single[single] = may_repeat(
+            group[single], doc[single], at[single], windows[single] + width - 1, *(table[c][order][single] for c in ("before", "after"))
+        )
         chosen = np.flatnonzero(whole | single)
         chosen = chosen[np.argsort(doc[chosen], kind="stable")]
         cuts = np.flatnonzero(np.append(True, np.diff(doc[chosen]) != 0)) if len(chosen) else []
@@ -131,7 +158,7 @@ def compare_pieces(blocks: DataFrame, parts: int, width: int) -> DataFrame:
         for some in np.split(chosen, cuts[1:]) if len(chosen) else []:
             a, b = some[whole[some]], some[single[some]]
             spans = np.column_stack([start[a], start[a] + windows[a] + width - 1]).astype("<i8").tobytes()
-            left = np.column_stack([start[b], windows[b], anchor[b].astype(np.int64), at[b], kinds[b] > CROWDED]).astype("<i8").tobytes()
+            left = np.column_stack([start[b], windows[b], anchor[b].astype(np.int64), kinds[b] > CROWDED]).astype("<i8").tobytes()
             rows.append((doc[some[0]], spans, left))
         for i in range(0, len(rows), 5000):
             ids, spans, left = zip(*rows[i : i + 5000])
@@ -144,46 +171,27 @@ def compare_pieces(blocks: DataFrame, parts: int, width: int) -> DataFrame:
 
 def open_strings(documents: DataFrame, compared: DataFrame, width: int) -> DataFrame:
     """The texts of open pieces: doc_id, start, meet (equal windows have the
-    same value), the anchor's position in the string, and string. Pieces with
-    a crowded anchor come as single windows, with -1 for the position."""
+    same value), crowded and string. Pieces with a crowded anchor come as
+    single windows."""
     wanted = compared.where(F.length("open") > 0).groupBy("doc_id").agg(F.collect_list("open").alias("open"))
-    types = {"doc_id": pa.int64(), "start": pa.int64(), "meet": pa.int64(), "at": pa.int64(), "string": pa.binary()}
+    types = {"doc_id": pa.int64(), "start": pa.int64(), "meet": pa.int64(), "crowded": pa.bool_(), "string": pa.binary()}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             out = []
             for doc_id, text, blocks in zip(*(column.to_pylist() for column in batch.columns)):
                 data = text.encode()
-                for start, windows, anchor, at, crowded in np.frombuffer(b"".join(blocks), "<i8").reshape(-1, 5).tolist():
+                for start, windows, anchor, crowded in np.frombuffer(b"".join(blocks), "<i8").reshape(-1, 4).tolist():
                     if crowded:
-                        out += [(doc_id, i, anchor, -1, data[i : i + width]) for i in range(start, start + windows)]
+                        out += [(doc_id, i, anchor, True, data[i : i + width]) for i in range(start, start + windows)]
                     else:
-                        out.append((doc_id, start, anchor, at, data[start : start + windows + width - 1]))
+                        out.append((doc_id, start, anchor, False, data[start : start + windows + width - 1]))
             for i in range(0, len(out), 20000):
                 columns = zip(*out[i : i + 20000])
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], names=[*types])
 
     texts = documents.select("doc_id", "text").join(wanted, "doc_id")
-    return texts.mapInArrow(cut, "doc_id long, start long, meet long, at long, string binary")
-
-
-def may_repeat(texts: list[bytes], doc: np.ndarray, meet: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Which strings share the bytes on one side of their anchor with another
-    document. All strings that share a whole window do."""
-    sizes = np.array([len(s) for s in texts])
-    first = np.cumsum(sizes) - sizes
-    prefixes = prefix_hashes(np.frombuffer(b"".join(texts), np.uint8))
-    found = np.zeros(len(texts), bool)
-    for begin, end in ((at - SIDE, at + ANCHOR), (at, at + ANCHOR + SIDE)):
-        rows = np.flatnonzero((begin >= 0) & (end <= sizes))
-        if len(rows):
-            key = part_hashes(prefixes, first[rows] + begin[rows], first[rows] + end[rows]) ^ meet[rows].astype(np.uint64)
-            order = np.lexsort((doc[rows], key))
-            begins = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
-            ends = np.append(begins[1:], len(rows))
-            several = doc[rows][order][begins] < doc[rows][order][ends - 1]
-            found[rows[order]] |= np.repeat(several, ends - begins)
-    return found
+    return texts.mapInArrow(cut, "doc_id long, start long, meet long, crowded boolean, string binary")
 
 
 def repeated_spans(strings: DataFrame, width: int) -> DataFrame:
@@ -194,19 +202,16 @@ def repeated_spans(strings: DataFrame, width: int) -> DataFrame:
         held = [batch for batch in batches if batch.num_rows]
         if not held:
             return
-        doc, start, meet, at = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("doc_id", "start", "meet", "at"))
+        doc, start, meet = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("doc_id", "start", "meet"))
         texts = [s for b in held for s in b.column("string").to_pylist()]
-        keep = np.flatnonzero(may_repeat(texts, doc, meet, at))
-        if not len(keep):
-            return
-        keep = keep[np.argsort(meet[keep], kind="stable")]
-        groups = np.flatnonzero(np.append(True, np.diff(meet[keep]) != 0))
-        filled = np.cumsum([len(texts[i]) for i in keep])[groups] // MERGE_BYTES
-        for some in np.split(keep, groups[1:][np.diff(filled) > 0]):
+        order = np.argsort(meet, kind="stable")
+        groups = np.flatnonzero(np.append(True, np.diff(meet[order]) != 0))
+        filled = np.cumsum([len(texts[i]) for i in order])[groups] // MERGE_BYTES
+        for some in np.split(order, groups[1:][np.diff(filled) > 0]):
             yield merged_spans(doc[some], start[some], [texts[i] for i in some], width)
 
-    merged = strings.where("at >= 0").repartition(F.col("meet")).mapInArrow(merge, "doc_id long, spans binary")
-    single = strings.where("at < 0")
+    merged = strings.where("not crowded").repartition(F.col("meet")).mapInArrow(merge, "doc_id long, spans binary")
+    single = strings.where("crowded")
     first = single.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = single.join(first, "string").where("doc_id > first")
     places = F.concat(*[_little_endian(c) for c in (F.col("start"), F.col("start") + width)])

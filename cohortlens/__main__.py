@@ -14,6 +14,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from cohortlens import jobs
 from cohortlens.session import local_session
 
@@ -33,10 +35,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--param", action="append", default=[], help="name=value, repeatable")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=50)
-    parser.add_argument("--master", default="*", help="local cores, for a local run")
+    parser.add_argument("--local", metavar="CORES", help="run on this machine with so many cores (* for all)")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
-    spark = local_session(cores=args.master)
+    # submitted work runs where spark-submit or the configuration says
+    spark = local_session(cores=args.local) if args.local else SparkSession.builder.appName("cohortlens").getOrCreate()
     df = getattr(jobs, f"{args.report}_job")(spark, args.data, **{k: _value(v) for k, v in params.items()})
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -23,6 +23,7 @@ from cohortlens.operators.unpivot import ALL_ROWS, explode_conditions, unpivot,
 from cohortlens.schema import CONDITIONS, GROUP_COLUMNS, MONEY_COLUMNS, check_choice, clean_condition
 
 INPATIENT = "inpatient_reimbursement"
+_EXACT = "decimal(38,18)"
 
 
 def share_sums_wide(
@@ -88,7 +89,9 @@ def share_sums(
 
 
 def with_shares(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Keep groups with cases; add ``share`` and the per-condition ``threshold``."""
+    """Keep groups with cases; add ``share``, the per-condition ``threshold``
+    and ``above``: whether the share is greater. Both are compared as decimals,
+    so equal shares are never above their mean, in whatever order they are added."""
     share = F.when(
         F.col("total") != 0, F.col("cohort_total").cast("double") / F.col("total").cast("double")
     )
@@ -96,12 +99,16 @@ def with_shares(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         sums.where(F.col("cases") > 0)
         .withColumn("share", share)
-        .withColumn("threshold", F.avg("share").over(per_condition))
+        .withColumn("_share", F.col("share").cast(_EXACT))
+        .withColumn("_mean", F.avg("_share").over(per_condition).cast(_EXACT))
+        .withColumn("threshold", F.col("_mean").cast("double"))
+        .withColumn("above", F.coalesce(F.col("_share") > F.col("_mean"), F.lit(False)))
+        .drop("_share", "_mean")
     )
 
 
 def _above(df: DataFrame) -> DataFrame:
-    return df.where(F.col("share") > F.col("threshold"))
+    return df.where("above")
 
 
 def above_average_from_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -144,7 +151,7 @@ def cohort_share_all_conditions(df: DataFrame) -> DataFrame:
         "state",
         "share",
         "threshold",
-        F.coalesce(F.col("share") > F.col("threshold"), F.lit(False)).alias("above_average"),
+        F.col("above").alias("above_average"),
     ).orderBy("condition", "state")
 
 

@@ -68,8 +68,9 @@ def deviation_from_sums(
     with_cohort = sums.withColumn("_cohort_total", F.sum("total").over(cohort)).withColumn(
         "_cohort_amounts", F.sum("amounts").over(cohort)
     )
-    s, c = cents(F.col("total")), F.col("amounts")
-    cohort_total, cohort_amounts = F.col("_cohort_total"), F.col("_cohort_amounts")
+    wide = "decimal(19,0)"  # products of two row counts outgrow a bigint
+    s, c = cents(F.col("total")), F.col("amounts").cast(wide)
+    cohort_total, cohort_amounts = F.col("_cohort_total"), F.col("_cohort_amounts").cast(wide)
     mean = round_ratio(s, c * F.lit(100))
     gap = round_ratio(s * cohort_amounts - cents(cohort_total) * c, c * cohort_amounts * F.lit(100))
     return with_cohort.select(

@@ -113,9 +113,10 @@ def stream_beneficiary(
     """Beneficiary rows arriving as Parquet files in a folder (or one file).
 
     Each new file is read once per micro-batch; ``max_files_per_trigger``
-    bounds how many files one batch takes.
+    bounds how many files one batch takes. Files count however old they are,
+    so backfills and copies that keep their times are read too.
     """
-    reader = spark.readStream.schema(BENEFICIARY_SCHEMA)
+    reader = spark.readStream.schema(BENEFICIARY_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(_stream_glob(path))

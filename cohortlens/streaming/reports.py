@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 
 from cohortlens.plans import cohort_share, comorbidity, cost_deviation, median_age, profiles, top_group
 from cohortlens.schema import BENEFICIARY_SCHEMA, DEFAULT_AS_OF, check_age_band, check_date, clean_condition
+from cohortlens.session import session_with
 from cohortlens.sources.parquet import stream_beneficiary
 
 
@@ -64,7 +65,8 @@ def run_stream_report(
     partition count (sized for large shuffles) would only add state files.
     A restarted query keeps the count recorded in its checkpoint.
     """
-    state = report.state(stream_beneficiary(spark, source, max_files_per_trigger))
+    session = session_with(spark, {"spark.sql.shuffle.partitions": str(int(state_partitions))})
+    state = report.state(stream_beneficiary(session, source, max_files_per_trigger))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         report.finalize(batch).coalesce(1).write.mode("overwrite").parquet(result_path)
@@ -75,7 +77,7 @@ def run_stream_report(
         .foreachBatch(publish)
     )
     if until_caught_up:
-        _start(spark, writer.trigger(availableNow=True), state_partitions).awaitTermination()
+        writer.trigger(availableNow=True).start().awaitTermination()
         try:
             return read_result(spark, report, result_path)
         except AnalysisException:
@@ -85,20 +87,7 @@ def run_stream_report(
             return out.orderBy(*report.order) if report.order else out
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return _start(spark, writer, state_partitions)
-
-
-def _start(spark: SparkSession, writer, state_partitions: int):
-    """Start the query with its own state partition count; the query keeps a
-    copy of the session settings taken at start, so the session's own value
-    is restored right after."""
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(int(state_partitions)))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, previous)
+    return writer.start()
 
 
 def read_result(spark: SparkSession, report: StreamReport, result_path: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from cohortlens import jobs
 from cohortlens.plans import cohort_share, comorbidity, cost_deviation, median_age, profiles, top_group
 from cohortlens.sources.parquet import read_beneficiary
+from cohortlens.streaming.reports import run_stream_report, streaming_condition_prevalence
 from tests.conftest import sample
 from tests.helpers import assert_same_rows
 
@@ -121,3 +122,18 @@ def test_stream_start_leaves_the_session_settings(spark, tmp_path):
     incoming.mkdir()
     jobs.streaming_condition_prevalence_job(spark, "unused", source=str(incoming), output=str(tmp_path / "out"))
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_old_files_that_arrive_late_are_read(spark, pieces, tmp_path):
+    df, _ = pieces
+    incoming, day = tmp_path / "incoming", 86400
+    incoming.mkdir()
+    args = dict(result_path=str(tmp_path / "result"), checkpoint_path=str(tmp_path / "checkpoint"))
+    for turn, age in enumerate((0, 30 * day)):
+        df.coalesce(1).write.parquet(str(tmp_path / f"stage{turn}"))
+        (file,) = (tmp_path / f"stage{turn}").glob("*.parquet")
+        changed = file.stat().st_mtime - age
+        os.utime(file, (changed, changed))
+        file.rename(incoming / f"{turn}.parquet")
+        result = run_stream_report(spark, streaming_condition_prevalence(), str(incoming), **args)
+    assert_same_rows([tuple(r) for r in result.collect()], [tuple(r) for r in profiles.condition_prevalence(df.union(df)).collect()])

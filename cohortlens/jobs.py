@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,9 @@ from cohortlens.plans import (
     bundle,
     cohort_share,
     comorbidity,
+    cost_change,
     cost_deviation,
+    labelled,
     median_age,
     persistence,
     profiles,
@@ -38,7 +41,7 @@ from cohortlens.schema import (
 )
 from cohortlens.operators.cleaning import normalise_categories
 from cohortlens.session import run_dir
-from cohortlens.sources.parquet import read_beneficiary, read_years
+from cohortlens.sources.parquet import conform, read_beneficiary, read_years
 from cohortlens.sources.yearly import load_years
 from cohortlens import streaming as st
 
@@ -59,6 +62,13 @@ def _years(spark: SparkSession, folder: str) -> DataFrame:
     return read_years(spark, {y: table_path(folder, f"bene_{y}") for y in YEARS})
 
 
+def _labelled(rows: DataFrame, as_json: Callable[[DataFrame], DataFrame], output: str | None) -> DataFrame:
+    """The report's rows; with ``output``, its labelled JSON is written there too."""
+    if output:
+        as_json(rows).write.mode("overwrite").text(output)
+    return rows
+
+
 def _check_table(table: str) -> str:
     return check_choice(table, tuple(f"bene_{y}" for y in YEARS), "table")
 
@@ -72,34 +82,43 @@ def beneficiary_scan_job(spark: SparkSession, folder: str, table: str = DEFAULT_
 
 
 # ---- the five cohort reports -------------------------------------------------
+# Each returns its rows; given an ``output`` folder, it also writes its labelled
+# JSON object there.
 
 
-def cohort_cost_deviation_job(spark: SparkSession, folder: str, condition: str = "diabetes") -> DataFrame:
+def cohort_cost_deviation_job(
+    spark: SparkSession, folder: str, condition: str = "diabetes", output: str | None = None
+) -> DataFrame:
     """Mean outpatient amount owed per race in a condition cohort, and its gap from the cohort mean."""
     cond = clean_condition(condition)
-    return cost_deviation.cohort_cost_deviation(_table(spark, folder), cond)
+    rows = cost_deviation.cohort_cost_deviation(_table(spark, folder), cond)
+    return _labelled(rows, labelled.cost_deviation_json, output)
 
 
-def top_group_max_reimbursement_job(spark: SparkSession, folder: str) -> DataFrame:
+def top_group_max_reimbursement_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Largest primary-payer amount per Part A month count for the sex with most arthritis-plus-diabetes rows."""
-    return top_group.top_group_max_reimbursement(_table(spark, folder))
+    return _labelled(top_group.top_group_max_reimbursement(_table(spark, folder)), labelled.top_group_json, output)
 
 
-def comorbidity_rates_job(spark: SparkSession, folder: str, lower: object = 60, upper: object = 70) -> DataFrame:
+def comorbidity_rates_job(
+    spark: SparkSession, folder: str, lower: object = 60, upper: object = 70, output: str | None = None
+) -> DataFrame:
     """Heart-failure comorbidity percentages among the deceased aged lower <= age < upper."""
     lo, hi = check_age_band(lower, upper)
-    return comorbidity.comorbidity_rates(_table(spark, folder), lo, hi)
+    return _labelled(comorbidity.comorbidity_rates(_table(spark, folder), lo, hi), labelled.comorbidity_json, output)
 
 
-def above_average_cohort_share_job(spark: SparkSession, folder: str) -> DataFrame:
+def above_average_cohort_share_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """States whose osteoporosis share of inpatient spending beats the mean state share."""
-    return cohort_share.above_average_cohort_share(_table(spark, folder))
+    return _labelled(cohort_share.above_average_cohort_share(_table(spark, folder)), labelled.cohort_share_json, output)
 
 
-def cohort_median_age_job(spark: SparkSession, folder: str, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+def cohort_median_age_job(
+    spark: SparkSession, folder: str, as_of: _dt.date | str = DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
     """Exact lower median age of the depression cohort with below-average HMO cover."""
     day = check_date(as_of)
-    return median_age.cohort_median_age(_table(spark, folder), as_of=day)
+    return _labelled(median_age.cohort_median_age(_table(spark, folder), as_of=day), labelled.median_age_json, output)
 
 
 # ---- variants of the cost deviation report -------------------------------------
@@ -173,6 +192,11 @@ def condition_persistence_job(spark: SparkSession, folder: str) -> DataFrame:
     return persistence.condition_persistence(_years(spark, folder))
 
 
+def cohort_cost_change_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each condition cohort's mean yearly amounts from one year to the next."""
+    return cost_change.cohort_cost_change(_years(spark, folder), YEARS)
+
+
 # ---- variants of the comorbidity report ----------------------------------------
 
 
@@ -198,7 +222,7 @@ def deceased_comorbidity_pair_rates_job(spark: SparkSession, folder: str) -> Dat
 def yearly_comorbidity_rates_job(spark: SparkSession, folder: str, lower: object = 60, upper: object = 70) -> DataFrame:
     """The heart-failure comorbidity percentages on each yearly table."""
     lo, hi = check_age_band(lower, upper)
-    return comorbidity.yearly_comorbidity_rates(_years(spark, folder), lo, hi)
+    return comorbidity.yearly_comorbidity_rates(_years(spark, folder), YEARS, lo, hi)
 
 
 # ---- variants of the spending share report -------------------------------------
@@ -268,7 +292,7 @@ def age_tiles_job(
 
 def yearly_median_age_job(spark: SparkSession, folder: str) -> DataFrame:
     """The lower median age report on each yearly table, as of January 1 of its year."""
-    return median_age.yearly_median_age(_years(spark, folder))
+    return median_age.yearly_median_age(_years(spark, folder), YEARS)
 
 
 def median_inpatient_by_condition_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,7 +344,7 @@ def condition_prevalence_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def yearly_condition_prevalence_job(spark: SparkSession, folder: str) -> DataFrame:
     """Share of rows carrying each condition in each yearly table."""
-    return profiles.yearly_condition_prevalence(_years(spark, folder))
+    return profiles.yearly_condition_prevalence(_years(spark, folder), YEARS)
 
 
 def condition_prevalence_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,18 +402,30 @@ def beneficiary_column_profile_job(spark: SparkSession, folder: str, table: str
 
 
 def beneficiary_upsert_merge_job(
-    spark: SparkSession, folder: str, current: str | None = None, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    current: str | None = None,
+    output: str | None = None,
+    sequence: str | None = None,
 ) -> DataFrame:
-    """Merge the 2010 load into one row per beneficiary id, the last loaded
-    version of a re-sent person winning; ``current`` optionally names an
-    existing merged Parquet table the load is applied on top of. The result
-    is written as Parquet."""
-    incoming = quality.load_sequence(spark.read.parquet(table_path(folder)))
+    """Merge the 2010 load into one row per beneficiary id, the last version of
+    a re-sent person winning: the one with the largest value in the column
+    named ``sequence``, or without one the last loaded.
+
+    ``current`` optionally names an existing merged Parquet table the load is
+    applied on top of. The result is written as Parquet to ``output``. That may
+    be ``current`` itself: the merged rows are then first written to the shared
+    folder, where they stay, so a failed overwrite loses nothing."""
+    load = spark.read.parquet(table_path(folder))
+    if sequence is not None:
+        check_choice(sequence, tuple(load.columns), "sequence column")
+    incoming = conform(quality.load_sequence(load, sequence), extra=["load_seq"])
     base = read_beneficiary(spark, current) if current else None
     merged = quality.upsert_merge(base, incoming)
-    out = output or run_dir(spark, "beneficiary_upsert_merge")
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    staged = run_dir(spark, "beneficiary_upsert_merge")
+    if current and output and os.path.normpath(current) == os.path.normpath(output):
+        return _write(_write(merged, staged), output)
+    return _write(merged, output or staged)
 
 
 # ---- extracts, loads and bundles -------------------------------------------------
@@ -493,7 +529,8 @@ def yearly_report_bundle_job(
     cond = clean_condition(condition)
     lo, hi = check_age_band(lower, upper)
     out = output or run_dir(spark, "yearly_report_bundle")
-    bundle.write_bundle(bundle.yearly_report_rows(_years(spark, folder), cond, lo, hi), out, ("year", "report"))
+    rows = bundle.yearly_report_rows(_years(spark, folder), YEARS, cond, lo, hi)
+    bundle.write_bundle(rows, out, ("year", "report"))
     return bundle.read_bundle(spark, out).select("year", "report", "result")
 
 

@@ -1,9 +1,11 @@
-"""Per-condition metrics from one wide aggregation.
-
-Reports that cover all twelve conditions (or all 66 pairs) aggregate every
-condition's metrics side by side in a single scan, then unpivot the small
-aggregated rows into one row per condition. The rows are never multiplied
-before aggregation.
+"""Per-condition metrics without one scan per condition.
+
+Reports that need only counters aggregate every condition's metrics side by
+side and unpivot the small result (``unpivot``). Reports over amounts, or over
+all 66 pairs, first combine rows with the same keys and the same true flags
+(``combine_by_flags``), then turn the combined rows into one row per true flag
+or pair (``explode_conditions``, ``explode_pairs``). Medians and sketches need
+each row's own value, so there the rows themselves are exploded.
 """
 
 from __future__ import annotations
@@ -47,6 +49,29 @@ def unpivot(
     return df.select(*keep, F.inline(F.array(*entries)))
 
 
+def combine_by_flags(
+    df: DataFrame, keys: Sequence[str], conditions: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    """Aggregate per ``keys`` and combination of true flags (NULL counts as
+    false): the keys, one boolean column per condition, and the aggregates.
+
+    The flags travel as the bits of one integer, so rows combine on the map
+    side into at most a few thousand rows per key, whatever the table's size.
+    """
+    flags = sum(
+        (F.when(F.col(c), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(conditions)), F.lit(0)
+    )
+    combined = df.groupBy(*keys, flags.alias("_flags")).agg(*aggregates)
+    unpacked = [(F.col("_flags").bitwiseAND(F.lit(1 << i)) != 0).alias(c) for i, c in enumerate(conditions)]
+    values = [c for c in combined.columns if c not in keys and c != "_flags"]
+    return combined.select(*keys, *unpacked, *values)
+
+
+def sums_of(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Sums of partial sums and counts, each in its column's own type."""
+    return [F.sum(c).cast(df.schema[c].dataType).alias(c) for c in columns]
+
+
 # Condition tag of the entry that stands for the row itself (never a flag name).
 ALL_ROWS = ""
 
@@ -132,6 +157,11 @@ def literal_rows(spark, rows: Sequence[tuple], schema: str):
     return spark.range(1).select(F.inline(F.array(*structs)))
 
 
+def years_frame(spark, years: Sequence[int]):
+    """A small literal table of years, to give every year a row."""
+    return literal_rows(spark, [(int(y),) for y in years], "year int")
+
+
 def names_frame(spark, names: Sequence[str], column: str = "condition"):
     """A small literal table of names, to give every name a row."""
     return literal_rows(spark, [(n,) for n in names], f"{column} string")

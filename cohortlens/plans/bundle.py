@@ -9,17 +9,38 @@ bundle).
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators.unpivot import years_frame
 from cohortlens.plans import labelled
 from cohortlens.plans.comorbidity import comorbidity_rates, yearly_comorbidity_rates
-from cohortlens.plans.cohort_share import above_average_cohort_share
-from cohortlens.plans.cost_deviation import cohort_cost_deviation
+from cohortlens.plans.cohort_share import above_average_from_sums, share_sums
+from cohortlens.plans.cost_deviation import cohort_sums, deviation_from_sums
 from cohortlens.plans.median_age import cohort_median_age, yearly_median_age
-from cohortlens.plans.top_group import top_group_max_reimbursement
-from cohortlens.schema import DEFAULT_AS_OF
+from cohortlens.plans.top_group import DEFAULT_PAIR, max_for_winners, sex_month_partial
+from cohortlens.schema import DEFAULT_AS_OF, clean_condition
+
+
+def _keyed_reports(df: DataFrame, condition: str, by: Sequence[str] = (), groups: DataFrame | None = None):
+    """The three reports keyed by group, labelled. Their rows stay unsorted:
+    the order of keys in a JSON object says nothing."""
+    costs = deviation_from_sums(cohort_sums(df, [condition], by=by), by=by)
+    top = max_for_winners(sex_month_partial(df, by=by), [DEFAULT_PAIR], by)
+    shares = above_average_from_sums(share_sums(df, by=by), by)
+    return {
+        "cohort_cost_deviation": labelled.cost_deviation_json(costs, by, groups),
+        "top_group_max_reimbursement": labelled.top_group_json(top, by, groups),
+        "above_average_cohort_share": labelled.cohort_share_json(shares, by, groups),
+    }
+
+
+def _union(reports: dict[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    frames = [rows.select(*by, F.lit(name).alias("report"), "result") for name, rows in reports.items()]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def report_rows(
@@ -30,45 +51,27 @@ def report_rows(
     as_of: _dt.date | str = DEFAULT_AS_OF,
 ) -> DataFrame:
     """``report, result`` for the five reports on one table."""
-    parts = [
-        ("cohort_cost_deviation", labelled.cost_deviation_json(cohort_cost_deviation(df, condition))),
-        ("top_group_max_reimbursement", labelled.top_group_json(top_group_max_reimbursement(df))),
-        ("comorbidity_rates", labelled.comorbidity_json(comorbidity_rates(df, lower, upper))),
-        ("above_average_cohort_share", labelled.cohort_share_json(above_average_cohort_share(df))),
-        ("cohort_median_age", labelled.median_age_json(cohort_median_age(df, as_of=as_of))),
-    ]
-    frames = [rows.select(F.lit(name).alias("report"), "result") for name, rows in parts]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    return _union(
+        _keyed_reports(df, clean_condition(condition))
+        | {
+            "comorbidity_rates": labelled.comorbidity_json(comorbidity_rates(df, lower, upper)),
+            "cohort_median_age": labelled.median_age_json(cohort_median_age(df, as_of=as_of)),
+        }
+    )
 
 
 def yearly_report_rows(
-    years: DataFrame, condition: str = "diabetes", lower: object = 60, upper: object = 70
+    years: DataFrame, which: Sequence[int], condition: str = "diabetes", lower: object = 60, upper: object = 70
 ) -> DataFrame:
-    """``year, report, result`` for the five reports on each year, with
-    January 1 of the year as the median's as-of date."""
+    """``year, report, result`` for the five reports on each year of
+    ``which``, rows or not, with January 1 of the year as the median's as-of
+    date."""
     by = ["year"]
-    present = years.select("year").distinct()
-    parts = [
-        (
-            "cohort_cost_deviation",
-            labelled.cost_deviation_json(cohort_cost_deviation(years, condition, by), by, present),
-        ),
-        ("top_group_max_reimbursement", labelled.top_group_json(top_group_max_reimbursement(years, by), by, present)),
-        ("comorbidity_rates", labelled.comorbidity_json(yearly_comorbidity_rates(years, lower, upper), by)),
-        (
-            "above_average_cohort_share",
-            labelled.cohort_share_json(above_average_cohort_share(years, by), by, present),
-        ),
-        ("cohort_median_age", labelled.median_age_json(yearly_median_age(years, condition="depression"), by)),
-    ]
-    frames = [rows.select("year", F.lit(name).alias("report"), "result") for name, rows in parts]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    reports = _keyed_reports(years, clean_condition(condition), by, years_frame(years.sparkSession, which))
+    rates = yearly_comorbidity_rates(years, which, lower, upper)
+    reports["comorbidity_rates"] = labelled.comorbidity_json(rates, by)
+    reports["cohort_median_age"] = labelled.median_age_json(yearly_median_age(years, which), by)
+    return _union(reports, by)
 
 
 def write_bundle(rows: DataFrame, output_path: str, partition_by: tuple[str, ...] = ("report",)) -> None:

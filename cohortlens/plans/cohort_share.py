@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import flag_true
-from cohortlens.operators.unpivot import ALL_ROWS, explode_conditions, unpivot, wide_name
+from cohortlens.operators.unpivot import ALL_ROWS, combine_by_flags, explode_conditions, sums_of, unpivot, wide_name
 from cohortlens.schema import CONDITIONS, GROUP_COLUMNS, MONEY_COLUMNS, check_choice, clean_condition
 
 INPATIENT = "inpatient_reimbursement"
@@ -67,17 +67,22 @@ def share_sums(
 ) -> DataFrame:
     """``by..., group, total, condition, cohort_total, cases`` in one scan.
 
-    One condition takes a single conditional aggregation. Several explode
-    each row into itself (tagged ``ALL_ROWS``, for the group total) and one
-    row per true flag, aggregate by (group, condition), and attach the
-    group total with a window over the aggregated rows.
+    One condition takes a single conditional aggregation. Several combine
+    rows by group and flags, explode those few rows into themselves (tagged
+    ``ALL_ROWS``, for the group total) and one row per true flag, aggregate by
+    (group, condition), and attach the group total with a window.
     """
     if len(conditions) == 1:
         return share_sums_long(share_sums_wide(df, conditions, measure, group, by), conditions, group, by)
-    rows = explode_conditions(df.where(F.col(group).isNotNull()), [*by, group, measure], conditions, True)
-    sums = rows.groupBy(*by, group, "condition").agg(
-        F.sum(measure).alias("cohort_total"), F.count(F.lit(1)).alias("cases")
+    combined = combine_by_flags(
+        df.where(F.col(group).isNotNull()),
+        [*by, group],
+        conditions,
+        [F.sum(measure).alias("cohort_total"), F.count(F.lit(1)).alias("cases")],
     )
+    partial = ["cohort_total", "cases"]
+    rows = explode_conditions(combined, [*by, group, *partial], conditions, True)
+    sums = rows.groupBy(*by, group, "condition").agg(*sums_of(combined, partial))
     per_group = Window.partitionBy(*by, group)
     everyone = F.col("condition") == F.lit(ALL_ROWS)
     total = F.max(F.when(everyone, F.col("cohort_total"))).over(per_group)
@@ -112,17 +117,15 @@ def _above(df: DataFrame) -> DataFrame:
 
 
 def above_average_from_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Finalize the osteoporosis report from long partial rows."""
+    """Finalize the osteoporosis report from long partial rows, unsorted."""
     out = _above(with_shares(sums, by))
-    return out.select(*by, "state", F.col("share").alias("proportion_osteo_inpt_reimb")).orderBy(
-        *by, "proportion_osteo_inpt_reimb", "state"
-    )
+    return out.select(*by, "state", F.col("share").alias("proportion_osteo_inpt_reimb"))
 
 
 def above_average_cohort_share(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """States whose osteoporosis share of inpatient spending is strictly above
     the average state share: ``state, proportion_osteo_inpt_reimb``, lowest first."""
-    return above_average_from_sums(share_sums(df, by=by), by)
+    return above_average_from_sums(share_sums(df, by=by), by).orderBy(*by, "proportion_osteo_inpt_reimb", "state")
 
 
 def yearly_cohort_share(years: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.ages import age_at_death
 from cohortlens.functions.numeric import flag_true, percent
-from cohortlens.operators.unpivot import literal_rows, unpivot, wide_name
+from cohortlens.operators.unpivot import combine_by_flags, literal_rows, unpivot, wide_name, years_frame
 from cohortlens.schema import CONDITIONS, check_age_band, clean_condition, condition_pairs
 
 HEART_FAILURE_PAIRS = {
@@ -44,17 +44,12 @@ def _in_band(lower: int, upper: int) -> Column:
     return (F.col("age") >= F.lit(lower)) & (F.col("age") < F.lit(upper))
 
 
-def heart_failure_counts(rows: DataFrame, by: Sequence[str] = (), where: Column | None = None) -> DataFrame:
-    """Partial aggregate: ``deceased`` and one comorbid count per rate.
-    ``where`` restricts the counts without dropping groups."""
-    keep = where if where is not None else F.lit(True)
+def heart_failure_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Partial aggregate: ``deceased`` and one comorbid count per rate."""
     grouped = rows.groupBy(*by) if by else rows.groupBy()
     return grouped.agg(
-        F.count_if(keep).alias("deceased"),
-        *[
-            F.count_if(keep & _both("heart_failure", other)).alias(name)
-            for name, other in HEART_FAILURE_PAIRS.items()
-        ],
+        F.count(F.lit(1)).alias("deceased"),
+        *[F.count_if(_both("heart_failure", other)).alias(name) for name, other in HEART_FAILURE_PAIRS.items()],
     )
 
 
@@ -73,12 +68,13 @@ def comorbidity_rates(df: DataFrame, lower: object = 60, upper: object = 70) ->
     return heart_failure_rates(heart_failure_counts(band))
 
 
-def yearly_comorbidity_rates(years: DataFrame, lower: object = 60, upper: object = 70) -> DataFrame:
-    """The three rates per year; NULLs for a year whose band is empty."""
+def yearly_comorbidity_rates(
+    years: DataFrame, which: Sequence[int], lower: object = 60, upper: object = 70
+) -> DataFrame:
+    """The three rates for each year of ``which``; NULLs for a year whose band is empty."""
     lo, hi = check_age_band(lower, upper)
-    rows = years.withColumn("age", age_at_death())
-    in_band = F.col("dod").isNotNull() & _in_band(lo, hi)
-    counts = heart_failure_counts(rows, ["year"], where=in_band)
+    band = deceased_with_age(years).where(_in_band(lo, hi))
+    counts = years_frame(years.sparkSession, which).join(heart_failure_counts(band, ["year"]), "year", "left")
     return heart_failure_rates(counts, ["year"]).orderBy("year")
 
 
@@ -124,9 +120,16 @@ def deceased_comorbidity_pair_rates(df: DataFrame) -> DataFrame:
     """For all 66 condition pairs, the share of all deceased rows with both:
     ``condition_a, condition_b, both, deceased, percent``."""
     pairs = condition_pairs()
-    counts = df.where(F.col("dod").isNotNull()).groupBy().agg(
-        F.count(F.lit(1)).alias("deceased"),
-        *[F.count_if(_both(a, b)).alias(wide_name("both", (a, b))) for a, b in pairs],
+    combined = combine_by_flags(
+        df.where(F.col("dod").isNotNull()), [], CONDITIONS, [F.count(F.lit(1)).alias("rows")]
+    )
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0))
+
+    counts = combined.groupBy().agg(
+        total(F.col("rows")).alias("deceased"),
+        *[total(F.when(_both(a, b), F.col("rows"))).alias(wide_name("both", (a, b))) for a, b in pairs],
     )
     long = unpivot(
         counts, ["deceased"], ("condition_a", "condition_b"), pairs, {"both": lambda p: F.col(wide_name("both", p))}

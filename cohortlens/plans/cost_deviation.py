@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import cents, exact_mean, round_ratio
-from cohortlens.operators.unpivot import explode_conditions
+from cohortlens.operators.unpivot import combine_by_flags, explode_conditions, sums_of
 from cohortlens.schema import CONDITIONS, GROUP_COLUMNS, MONEY_COLUMNS, check_choice, clean_condition
 
 OUTPATIENT = "outpatient_beneficiary_responsibility"
@@ -43,12 +43,15 @@ def cohort_sums(
             )
             .select(*by, F.lit(cond).alias("condition"), group, "total", "amounts", "members")
         )
-    rows = explode_conditions(df, [*by, group, measure], conditions)
-    return rows.groupBy(*by, "condition", group).agg(
-        F.sum(measure).alias("total"),
-        F.count(measure).alias("amounts"),
-        F.count(F.lit(1)).alias("members"),
+    sums = ["total", "amounts", "members"]
+    combined = combine_by_flags(
+        df,
+        [*by, group],
+        conditions,
+        [F.sum(measure).alias("total"), F.count(measure).alias("amounts"), F.count(F.lit(1)).alias("members")],
     )
+    rows = explode_conditions(combined, [*by, group, *sums], conditions)
+    return rows.groupBy(*by, "condition", group).agg(*sums_of(combined, sums))
 
 
 def deviation_from_sums(

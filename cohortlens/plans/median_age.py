@@ -22,7 +22,7 @@ from cohortlens.functions.ages import age_as_of
 from cohortlens.functions.numeric import flag_true, percent, round_half_away
 from cohortlens.operators.sketches import sketch_by_group, sketch_quantile
 from cohortlens.operators.histograms import equal_count_tiles, lower_median, value_at_rank_by_buckets
-from cohortlens.operators.unpivot import ALL_ROWS, explode_conditions, names_frame, unpivot, wide_name
+from cohortlens.operators.unpivot import ALL_ROWS, explode_conditions, names_frame, unpivot, wide_name, years_frame
 from cohortlens.schema import CONDITIONS, DEFAULT_AS_OF, check_date, check_positive_int, clean_condition
 from cohortlens.session import shared_dir
 
@@ -86,13 +86,14 @@ def cohort_median_age(
     return out.select(F.col("median").cast("int"))
 
 
-def yearly_median_age(years: DataFrame, condition: str = "depression") -> DataFrame:
-    """``year, median`` with each year's own threshold and January 1 of the
-    year as the as-of date."""
+def yearly_median_age(years: DataFrame, which: Sequence[int], condition: str = "depression") -> DataFrame:
+    """``year, median`` for each year of ``which``, with the year's own
+    threshold and its January 1 as the as-of date; NULL for an empty cohort."""
     cond = clean_condition(condition)
     as_of = F.make_date(F.col("year"), F.lit(1), F.lit(1))
     out = median_from_histogram(hmo_age_histogram(years, [cond], as_of, ["year"]), cond, ["year"])
-    return out.select("year", F.col("median").cast("int")).orderBy("year")
+    every = years_frame(years.sparkSession, which).join(out, "year", "left")
+    return every.select("year", F.col("median").cast("int")).orderBy("year")
 
 
 def median_age_by_condition(df: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:

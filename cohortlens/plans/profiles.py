@@ -2,9 +2,8 @@
 
 Prevalence reports need only counters, so they are one aggregation with
 every condition's counts side by side, unpivoted afterwards into one row per
-condition. The cost profile sums amounts per condition, so it explodes each
-row over its true flags and aggregates by condition instead. Either way the
-table is scanned once.
+condition. The cost profile sums amounts per combination of flags first and
+per condition afterwards. Either way the table is scanned once.
 """
 
 from __future__ import annotations
@@ -17,7 +16,15 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.ages import age_as_of, age_at_death, age_on
 from cohortlens.functions.numeric import exact_mean, flag_true, percent
-from cohortlens.operators.unpivot import explode_conditions, names_frame, unpivot, wide_name
+from cohortlens.operators.unpivot import (
+    combine_by_flags,
+    explode_conditions,
+    names_frame,
+    sums_of,
+    unpivot,
+    wide_name,
+    years_frame,
+)
 from cohortlens.schema import CONDITIONS, DEFAULT_AS_OF, MONEY_COLUMNS, check_date
 
 
@@ -54,9 +61,12 @@ def condition_prevalence(df: DataFrame) -> DataFrame:
     return prevalence_from_counts(prevalence_counts(df)).orderBy("condition")
 
 
-def yearly_condition_prevalence(years: DataFrame) -> DataFrame:
-    """``year, condition, rows, cases, unknown, percent`` per yearly table."""
-    return prevalence_from_counts(prevalence_counts(years, ["year"]), ["year"]).orderBy("year", "condition")
+def yearly_condition_prevalence(years: DataFrame, which: Sequence[int]) -> DataFrame:
+    """``year, condition, rows, cases, unknown, percent`` for each year of
+    ``which``; zero counts for a year without rows."""
+    counts = years_frame(years.sparkSession, which).join(prevalence_counts(years, ["year"]), "year", "left")
+    counts = counts.na.fill(0)
+    return prevalence_from_counts(counts, ["year"]).orderBy("year", "condition")
 
 
 def condition_prevalence_by_state(df: DataFrame) -> DataFrame:
@@ -74,11 +84,13 @@ def cohort_cost_profile(df: DataFrame) -> DataFrame:
     """Per condition cohort: ``condition, members, deceased, avg_inpatient,
     avg_outpatient_resp, avg_primary_payer`` (unrounded means of non-null amounts)."""
     inp, outp, prim = MONEY_COLUMNS
-    rows = explode_conditions(df, ["dod", *MONEY_COLUMNS], CONDITIONS)
     aggs = [F.count(F.lit(1)).alias("members"), F.count("dod").alias("deceased")]
     for m in MONEY_COLUMNS:
         aggs += [F.sum(m).alias("sum_" + m), F.count(m).alias("n_" + m)]
-    per_condition = rows.groupBy("condition").agg(*aggs)
+    combined = combine_by_flags(df, [], CONDITIONS, aggs)
+    sums = [c for c in combined.columns if c not in CONDITIONS]
+    rows = explode_conditions(combined, sums, CONDITIONS)
+    per_condition = rows.groupBy("condition").agg(*sums_of(combined, sums))
 
     def mean_of(m: str):
         return exact_mean(F.col("sum_" + m), F.col("n_" + m))

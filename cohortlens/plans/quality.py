@@ -130,12 +130,17 @@ def beneficiary_column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def load_sequence(df: DataFrame) -> DataFrame:
-    """Add ``load_seq``, the row's place in the load: file path, then row
-    position in the file. Works on a Parquet source read directly."""
-    return df.withColumn(
-        "load_seq", F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    )
+def load_sequence(df: DataFrame, sequence: str | None = None) -> DataFrame:
+    """Add ``load_seq``, which orders the rows of a load: by the column named
+    ``sequence`` if there is one (NULL first), then by the file's time and path
+    and the row's position in it. Works on a Parquet source read directly."""
+    place = [
+        F.col("_metadata.file_modification_time").alias("written"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    ]
+    given = [F.col(sequence).alias("given")] if sequence else []
+    return df.withColumn("load_seq", F.struct(*given, *place))
 
 
 def upsert_merge(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import flag_true
-from cohortlens.operators.unpivot import ALL_ROWS, explode_pairs, spread_all_rows_to_pairs, unpivot, wide_name
+from cohortlens.operators.unpivot import ALL_ROWS, combine_by_flags, explode_pairs, spread_all_rows_to_pairs, unpivot, wide_name
 from cohortlens.schema import CONDITIONS
 
 DEFAULT_PAIR = ("rheumatoid_osteo_arthritis", "diabetes")
@@ -122,15 +122,19 @@ def yearly_top_group_max_reimbursement(years: DataFrame) -> DataFrame:
 def top_group_max_reimbursement_all_pairs(df: DataFrame) -> DataFrame:
     """The report for each of the 66 condition pairs, from one scan.
 
-    Each row comes once as itself (tagged ``ALL_ROWS``, carrying the amount)
-    and once per pair of its true flags; one aggregation by (sex, months,
-    pair) then holds both the maxima and the pair counts. Spreading the
-    all-rows entries over every pair feeds the same window-based winner
-    choice as the single-pair report, without joins."""
-    rows = explode_pairs(df, ["sex", MONTHS, PRIMARY], CONDITIONS, with_all_rows=True)
+    Rows are combined by (sex, months, flags) first. Each combined row comes
+    once as itself (tagged ``ALL_ROWS``, carrying the amount) and once per pair
+    of its true flags, so that sums by (sex, months, pair) hold both the maxima
+    and the pair counts. Spreading the all-rows entries over every pair feeds
+    the same window-based winner choice as the single-pair report, without
+    joins."""
+    combined = combine_by_flags(
+        df, ["sex", MONTHS], CONDITIONS, [F.count(F.lit(1)).alias("n"), F.max(PRIMARY).alias("max_primary")]
+    )
+    rows = explode_pairs(combined, ["sex", MONTHS, "n", "max_primary"], CONDITIONS, with_all_rows=True)
     everyone = F.col("condition_a") == F.lit(ALL_ROWS)
     tagged = rows.groupBy("sex", MONTHS, "condition_a", "condition_b").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.when(everyone, F.col(PRIMARY))).alias("max_primary")
+        F.sum("n").alias("n"), F.max(F.when(everyone, F.col("max_primary"))).alias("max_primary")
     )
     spread = spread_all_rows_to_pairs(tagged, CONDITIONS, "n")
     long = spread.groupBy("condition_a", "condition_b", "sex", MONTHS).agg(
@@ -143,8 +147,9 @@ def top_group_max_reimbursement_all_pairs(df: DataFrame) -> DataFrame:
 def top_sex_by_comorbid_pair(df: DataFrame) -> DataFrame:
     """For each condition pair, the sex value with most rows having both:
     ``condition_a, condition_b, sex, n_comorbid``."""
-    rows = explode_pairs(df, ["sex"], CONDITIONS, with_all_rows=True)
-    tagged = rows.groupBy("sex", "condition_a", "condition_b").agg(F.count(F.lit(1)).alias("n"))
+    combined = combine_by_flags(df, ["sex"], CONDITIONS, [F.count(F.lit(1)).alias("n")])
+    rows = explode_pairs(combined, ["sex", "n"], CONDITIONS, with_all_rows=True)
+    tagged = rows.groupBy("sex", "condition_a", "condition_b").agg(F.sum("n").alias("n"))
     spread = spread_all_rows_to_pairs(tagged, CONDITIONS, "n")
     counts = spread.groupBy("condition_a", "condition_b", "sex").agg(F.sum("n").alias("n_comorbid"))
     rank = Window.partitionBy("condition_a", "condition_b").orderBy(

@@ -1,16 +1,18 @@
 """Batch and streaming reads of beneficiary Parquet tables.
 
 A read conforms the table to ``BENEFICIARY_SCHEMA``: every declared column
-must exist with a type that converts to the declared one. The projection is a
-plain ``select`` of casts, so Catalyst still prunes unused columns and pushes
-filters into the Parquet scan.
+must exist with a type that can be cast to the declared one, and no value may
+change by the cast. Columns that have their declared type are taken as they
+are, so Catalyst prunes unused ones and pushes filters into the Parquet scan.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,48 +24,75 @@ class SchemaMismatch(ValueError):
 
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType, T.DoubleType)
+_DAYS = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-def _convertible(src: T.DataType, dst: T.DataType) -> bool:
+def _castable(src: T.DataType, dst: T.DataType) -> bool:
     if src == dst or isinstance(src, T.NullType):
         return True
+    if isinstance(src, T.StringType):
+        return True
     if isinstance(dst, T.StringType):
-        return isinstance(src, (T.StringType, T.VarcharType, T.CharType))
-    if isinstance(dst, (T.IntegerType, T.DecimalType)):
-        return isinstance(src, _NUMERIC)
+        return isinstance(src, (*_NUMERIC, *_DAYS, T.BooleanType))
     if isinstance(dst, T.DateType):
-        return isinstance(src, (T.DateType, T.TimestampType, T.TimestampNTZType))
-    if isinstance(dst, T.BooleanType):
-        return isinstance(src, T.BooleanType)
-    return False
+        return isinstance(src, _DAYS)
+    return isinstance(src, (*_NUMERIC, T.BooleanType))
+
+
+def _by_name(schema: T.StructType) -> dict[str, list[T.StructField]]:
+    """The fields under their lower-case names: databases differ in case."""
+    found: dict[str, list[T.StructField]] = {}
+    for field in schema.fields:
+        found.setdefault(field.name.lower(), []).append(field)
+    return found
 
 
 def check_schema(schema: T.StructType, expected: T.StructType = BENEFICIARY_SCHEMA) -> None:
     """Raise ``SchemaMismatch`` unless ``schema`` has every expected column
-    with a type that converts to the expected one."""
-    have = {f.name: f.dataType for f in schema.fields}
+    once, in any case, with a type that can be cast to the expected one."""
+    have = _by_name(schema)
     problems = []
     for field in expected.fields:
-        if field.name not in have:
+        found = have.get(field.name.lower(), [])
+        if not found:
             problems.append(f"missing column {field.name}")
-        elif not _convertible(have[field.name], field.dataType):
+        elif len(found) > 1:
+            problems.append(f"column {field.name} occurs {len(found)} times")
+        elif not _castable(found[0].dataType, field.dataType):
             problems.append(
-                f"column {field.name} is {have[field.name].simpleString()}, "
+                f"column {field.name} is {found[0].dataType.simpleString()}, "
                 f"not convertible to {field.dataType.simpleString()}"
             )
     if problems:
         raise SchemaMismatch("; ".join(problems))
 
 
-def conform(df: DataFrame, expected: T.StructType = BENEFICIARY_SCHEMA) -> DataFrame:
-    """Check the schema and project the declared columns with declared types."""
+def _unchanged(found: T.StructField, want: T.StructField) -> Column:
+    """The column in the wanted type. A value that the type can't hold exactly,
+    such as 1.5 as a whole number, fails the job that reads it."""
+    value = F.col(f"`{found.name}`")
+    if found.dataType == want.dataType:
+        return value.alias(want.name)
+    cast = value.try_cast(want.dataType)
+    same = cast.isNotNull()
+    if not isinstance(want.dataType, T.StringType):
+        compare = found.dataType
+        if isinstance(compare, T.StringType):
+            compare = T.TimestampNTZType() if isinstance(want.dataType, T.DateType) else T.DecimalType(38, 18)
+        if not (isinstance(found.dataType, T.StringType) and isinstance(want.dataType, T.BooleanType)):
+            same = cast.try_cast(compare) == value.try_cast(compare)
+    message = f"column {want.name} holds a value that does not fit {want.dataType.simpleString()}"
+    return F.when(value.isNull() | same, cast).otherwise(F.raise_error(F.lit(message))).alias(want.name)
+
+
+def conform(
+    df: DataFrame, expected: T.StructType = BENEFICIARY_SCHEMA, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Check the schema and project the declared columns with declared types,
+    followed by the columns named in ``extra`` as they are."""
     check_schema(df.schema, expected)
-    have = {f.name: f.dataType for f in df.schema.fields}
-    cols = [
-        F.col(f.name) if have[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
-        for f in expected.fields
-    ]
-    return df.select(*cols)
+    have = _by_name(df.schema)
+    return df.select(*[_unchanged(have[f.name.lower()][0], f) for f in expected.fields], *extra)
 
 
 def read_beneficiary(spark: SparkSession, path: str) -> DataFrame:
@@ -115,7 +144,16 @@ def stream_beneficiary(
     Each new file is read once per micro-batch; ``max_files_per_trigger``
     bounds how many files one batch takes. Files count however old they are,
     so backfills and copies that keep their times are read too.
+
+    Files present at the start are checked against the schema as a batch read
+    checks them; a file that arrives later gives NULLs for a column it lacks.
     """
+    try:
+        present = spark.read.parquet(_stream_glob(path)).schema
+    except AnalysisException:
+        present = None  # nothing has arrived yet
+    if present is not None:
+        check_schema(present)
     reader = spark.readStream.schema(BENEFICIARY_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -13,15 +13,21 @@ def load_years(spark: SparkSession, sources: dict[int, str], output_path: str) -
 
     Each source is checked against the declared schema first; a source that
     fails writes nothing and the job raises after the valid years are
-    written. Partitions are overwritten dynamically, so a rerun replaces the
-    years it loads and leaves other years in place.
+    written. A rerun replaces the years it loads, also by no rows, and leaves
+    other years in place.
     """
     frames, failures = [], []
     for year, path in sorted(sources.items()):
         try:
-            frames.append(conform(spark.read.parquet(path)).withColumn("year", F.lit(int(year))))
+            rows = conform(spark.read.parquet(path))
         except SchemaMismatch as err:
             failures.append(f"{year}: {err}")
+            continue
+        if rows.select("bene_id").isEmpty():
+            # a dynamic overwrite replaces only partitions that get rows
+            rows.write.mode("overwrite").parquet(f"{output_path}/year={int(year)}")
+        else:
+            frames.append(rows.withColumn("year", F.lit(int(year))))
     if frames:
         out = frames[0]
         for frame in frames[1:]:

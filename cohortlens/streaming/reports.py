@@ -5,7 +5,7 @@ a histogram, grouped by a few category values). Structured Streaming keeps
 that aggregate as state in the checkpoint; after each micro-batch the
 complete aggregate (a few hundred rows at most) is handed to
 ``foreachBatch``, which finalizes the report exactly as the batch job does
-and overwrites the published result. The result therefore always covers
+and publishes the result. The result therefore always covers
 every row seen so far, whatever the batching. A stop and restart resumes
 from the checkpoint's offsets and state; a replayed batch republishes the
 same result, so no batch is lost or counted twice.
@@ -57,8 +57,9 @@ def run_stream_report(
     many batches as ``max_files_per_trigger`` allows, then stops and the
     published result is returned as a DataFrame (the report over no rows if
     nothing has arrived yet); otherwise the running query is returned.
-    Each batch replaces the published files, so a reader between the delete
-    and the write of a batch briefly finds no result.
+    Results are published in two places by turns, each a single row with the
+    batch's number and the report's few rows, so that a reader always finds the
+    last whole result.
 
     The state is split over ``state_partitions`` partitions: it holds a few
     hundred rows whatever the input volume, so the session's shuffle
@@ -69,7 +70,10 @@ def run_stream_report(
     state = report.state(stream_beneficiary(session, source, max_files_per_trigger))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        report.finalize(batch).coalesce(1).write.mode("overwrite").parquet(result_path)
+        rows = report.finalize(batch)
+        whole = rows.groupBy().agg(F.collect_list(F.struct(*rows.columns)).alias("rows"))
+        place = f"{result_path}/place={epoch_id % 2}"
+        whole.select(F.lit(epoch_id).alias("batch"), "rows").write.mode("overwrite").parquet(place)
 
     writer = (
         state.writeStream.outputMode("complete")
@@ -92,7 +96,8 @@ def run_stream_report(
 
 def read_result(spark: SparkSession, report: StreamReport, result_path: str) -> DataFrame:
     """The latest published result, in the report's order."""
-    out = spark.read.parquet(result_path)
+    published = spark.read.option("ignoreMissingFiles", "true").parquet(result_path)
+    out = published.orderBy(F.col("batch").desc()).limit(1).select(F.inline("rows"))
     return out.orderBy(*report.order) if report.order else out
 
 
@@ -180,4 +185,4 @@ def streaming_top_group_max_reimbursement() -> StreamReport:
 
 def result_paths(base: str) -> tuple[str, str]:
     """``(result, checkpoint)`` folders under one base folder."""
-    return os.path.join(base, "result"), os.path.join(base, "checkpoint")
+    return os.path.join(base, "published"), os.path.join(base, "checkpoint")

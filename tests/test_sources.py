@@ -28,7 +28,7 @@ def test_missing_or_unconvertible_columns_are_refused(spark):
     with pytest.raises(SchemaMismatch, match="missing column dod"):
         check_schema(df.drop("dod").schema)
     with pytest.raises(SchemaMismatch, match="diabetes"):
-        check_schema(df.withColumn("diabetes", F.col("diabetes").cast("string")).schema)
+        check_schema(df.withColumn("diabetes", F.array("diabetes")).schema)
 
 
 def test_a_single_file_with_glob_characters_streams(spark, scratch):

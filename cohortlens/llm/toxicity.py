@@ -84,8 +84,8 @@ def learn_toxicity(
     At most about ``per_class`` texts of either kind are read; the
     ``max_words`` words that tell them apart best are kept."""
     confirmed = toxic.select(F.col("doc_id").alias("__toxic")).distinct()
-    rows = documents.select("doc_id", "text").join(confirmed, F.col("doc_id") == F.col("__toxic"), "left")
-    rows = rows.select("doc_id", "text", F.col("__toxic").isNotNull().cast("int").alias("positive"))
+    rows = documents.select("doc_id").join(confirmed, F.col("doc_id") == F.col("__toxic"), "left")
+    rows = rows.select("doc_id", F.col("__toxic").isNotNull().cast("int").alias("positive"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -93,8 +93,10 @@ def learn_toxicity(
             each = [np.unique(x).astype(np.int32).tobytes() for x in np.split(found, np.cumsum(counts)[:-1])]
             yield pa.RecordBatch.from_arrays([part.column("positive"), pa.array(each, pa.binary())], names=["positive", "words"])
 
-    sample = sample_per_class(rows, "positive", "doc_id", per_class).select("text", "positive")
-    sample = sample.mapInArrow(features, "positive int, words binary").toPandas()
+    # ids are chosen first; they are few by ``per_class``, so no text is shuffled
+    chosen = sample_per_class(rows, "positive", "doc_id", per_class).distinct().toDF("__chosen", "positive")
+    sample = documents.join(F.broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("__chosen")))
+    sample = sample.select("text", "positive").mapInArrow(features, "positive int, words binary").toPandas()
     label = sample["positive"].to_numpy() == 1
     if not label.any() or label.all():
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))))

@@ -1,9 +1,11 @@
 """Similarity fingerprints of documents from their most improbable features.
 
-Features are windows of 64 bytes. The entropy of each window is rounded to a
-level, and levels that are rare in the corpus rank first. In every run of 64
+Features are windows of 16 bytes. The entropy of each window is rounded to a
+level, and levels that are rare in the corpus rank first. In every run of 16
 neighbouring windows the best-ranked one gets a vote, and windows with enough
 votes are inserted into a Bloom filter; a full filter is followed by the next.
+The beginnings of a text, of 1 to 15 bytes, are features as well, so that texts
+with few windows or none keep a likeness to a copy whose end was changed.
 Two fingerprints are compared by the bits that their filters share, above
 what chance would give.
 """
@@ -20,11 +22,12 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.text_arrays import flat_utf8, part_hashes, prefix_hashes, slices, window_hashes
 
-WIDTH = 64
+WIDTH = 16
+#: Levels of entropy from 0 to 6 bits.
 LEVELS = 256
 #: Bits of one Bloom filter, features it takes, and bits set by a feature.
 FILTER_BITS, FILTER_FEATURES, FEATURE_BITS = 2048, 160, 5
-VOTES = 16
+VOTES = 4
 #: count * log2(count) in units of 2**-16, by count.
 _TERMS = np.array([round(n * np.log2(n) * 65536) if n else 0 for n in range(WIDTH + 1)], np.int64)
 _NO_ID = -(1 << 63)
@@ -55,7 +58,7 @@ def entropy_levels(data: np.ndarray) -> np.ndarray:
     steps[0] = _TERMS[np.bincount(data[:WIDTH])].sum()
     leaving, entering = later[: n - 1], earlier[WIDTH:]
     steps[1:] = _TERMS[leaving - 1] - _TERMS[leaving] + _TERMS[entering] - _TERMS[entering - 1]
-    entropy = 6 * 65536 - np.cumsum(steps) // WIDTH
+    entropy = round(np.log2(WIDTH) * 65536) - np.cumsum(steps) // WIDTH
     return np.clip(entropy * LEVELS // (6 * 65536 + 1), 0, LEVELS - 1).astype(np.uint8)
 
 
@@ -81,8 +84,8 @@ def entropy_histogram(documents: DataFrame) -> np.ndarray:
 
 
 def rarity_ranks(histogram: np.ndarray) -> np.ndarray:
-    """The rank of each level, rarest first. Levels of under a quarter of the
-    full entropy are mostly repeated signs and rank last."""
+    """The rank of each level, rarest first. Levels of under 1.5 bits
+    are mostly repeated signs and rank last."""
     order = np.lexsort((np.arange(LEVELS), histogram, np.arange(LEVELS) < LEVELS // 4))
     ranks = np.empty(LEVELS, np.int64)
     ranks[order] = np.arange(LEVELS)
@@ -90,23 +93,22 @@ def rarity_ranks(histogram: np.ndarray) -> np.ndarray:
 
 
 def fingerprint(data: np.ndarray, ranks: np.ndarray) -> bytes:
-    """The chained Bloom filters of a text's bytes. A text shorter than one
-    window is a single feature; an empty one has no filter."""
+    """The chained Bloom filters of a text's bytes. An empty text has none."""
     if len(data) == 0:
         return b""
     prefixes = prefix_hashes(data)
+    ends = np.arange(1, min(len(data), WIDTH - 1) + 1)
+    features = part_hashes(prefixes, np.zeros_like(ends), ends)
     levels = entropy_levels(data)
     if len(levels):
         key = ranks[levels] << 32 | np.arange(len(levels))
         reach = 1
-        while reach < WIDTH and len(key) > reach:  # least key of 2, 4, ... 64 neighbours
+        while reach < WIDTH and len(key) > reach:  # least key of 2, 4, ... 16 neighbours
             key = np.minimum(key[:-reach], key[reach:])
             reach *= 2
         chosen, votes = np.unique(key & 0xFFFFFFFF, return_counts=True)
         enough = votes >= min(VOTES, votes.max())
-        features = part_hashes(prefixes, chosen[enough], chosen[enough] + WIDTH)
-    else:
-        features = part_hashes(prefixes, np.array([0]), np.array([len(data)]))
+        features = np.append(features, part_hashes(prefixes, chosen[enough], chosen[enough] + WIDTH))
     _, first = np.unique(features, return_index=True)
     features = features[np.sort(first)]
     filters = np.arange(len(features)) // FILTER_FEATURES

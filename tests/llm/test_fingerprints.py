@@ -41,3 +41,12 @@ def test_likeness_of_equal_and_empty_fingerprints():
     assert likeness(b"", b"") == 1.0
     assert likeness(b"", b"\x01" * 256) == 0.0
     assert likeness(b"\x01" * 256, b"\x01" * 256) == 1.0
+
+
+def test_short_texts_are_nearer_to_edited_copies_than_to_neighbours(spark):
+    texts = {n: prose(2000 + n, 90)[:n] for n in [*range(6, 40, 5), *range(40, 501, 10)]}
+    table = documents(spark, texts)
+    rows = compare_with_next(table, rarity_ranks(entropy_histogram(table)), 3).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert r["near_edited"] > 0.5 > 0.3 > r["near_next"]

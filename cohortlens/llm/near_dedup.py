@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents by b-bit MinHash.
 
 A document is the set of its five-word shingles. Of 1024 minima over that set
-two low bits each are kept, as two bit planes. The first 128 minima also give
+two hashed bits each are kept, as two bit planes. The first 128 minima also give
 32 band keys of four minima each; documents that share a band key are
 candidates. Counting equal bits estimates their similarity, corrected for
 bits that agree by chance, and drops candidates that are clearly apart. The
@@ -67,6 +67,13 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def kept_bits(least: np.ndarray) -> np.ndarray:
+    """A number from 0 to 3 for each minimum. The minima are products with odd
+    factors, whose low bits agree for all factors at once when those of two
+    shingles do; hashed, each pair of minima agrees by chance on its own."""
+    return (mix(least.astype(np.uint64)) >> np.uint64(62)).astype(np.uint8)
+
+
 def signatures(documents: DataFrame) -> DataFrame:
     """Per row of (doc_id, text): the size of its set, a key of the whole set,
     its band keys and its bit planes."""
@@ -78,7 +85,8 @@ def signatures(documents: DataFrame) -> DataFrame:
             least = np.array([minima(s) for s in sets]).reshape(-1, MINIMA)
             fours = least[:, : BANDS * BAND_MINIMA].reshape(-1, BANDS, BAND_MINIMA).astype(np.uint64)
             keys = mix(mix(fours[:, :, 0] | fours[:, :, 1] << np.uint64(32)) ^ (fours[:, :, 2] | fours[:, :, 3] << np.uint64(32)) ^ band)
-            planes = np.hstack([np.packbits((least >> np.uint32(i)) & np.uint32(1), axis=1).view(np.int64) for i in (0, 1)])
+            bits = np.array([kept_bits(x) for x in least], np.uint8).reshape(-1, MINIMA)
+            planes = np.hstack([np.packbits(bits >> i & 1, axis=1).view(np.int64) for i in (0, 1)])
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),

@@ -65,3 +65,12 @@ def test_components_of_chains_and_stars(spark, scratch):
     found = {r["node"]: r["component"] for r in connected_components(table, f"{scratch}/components").collect()}
     nodes = {x for a, b in links if a != b for x in (a, b)}
     assert found == smallest_reachable(nodes, [x for x in links if x[0] != x[1]])
+
+
+def test_short_texts_link_with_the_same_text_and_one_word_more(spark):
+    texts = {}
+    for i in range(300):  # sets of 3 and 4 shingles: a similarity of exactly 0.75
+        words = [f"w{i}x{k}" for k in range(8)]
+        texts |= {2 * i: " ".join(words[:7]), 2 * i + 1: " ".join(words)}
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in texts}

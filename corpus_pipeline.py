@@ -2,7 +2,8 @@
 
 The stages run in order, each on all rows that the one before kept:
 
-1. ``language_id`` drops documents without a clear main language;
+1. ``language_id`` drops documents without a clear main language, or only those
+   without letters where no document has a language label;
 2. ``line_dedup`` cuts passages of three lines or more that came earlier;
 3. ``near_dedup`` keeps one document of each group of near duplicates;
 4. ``passage_dedup`` cuts strings of 50 bytes that an earlier document has;
@@ -37,8 +38,13 @@ def _with_text(documents: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a main language. Null texts and texts without letters go."""
-    found = identify_languages(docs, *learn_languages(docs), with_rows=True)
+    """Documents with a main language. Null texts and texts without letters go.
+    Where no language can be learned, as without any labels in ``lang``, every
+    text with a letter stays."""
+    languages, probabilities = learn_languages(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, languages, probabilities, with_rows=True)
     clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MAIN_LANGUAGE_SHARE)
     return found.where(clear).select("row.*")
 

@@ -2,8 +2,12 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
+from .tables import documents
+
 FOLDER = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -29,3 +33,11 @@ def test_an_empty_table_runs_through(spark, scratch):
         stage(spark, docs, FOLDER).write.parquet(f"{scratch}/{name}")
         docs = spark.read.parquet(f"{scratch}/{name}")
         assert docs.count() == 0
+
+
+def test_without_language_labels_every_text_with_a_letter_stays(spark):
+    texts = {1: "plain words", 2: "é", 3: "12 + 3 = 15", 4: "", 5: None, 6: "日本語"}
+    docs = documents(spark, texts).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_clear_languages(spark, docs, FOLDER)
+    assert kept.dtypes == docs.dtypes
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 6]

@@ -22,7 +22,27 @@ def minimise(gradient: Callable[[np.ndarray], np.ndarray], size: int, steps: int
     return weights
 
 
-def with_ones(features: np.ndarray) -> np.ndarray:
+class Marks:
+    """A sparse matrix of ones at the given rows and columns, and zeros elsewhere."""
+
+    def __init__(self, row: np.ndarray, column: np.ndarray, shape: tuple[int, int]):
+        self.row, self.column, self.shape = row, column, shape
+
+    def __len__(self) -> int:
+        return self.shape[0]
+
+    @property
+    def T(self) -> Marks:
+        return Marks(self.column, self.row, self.shape[::-1])
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, vector[self.column], minlength=self.shape[0])
+
+
+def with_ones(features: np.ndarray | Marks) -> np.ndarray | Marks:
+    if isinstance(features, Marks):
+        n, width = features.shape
+        return Marks(np.append(features.row, np.arange(n)), np.append(features.column, np.full(n, width)), (n, width + 1))
     return np.column_stack([features, np.ones(len(features))])
 
 

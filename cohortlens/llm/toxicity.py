@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.linear import minimise, sigmoid, with_ones
+from cohortlens.llm.linear import Marks, minimise, sigmoid, with_ones
 from cohortlens.llm.sampling import sample_per_class
 from cohortlens.llm.text_arrays import ascii_lower, flat_utf8, part_hashes, prefix_hashes, slices, words
 
@@ -53,7 +53,9 @@ class ToxicityModel:
         return sigmoid(sums + self.constant)
 
 
-def non_negative_fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float = 0.3) -> np.ndarray:
+def non_negative_fit(
+    positive: np.ndarray | Marks, unlabelled: np.ndarray | Marks, prior: float, penalty: float = 0.3
+) -> np.ndarray:
     """Weights that minimise the non-negative positive-unlabelled risk with
     the logistic loss; the last one is the constant. ``penalty`` weighs as
     much as that many positive texts."""
@@ -63,11 +65,11 @@ def non_negative_fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
 
     def gradient(w: np.ndarray) -> np.ndarray:
         on_positive, on_unlabelled = positive @ w, unlabelled @ w
-        as_positive = -prior * positive.T @ sigmoid(-on_positive) / len(positive)
+        as_positive = -prior * (positive.T @ sigmoid(-on_positive)) / len(positive)
         negative_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
         as_negative = (
             unlabelled.T @ sigmoid(on_unlabelled) / len(unlabelled)
-            - prior * positive.T @ sigmoid(on_positive) / len(positive)
+            - prior * (positive.T @ sigmoid(on_positive)) / len(positive)
         )
         if negative_risk < 0:  # overfitted: step back
             return -as_negative + shrink * w
@@ -76,13 +78,11 @@ def non_negative_fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
     return minimise(gradient, positive.shape[1])
 
 
-def learn_toxicity(
-    documents: DataFrame, toxic: DataFrame, prior: float, per_class: int = 12_000, max_words: int = 256
-) -> ToxicityModel:
+def learn_toxicity(documents: DataFrame, toxic: DataFrame, prior: float, per_class: int = 12_000) -> ToxicityModel:
     """Fit on rows (doc_id, text): ``toxic`` holds ids confirmed as toxic, all
     other rows are unlabelled. ``prior`` is the expected share of toxic texts.
-    At most about ``per_class`` texts of either kind are read; the
-    ``max_words`` words that tell them apart best are kept."""
+    At most about ``per_class`` texts of either kind are read; all
+    words that are clearly more frequent in toxic ones are kept."""
     confirmed = toxic.select(F.col("doc_id").alias("__toxic")).distinct()
     rows = documents.select("doc_id").join(confirmed, F.col("doc_id") == F.col("__toxic"), "left")
     rows = rows.select("doc_id", F.col("__toxic").isNotNull().cast("int").alias("positive"))
@@ -109,14 +109,14 @@ def learn_toxicity(
     both = (with_positive + with_other + 1) / (n + m + 2)
     distance = (p - q) / np.sqrt(both * (1 - both) * (1 / n + 1 / m))
     distance[with_positive < 3] = 0
-    best = np.argsort(-distance, kind="stable")[:max_words]
-    best = best[distance[best] > 4]
+    best = np.flatnonzero(distance > 4)
     column = np.full(1 << BITS, -1)
     column[best] = np.arange(len(best))
-    matrix = np.zeros((len(each), len(best)), np.float32)
-    used = column[flat] >= 0
-    matrix[row[used], column[flat[used]]] = 1
-    weights = non_negative_fit(matrix[label], matrix[~label], prior)
+    marks = []
+    for some in (label, ~label):
+        used = (column[flat] >= 0) & some[row]
+        marks.append(Marks((np.cumsum(some) - 1)[row[used]], column[flat[used]], (int(some.sum()), len(best))))
+    weights = non_negative_fit(*marks, prior)
     return ToxicityModel(best, weights[:-1], float(weights[-1]))
 
 

@@ -1,13 +1,15 @@
 """Language, toxicity and quality on documents that were held out of learning."""
 
 import os
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cohortlens.llm import queries
 from cohortlens.llm.language_id import BUCKETS, identify_languages, mixture
-from cohortlens.llm.toxicity import non_negative_fit
+from cohortlens.llm.toxicity import learn_toxicity, non_negative_fit
 
 from .tables import documents
 
@@ -58,6 +60,14 @@ def test_held_out_toxicity(spark):
     assert np.mean(clean) < 0.03
 
 
+def test_every_telling_word_counts(spark):
+    telling = " ".join(map("".join, product("abcdefgh", repeat=3)))  # 512 words
+    table = documents(spark, {i: telling if i < 60 else "other plain words" for i in range(300)})
+    model = learn_toxicity(table, table.where("doc_id < 50").select("doc_id"), prior=10 / 250)
+    assert len(model.buckets) > 500
+    assert model.scores(pa.array([telling, "other plain words"])).round().tolist() == [1, 0]
+
+
 def test_unlabelled_positives_do_not_count_as_negatives():
     draw = np.random.default_rng(4)
     positive = (draw.random((300, 5)) < [0.9, 0.9, 0.1, 0.1, 0.5]).astype(float)

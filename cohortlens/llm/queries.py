@@ -148,3 +148,44 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in each of their 120 orders, per
+    language: A few words, B repeated words, C many capitals, D signs of code
+    or tables, E copies of an earlier document."""
+    from cohortlens.llm.components import saved
+    from cohortlens.llm.filter_audit import audit_filters, count_texts, later_copies
+    from cohortlens.session import run_dir
+
+    counted = saved(count_texts(_documents(spark, folder), "#$%&*|", keep=["lang"]), run_dir(spark, "filter_interactions"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    labels = labels.agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    filters = {
+        "A": F.col("n_words") < 200,
+        "B": 100 * F.col("n_distinct") < 50 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 3 * F.col("n_chars"),
+        "D": F.col("n_symbols") > 0,
+        "E": F.col("is_copy"),
+    }
+    rows = later_copies(counted).join(labels, "doc_id", "left").withColumn("lang", F.coalesce("lang", F.lit("")))
+    audit = audit_filters(rows, filters, "lang", {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1})
+    counts = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
+    return audit.select("part", "filter_order", "step", *counts)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    from cohortlens.llm.page_text import extract_text
+    from cohortlens.session import run_dir
+
+    texts = extract_text(spark.read.parquet(f"{folder}/pages.parquet"), run_dir(spark, "page_texts"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in every language."""
+    from cohortlens.llm.collocations import find_collocations
+    from cohortlens.session import run_dir
+
+    return find_collocations(_documents(spark, folder), run_dir(spark, "collocations"))

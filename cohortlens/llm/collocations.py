@@ -175,7 +175,7 @@ def find_collocations(
     longest: int = 3,
     inside_percent: int = 50,
     top: int = 2000,
-    trie_limit: int = 1_000_000,
+    trie_limit: int = 2_000_000,
     lang_column: str = "lang",
     text_column: str = "text",
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A double-array trie of phrases, walked word by word from many places at once."""
+"""A double-array trie of phrases, walked from many places of a text at once."""
 
 from __future__ import annotations
 
@@ -6,26 +6,29 @@ import numpy as np
 import pyarrow as pa
 
 DEAD = -1
+_FREE = -2
 _ROOT = 0
 
 
 class PhraseTrie:
-    """From state ``s``, word number ``w`` leads to state ``base[s] + w`` if
-    ``owner[base[s] + w]`` is ``s``. Every state but the root is a phrase.
+    """Words are numbered, and a phrase is the bytes of its words' numbers.
 
-    The words come first: word ``w`` alone is state ``1 + w``. Longer phrases
-    are added with ``extend``.
+    From state ``s``, byte ``b`` leads to state ``base[s] + b`` if the owner of
+    that slot is ``s``. All words are phrases; longer ones are added with
+    ``extend``, length by length.
     """
 
     def __init__(self, words: list[str]):
         self.words = pa.array(words, pa.string())
-        self.base = np.ones(len(words) + 1, np.int64)
-        self.owner = np.zeros(len(words) + 1, np.int64)
-        self.owner[_ROOT] = DEAD
+        self.shifts = list(range(8 * (max(1, len(words) - 1).bit_length() - 1) // 8 * 8, -1, -8))
+        self.base = np.zeros(1, np.int32)
+        self.owner = np.full(1, _FREE, np.int32)
+        self.owner[_ROOT] = DEAD - 2  # nobody's child, and not free
         self._numbers: dict[str, int] | None = None
+        self.extend([np.arange(len(words))])
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_numbers": None}  # built again by each worker
+        return self.__dict__ | {"_numbers": None}  # each worker builds its own
 
     def numbers(self, words: pa.Array) -> np.ndarray:
         """The number of each word, or -1."""
@@ -34,52 +37,59 @@ class PhraseTrie:
         find = self._numbers.get
         return np.fromiter((find(word, DEAD) for word in words.to_pylist()), np.int64, len(words))
 
-    def step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The next state from each state by each word; ``DEAD`` stays dead."""
-        live = (states != DEAD) & (words != DEAD)
-        to = np.where(live, self.base[states] + words, 0)
-        return np.where(live & (to < len(self.owner)) & (self.owner[np.minimum(to, len(self.owner) - 1)] == states), to, DEAD)
+    def _step(self, states: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        to = self.base[states] + byte
+        return np.where(self.owner[to] == states, to, DEAD)
 
     def walk(self, phrases: list[np.ndarray]) -> np.ndarray:
-        """States of phrases given by their first words, second words and so on."""
+        """States of phrases, given by the numbers of their first words, second
+        words and so on; ``DEAD`` for phrases that are not in the trie."""
         states = np.full(len(phrases[0]), _ROOT)
         for words in phrases:
-            states = self.step(states, words)
+            states = np.where(words == DEAD, DEAD, states)
+            for shift in self.shifts:
+                states = self._step(states, words >> shift & 255)
         return states
 
     def extend(self, phrases: list[np.ndarray]) -> None:
-        """Add distinct phrases of one length, whose beginnings are in the trie.
-        States with most children are placed first, while there is room."""
-        parents, words = self.walk(phrases[:-1]), phrases[-1]
-        order = np.lexsort((words, parents))
-        parents, words = parents[order], words[order]
-        heads, first, sizes = np.unique(parents, return_index=True, return_counts=True)
-        low = len(self.owner)  # the slots below are all taken
-        for i in np.argsort(-sizes, kind="stable").tolist():
-            if sizes[i] == 1:
-                break
-            children = words[first[i] : first[i] + sizes[i]]
-            shift = self._free_shift(children, low)
-            self._grow(shift + int(children[-1]) + 1)
-            self.owner[shift + children], self.base[heads[i]] = heads[i], shift
-        single = np.flatnonzero(sizes == 1)  # an only child fits into any slot past the words' own
-        free = low + np.flatnonzero(self.owner[low:] == DEAD)
-        new = len(self.owner) + np.arange(max(0, len(single) - len(free)))
-        self._grow(len(self.owner) + len(new))
-        slots = np.append(free, new)[: len(single)]
-        self.owner[slots], self.base[heads[single]] = heads[single], slots - words[first[single]]
+        """Add phrases of one more word than the longest so far, whose
+        beginnings are in the trie."""
+        states = self.walk(phrases[:-1]) if len(phrases) > 1 else np.full(len(phrases[0]), _ROOT)
+        for shift in self.shifts:
+            byte = phrases[-1] >> shift & 255
+            self._add_children(np.unique(states << 8 | byte))
+            states = self._step(states, byte)
 
-    def _grow(self, size: int) -> None:
-        if size > len(self.owner):
-            size = max(size, len(self.owner) * 5 // 4)
-            self.owner = np.append(self.owner, np.full(size - len(self.owner), DEAD))
-            self.base = np.append(self.base, np.zeros(size - len(self.base), np.int64))
+    def _add_children(self, pairs: np.ndarray) -> None:
+        """Place the children of states that have none. ``pairs`` are the states
+        and bytes. Each state tries a random place for all its children at
+        once, those with most children first, until they fall on free slots."""
+        parents, first, sizes = np.unique(pairs >> 8, return_index=True, return_counts=True)
+        self._grow(len(self.owner) + 2 * len(pairs) + 512)
+        random = np.random.default_rng(len(pairs))
+        claims, misses = np.zeros(0, np.int32), 0
+        for least in (128, 64, 32, 16, 8, 4, 2, 1):
+            left = np.flatnonzero((sizes >= least) & (sizes < 2 * least if least < 128 else True))
+            while len(left):
+                row = np.repeat(np.arange(len(left)), sizes[left])
+                begins = np.cumsum(sizes[left]) - sizes[left]
+                byte = pairs[first[left][row] + np.arange(len(row)) - begins[row]] & 255
+                base = random.integers(0, len(self.owner) - 255, len(left))
+                slots = base[row] + byte
+                if len(claims) < len(self.owner):
+                    claims = np.zeros(len(self.owner), np.int32)
+                claims[slots] = row
+                fits = np.logical_and.reduceat((self.owner[slots] == _FREE) & (claims[slots] == row), begins)
+                placed = fits[row]
+                self.owner[slots[placed]] = parents[left][row[placed]]
+                self.base[parents[left[fits]]] = base[fits]
+                misses += 8 * fits.sum() < len(left)
+                if misses > 50:
+                    self._grow(len(self.owner) * 5 // 4)
+                    misses = 0
+                left = left[~fits]
 
-    def _free_shift(self, children: np.ndarray, low: int) -> int:
-        """A shift that puts all children on free slots: one of some tries in
-        the used part, or else one past it."""
-        least, most = max(low - int(children[0]), 0), len(self.owner) - 1 - int(children[-1])
-        for shift in np.linspace(least, most, 64).astype(np.int64).tolist() if most > least else []:
-            if (self.owner[shift + children] == DEAD).all():
-                return shift
-        return len(self.owner)
+    def _grow(self, size: int) -> None:
+        more = max(0, size - len(self.owner))
+        self.owner = np.append(self.owner, np.full(more, _FREE, np.int32))
+        self.base = np.append(self.base, np.zeros(more, np.int32))

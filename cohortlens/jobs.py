@@ -19,14 +19,22 @@ from cohortlens.plans import (
     bundle,
     cohort_share,
     comorbidity,
+    concentration,
+    condition_sets,
     cost_change,
     cost_deviation,
+    history,
     labelled,
+    matched_cost,
     median_age,
     persistence,
     profiles,
+    progression,
     quality,
+    risk,
+    standardised,
     state_profile,
+    survival,
     top_group,
 )
 from cohortlens.schema import (
@@ -36,11 +44,13 @@ from cohortlens.schema import (
     check_age_band,
     check_choice,
     check_date,
+    check_percent,
     check_positive_int,
     clean_condition,
 )
 from cohortlens.operators.cleaning import normalise_categories
 from cohortlens.session import run_dir
+from cohortlens.sources.clean import load_clean
 from cohortlens.sources.parquet import conform, read_beneficiary, read_years
 from cohortlens.sources.yearly import load_years
 from cohortlens import streaming as st
@@ -428,6 +438,57 @@ def beneficiary_upsert_merge_job(
     return _write(merged, output or staged)
 
 
+# ---- persons over the years, and beside comparable persons -----------------------
+
+
+def survival_by_condition_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-by-month survival from 2008 to 2010 of the persons with each condition, and of everyone."""
+    return survival.survival_by_condition(_years(spark, folder), YEARS)
+
+
+def inpatient_risk_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of inpatient spending next year for every person of 2009, learned from 2008."""
+    before, after = _table(spark, folder, "bene_2008"), _table(spark, folder, "bene_2009")
+    return risk.inpatient_risk_scores(before, after, after, 2008, 2009)
+
+
+def beneficiary_history_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write one record per person over all yearly tables."""
+    records = history.beneficiary_history(_years(spark, folder), YEARS)
+    return _write(records, output or run_dir(spark, "beneficiary_history"))
+
+
+def matched_condition_cost_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What persons with each condition cost beside comparable persons without it."""
+    return matched_cost.matched_condition_cost(_table(spark, folder))
+
+
+def condition_progression_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For each ordered pair of conditions, how much likelier the second newly follows the first."""
+    return progression.condition_progression(_years(spark, folder))
+
+
+def spending_concentration_job(
+    spark: SparkSession, folder: str, table: str = DEFAULT_TABLE, percents: tuple[int, ...] = (1, 5, 10, 20, 50)
+) -> DataFrame:
+    """The share of a year's spending that falls on the costliest few percent of persons."""
+    asked = [check_positive_int(p, "percentage") for p in percents]
+    if max(asked, default=1) > 100:
+        raise ValueError(f"percentages must be at most 100, got {max(asked)}")
+    return concentration.spending_concentration(_table(spark, folder, _check_table(table)), sorted(set(asked)))
+
+
+def frequent_condition_sets_job(spark: SparkSession, folder: str, min_percent: object = 1) -> DataFrame:
+    """Every set of conditions that at least ``min_percent`` percent of persons have together."""
+    least = check_percent(min_percent)
+    return condition_sets.frequent_condition_sets(_table(spark, folder), least)
+
+
+def standardised_death_rates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Death rates per state, crude and adjusted to the whole table's ages and sexes."""
+    return standardised.standardised_death_rates(_table(spark, folder))
+
+
 # ---- extracts, loads and bundles -------------------------------------------------
 
 
@@ -478,6 +539,12 @@ def beneficiary_year_load_job(spark: SparkSession, folder: str, output: str | No
     return load_years(spark, {y: table_path(folder, f"bene_{y}") for y in YEARS}, out)
 
 
+def beneficiary_clean_load_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the cleaned rows of all years, and apart from them the rows without a
+    valid lifespan. Returns the clean rows."""
+    return load_clean(_years(spark, folder), output or run_dir(spark, "beneficiary_clean_load"))[0]
+
+
 def report_bundle_job(
     spark: SparkSession,
     folder: str,

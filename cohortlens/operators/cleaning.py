@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 # Case each category column is folded to.
 UPPER_CASE_COLUMNS = ("state",)
 
-# Leading or trailing white space, including no-break and other Unicode spaces.
-EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# Leading or trailing white space, including no-break and other Unicode spaces
+# and the next-line character.
+EDGE_SPACE = r"^[\s\p{Z}\x85]+|[\s\p{Z}\x85]+$"
 
 
 def strip_spaces(value: Column) -> Column:
@@ -37,6 +38,11 @@ def canonical(column: str) -> Column:
     return fold(column, F.col(column))
 
 
+def known_text(column: str) -> Column:
+    """The column's canonical text, or NULL where nothing is left of it."""
+    return F.nullif(canonical(column), F.lit(""))
+
+
 def normalise_categories(df: DataFrame, columns=("sex", "race", "state")) -> DataFrame:
     """``df`` with each category column replaced by its canonical form."""
     return df.withColumns({c: canonical(c) for c in columns})

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import types as T
 
@@ -117,6 +118,19 @@ def check_positive_int(value: object, what: str) -> int:
     return value
 
 
+def check_percent(value: object, what: str = "percentage") -> Decimal:
+    """An exact percentage above 0 and at most 100."""
+    if not isinstance(value, (int, float, str, Decimal)) or isinstance(value, bool):
+        raise ValueError(f"{what} must be a number, got {value!r}")
+    try:
+        number = Decimal(str(value))
+    except InvalidOperation:
+        raise ValueError(f"{what} must be a number, got {value!r}") from None
+    if not 0 < number <= 100:
+        raise ValueError(f"{what} must be above 0 and at most 100, got {value!r}")
+    return number
+
+
 def check_date(value: object, what: str = "as_of") -> _dt.date:
     if isinstance(value, _dt.datetime):
         return value.date()

@@ -16,7 +16,7 @@ def id_remainder(id_column: str, divisor: int) -> Column:
 def sample_per_class(rows: DataFrame, class_column: str, id_column: str, per_class: int) -> DataFrame:
     """About ``per_class`` rows of each class at most, chosen by a hash of the
     id, so the same rows come again in every run. Classes are few; their sizes
-    are counted over all rows first."""
+    are counted over all rows first and sent to all tasks, so no row is moved."""
     shares = (
         rows.groupBy(class_column)
         .count()
@@ -26,4 +26,4 @@ def sample_per_class(rows: DataFrame, class_column: str, id_column: str, per_cla
         )
     )
     chosen = F.pmod(F.xxhash64(F.col(id_column)), F.lit(_PARTS)) < F.col("__share")
-    return rows.join(shares, F.col(class_column) == F.col("__class")).where(chosen).drop("__class", "__share")
+    return rows.join(F.broadcast(shares), F.col(class_column) == F.col("__class")).where(chosen).drop("__class", "__share")

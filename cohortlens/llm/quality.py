@@ -21,7 +21,7 @@ from cohortlens.llm.linear import logistic_fit, sigmoid, with_ones
 from cohortlens.llm.sampling import sample_per_class
 from cohortlens.llm.text_arrays import flat_utf8, part_hashes, prefix_hashes, slices, words
 
-META_BUCKETS = 64
+META_BUCKETS = 256
 
 
 def content_features(text: pa.Array) -> np.ndarray:
@@ -94,20 +94,22 @@ def co_train(
     return model
 
 
-def _feature_rows(pages: DataFrame, metadata: list[str], label: str | None) -> DataFrame:
+def _feature_rows(pages: DataFrame, metadata: list[str]) -> DataFrame:
     names = [f"meta{i}" for i in range(len(metadata))]
     return pages.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("text").cast("string").alias("text"),
         *[F.col(c).cast("string").alias(n) for c, n in zip(metadata, names)],
-        *([F.col(label).cast("int").alias("label")] if label else []),
     )
 
 
-def learn_quality(pages: DataFrame, metadata: list[str], per_class: int = 8000) -> QualityModel | None:
-    """Fit on rows (doc_id, text, label, metadata columns); label is 1 for good
-    pages, 0 for bad ones and null for unlabelled ones. At most about
-    ``per_class`` pages of each kind are read. None without both labels."""
+def learn_quality(
+    pages: DataFrame, metadata: list[str], labels: DataFrame | None = None, per_class: int = 8000
+) -> QualityModel | None:
+    """Fit on rows (doc_id, text, metadata columns) and ``labels`` (doc_id,
+    label), which may also be a column of the pages; label is 1 for good pages,
+    0 for bad ones and null for unlabelled ones. At most about ``per_class``
+    pages of each kind are read. None without both labels."""
     count = len(metadata)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,8 +121,11 @@ def learn_quality(pages: DataFrame, metadata: list[str], per_class: int = 8000)
                 names=["doc_id", "label", "content", "metadata"],
             )
 
-    rows = _feature_rows(pages, metadata, "label").fillna(-1, ["label"])
-    sample = sample_per_class(rows, "label", "doc_id", per_class)
+    # ids are chosen first; they are few by ``per_class``, so no text is shuffled
+    ids = pages.select("doc_id", "label") if labels is None else pages.select("doc_id").join(labels, "doc_id", "left")
+    ids = ids.select(F.col("doc_id").cast("long").alias("chosen"), F.coalesce(F.col("label").cast("int"), F.lit(-1)).alias("label"))
+    chosen = sample_per_class(ids, "label", "chosen", per_class).distinct()
+    sample = _feature_rows(pages, metadata).join(F.broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("chosen"))).drop("chosen")
     found = sample.mapInArrow(features, "doc_id long, label int, content binary, metadata binary").toPandas()
     found = found.sort_values(["doc_id", "label"], kind="stable")
     labels = found["label"].to_numpy()
@@ -151,4 +156,4 @@ def score_quality(pages: DataFrame, model: QualityModel | None, metadata: list[s
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *out], names=["doc_id", "content_score", "metadata_score", "score"])
 
     schema = "doc_id long, content_score double, metadata_score double, score double"
-    return _feature_rows(pages, metadata, None).mapInArrow(score, schema)
+    return _feature_rows(pages, metadata).mapInArrow(score, schema)

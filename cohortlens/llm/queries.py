@@ -101,7 +101,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     metadata = ["source", "lang"]
     documents, held_out = _documents(spark, folder), id_remainder("doc_id", 5) == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").select(F.col("doc_id"), F.col("quality").alias("label"))
-    model = learn_quality(documents.where(~held_out).join(labels, "doc_id", "left"), metadata)
+    model = learn_quality(documents.where(~held_out), metadata, labels)
     scored = score_quality(documents, model, metadata)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "content_score", "metadata_score", "score", (F.col("score") >= 0.5).alias("kept")

@@ -19,10 +19,15 @@ from cohortlens.llm.text_arrays import slices
 from cohortlens.llm.tokens import WordEncoder, token_bytes
 
 
+def _decoded(ids: bytes, table: list[bytes]) -> bytes:
+    return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def encode_texts(
     documents: DataFrame,
     vocabulary: str,
     with_offsets: bool = False,
+    with_decoded: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -30,23 +35,28 @@ def encode_texts(
     integers. Special tokens are never used, also where a text spells one.
 
     ``with_offsets`` adds ``ends``, the end of each token in the text's UTF-8
-    bytes. Null and empty texts have no ids. Repeated rows each give a row; a
+    bytes; ``with_decoded`` adds ``decoded``, as ``decode_ids`` does, in the
+    same step. Null and empty texts have no ids. Repeated rows each give a row; a
     null id stays null. Only the id and text columns are read.
     """
-    schema = "doc_id long, n_tokens long, ids binary" + ", ends array<long>" * with_offsets
+    schema = "doc_id long, n_tokens long, ids binary" + ", ends array<long>" * with_offsets + ", decoded binary" * with_decoded
+    names = [field.split()[0] for field in schema.split(", ")]
     columns = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.shared(vocabulary)
-        sizes = np.array([len(token) for token in token_bytes(vocabulary)]) if with_offsets else None
+        table = token_bytes(vocabulary) if with_offsets or with_decoded else []
+        sizes = np.array([len(token) for token in table])
         for part in slices(batches, "text"):
             ids = encoder.encode([text or "" for text in part.column("text").to_pylist()])
             out = [part.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
             if with_offsets:
                 out.append(pa.array([np.cumsum(sizes[np.frombuffer(x, "<u4")]) for x in ids], pa.list_(pa.int64())))
-            yield pa.RecordBatch.from_arrays(out, names=["doc_id", "n_tokens", "ids", "ends"][: len(out)])
+            if with_decoded:
+                out.append(pa.array([_decoded(x, table) for x in ids], pa.binary()))
+            yield pa.RecordBatch.from_arrays(out, names=names)
 
     return columns.mapInArrow(encode, schema)
 
@@ -57,12 +67,9 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
     names = ["doc_id", "n_tokens", "ids"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        byte = token_bytes(vocabulary).__getitem__
+        table = token_bytes(vocabulary)
         for batch in batches:
-            decoded = [
-                None if ids is None else b"".join(map(byte, np.frombuffer(ids, "<u4").tolist()))
-                for ids in batch.column("ids").to_pylist()
-            ]
+            decoded = [None if ids is None else _decoded(ids, table) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=[*names, "decoded"])
 
     return encoded.select(*names).mapInArrow(decode, "doc_id long, n_tokens long, ids binary, decoded binary")

@@ -36,11 +36,11 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 def byte_level_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every document encoded with a byte-level vocabulary and decoded again:
     token count and digests of the ids and of the decoded bytes."""
-    from cohortlens.llm.byte_bpe import decode_ids, encode_texts
+    from cohortlens.llm.byte_bpe import encode_texts
     from cohortlens.llm.tokens import vocabulary_from_ranks
 
     vocabulary = vocabulary_from_ranks(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
-    decoded = decode_ids(encode_texts(_documents(spark, folder), vocabulary), vocabulary)
+    decoded = encode_texts(_documents(spark, folder), vocabulary, with_decoded=True)
     return decoded.select(
         "doc_id",
         "n_tokens",

@@ -80,7 +80,8 @@ def token_bytes(vocabulary: str) -> list[bytes]:
 
 
 class WordEncoder:
-    """Encodes texts word by word with a cache of at most ``cache_size`` words.
+    """Encodes texts word by word with a cache of about ``cache_bytes``, counted
+    after each batch of texts.
 
     A new word in plain Latin letters, digits and signs is split by the
     vocabulary's pattern here and goes straight to the library's byte-pair
@@ -88,7 +89,7 @@ class WordEncoder:
     word takes the library's full path.
     """
 
-    def __init__(self, vocabulary: str, cache_size: int = 1_000_000):
+    def __init__(self, vocabulary: str, cache_bytes: int = 200_000_000):
         import regex
         from tokenizers import Tokenizer
 
@@ -106,7 +107,7 @@ class WordEncoder:
         self.is_plain = re.compile("[\t-\r -~\xa1-\xff]+").fullmatch
         self.characters = str.maketrans({chr(b): c for b, c in byte_characters().items()})
         self.cache: dict[str, bytes] = {}
-        self.cache_size = cache_size
+        self.cache_bytes, self.held = cache_bytes, 0
 
     @staticmethod
     def shared(vocabulary: str) -> WordEncoder:
@@ -119,12 +120,14 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         rows = [self.find_words(text) for text in texts]
-        if len(self.cache) > self.cache_size:  # long words seldom come again
+        if self.held > self.cache_bytes:  # long words seldom come again
             self.cache = {w: ids for w, ids in self.cache.items() if len(w) < 9}
-            if len(self.cache) > self.cache_size // 2:
-                self.cache.clear()
+            self.held = sum(map(self._size, self.cache, self.cache.values()))
+            if self.held > self.cache_bytes // 2:
+                self.cache, self.held = {}, 0
         rest = []
-        for word in set().union(*rows).difference(self.cache):
+        new = set().union(*rows).difference(self.cache)
+        for word in new:
             if self.is_plain(word) and "<|" not in word:
                 self.cache[word] = b"".join(map(self._piece, self._pieces(word.lower() if self.drops_spaces else word)))
             else:
@@ -132,8 +135,14 @@ class WordEncoder:
         for start in range(0, len(rest), 2000):
             self._learn(rest[start : start + 2000])
         ids = self.cache.__getitem__
+        self.held += sum(self._size(word, ids(word)) for word in new)
         return [b"".join(map(ids, row)) for row in rows]
 
+    @staticmethod
+    def _size(word: str, ids: bytes) -> int:
+        """About the memory of a cache entry."""
+        return 190 + len(word) + len(ids)
+
     def _pieces(self, word: str) -> list[str]:
         """The parts of a plain word that the vocabulary encodes apart. Most
         words are letters alone or letters and one sign, which need no pattern."""

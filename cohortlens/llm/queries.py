@@ -84,8 +84,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     documents, held_out = _documents(spark, folder), id_remainder("doc_id", 5) == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out & F.col("toxic").isNotNull())
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    model = learn_toxicity(documents.where(~held_out), labels.where("toxic = 1"), prior)
+    learning = documents.where(~held_out)
+    labelled, toxic = labels.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    count = learning.count()
+    # the labelled share of toxic texts holds for those without a label, too
+    left = toxic / max(labelled, 1) * max(count - labelled, 0) / max(count - toxic, 1)
+    model = learn_toxicity(learning, labels.where("toxic = 1"), left)
     scored = score_toxicity(documents, model)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")

@@ -80,12 +80,18 @@ def non_negative_fit(
 
 def learn_toxicity(documents: DataFrame, toxic: DataFrame, prior: float, per_class: int = 12_000) -> ToxicityModel:
     """Fit on rows (doc_id, text): ``toxic`` holds ids confirmed as toxic, all
-    other rows are unlabelled. ``prior`` is the expected share of toxic texts.
-    At most about ``per_class`` texts of either kind are read; all
-    words that are clearly more frequent in toxic ones are kept."""
+    other rows are unlabelled. ``prior`` is the expected share of toxic texts
+    among those others. At most about ``per_class`` texts of either kind are
+    read; all words that are clearly more frequent in toxic ones are kept."""
     confirmed = toxic.select(F.col("doc_id").alias("__toxic")).distinct()
     rows = documents.select("doc_id").join(confirmed, F.col("doc_id") == F.col("__toxic"), "left")
-    rows = rows.select("doc_id", F.col("__toxic").isNotNull().cast("int").alias("positive"))
+    rows = rows.select("doc_id", F.col("__toxic").isNotNull().alias("confirmed"))
+    count, known = rows.agg(F.count("*"), F.count_if("confirmed")).first()
+    # confirmed texts also stand among the unlabelled ones, which are then a fair
+    # sample of all texts, also where nearly every text is labelled
+    prior = (prior * (count - known) + known) / max(count, 1)
+    kinds = F.when(F.col("confirmed"), F.array(F.lit(1), F.lit(0))).otherwise(F.array(F.lit(0)))
+    rows = rows.select("doc_id", F.explode(kinds).alias("positive"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -95,7 +101,8 @@ def learn_toxicity(documents: DataFrame, toxic: DataFrame, prior: float, per_cla
 
     # ids are chosen first; they are few by ``per_class``, so no text is shuffled
     chosen = sample_per_class(rows, "positive", "doc_id", per_class).distinct().toDF("__chosen", "positive")
-    sample = documents.join(F.broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("__chosen")))
+    texts = documents.select(F.col("doc_id").alias("__id"), "text")
+    sample = texts.join(F.broadcast(chosen), F.col("__id").eqNullSafe(F.col("__chosen")))
     sample = sample.select("text", "positive").mapInArrow(features, "positive int, words binary").toPandas()
     label = sample["positive"].to_numpy() == 1
     if not label.any() or label.all():

@@ -84,3 +84,14 @@ def test_held_out_quality(spark):
     rows = queries.quality_scores(spark, folder).join(labels, "doc_id").where(F.col("held_out") & F.col("quality").isNotNull()).collect()
     assert ranking_accuracy([r["score"] for r in rows], [r["quality"] for r in rows]) > 0.9
     assert np.mean([r["kept"] for r in rows if r["quality"] == 1]) > 0.95
+
+
+def test_texts_without_telling_words_score_low_when_most_texts_are_labelled(spark, scratch):
+    """On texts made up for this test, of which one in ten is toxic."""
+    texts = {i: f"rotten nasty w{i % 50}" if i % 10 == 0 else f"plain words w{i % 50} w{i % 37}" for i in range(2000)}
+    documents(spark, texts | {2000: ""}).write.parquet(f"{scratch}/documents.parquet")
+    labels = [(i, int(i % 10 == 0)) for i in range(1900)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    scores = {r["doc_id"]: r["score"] for r in queries.toxicity_scores(spark, scratch).collect()}
+    assert scores[2000] < 0.1
+    assert all((scores[i] >= 0.5) == (i % 10 == 0) for i in range(2000))

@@ -26,15 +26,16 @@ def window_digests(lines: Column, size: int) -> Column:
 
 
 def repeated_windows(documents: DataFrame, size: int = 3) -> DataFrame:
-    """Per document id: ``starts``, the indexes (from 0) of windows that
+    """Per document id: ``starts``, the ascending indexes (from 0) of windows that
     already occurred in a smaller id or earlier in the same text."""
-    windows = documents.select(
-        "doc_id", F.posexplode(window_digests(F.split("text", "\n"), size)).alias("at", "digest")
-    )
+    # a column of its own, so that a text is split once and not for each window
+    lines = documents.select("doc_id", F.split("text", "\n").alias("lines"))
+    windows = lines.select("doc_id", F.posexplode(window_digests(F.col("lines"), size)).alias("at", "digest"))
     place = F.struct("doc_id", "at")
     first = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     return (
-        windows.join(first, "digest").where(place > F.col("first")).groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
+        windows.join(first, "digest").where(place > F.col("first")).groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set("at")).alias("starts"))
     )
 
 
@@ -53,16 +54,23 @@ def remove_repeated_lines(
     row = F.struct(*[F.col(c) for c in documents.columns])
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"), row.alias("row"))
     repeated = repeated_windows(rows.select("doc_id", "text"), size).withColumnRenamed("doc_id", "id")
-    covered = F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + size - 1))))
     joined = (
         rows.drop("text")
         .join(repeated, F.col("doc_id").eqNullSafe(F.col("id")), "left")
-        .select("row", covered.alias("covered"), F.split(F.col("row")[text_column], "\n").alias("lines"))
+        .select("row", "starts", F.split(F.col("row")[text_column], "\n").alias("lines"))
     )
-    left = F.array_join(F.filter("lines", lambda _, i: ~F.array_contains("covered", i)), "\n")
-    text = F.when(F.col("covered").isNull(), F.col("row")[text_column].cast("string")).otherwise(left)
-    return joined.select(
+
+    def gap(i: Column) -> Column:
+        """The lines between the repeated windows ``i - 1`` and ``i``."""
+        start = F.coalesce(F.get("starts", i - 1) + size, F.lit(0))
+        end = F.coalesce(F.get("starts", i), F.size("lines"))
+        return F.slice("lines", start + 1, F.greatest(end - start, F.lit(0)))
+
+    gaps = F.flatten(F.transform(F.sequence(F.lit(0), F.size("starts")), gap))
+    left = joined.select("row", F.array_size("lines").alias("n"), F.when(F.col("starts").isNotNull(), gaps).alias("left"))
+    text = F.coalesce(F.array_join("left", "\n"), F.col("row")[text_column].cast("string"))
+    return left.select(
         *[text.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in documents.columns if c not in _COUNTS],
-        F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.array_size("covered"), F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.col("n") - F.array_size("left"), F.lit(0)).cast("long").alias("n_removed"),
     )

@@ -42,3 +42,12 @@ def test_other_columns_stay(spark):
     assert rows[1].asDict() == {
         "doc_id": 2, "text": "d", "lang": "en", "source": "src2", "n_chars": 7, "n_lines": 4, "n_removed": 3
     }
+
+
+def test_many_repeated_lines_take_seconds(spark):
+    lines = [f"line {i}" for i in range(100_000)]
+    text, other = "\n".join(lines), "\n".join(["first", *lines[10:-10], "last"])
+    rows = {r["doc_id"]: r for r in remove_repeated_lines(documents(spark, {1: text, 2: text, 3: other})).collect()}
+    assert rows[1]["text"] == text
+    assert (rows[2]["text"], rows[2]["n_removed"]) == ("", 100_000)
+    assert (rows[3]["text"], rows[3]["n_removed"]) == ("first\nlast", 99_980)

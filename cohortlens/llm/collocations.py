@@ -69,30 +69,36 @@ def phrase_counts(rows: DataFrame, length: int, tries: dict[str, PhraseTrie] | N
     """Per language and phrase of ``length`` words: lang, phrase, n. A null
     phrase has the number of all words."""
 
+    # a broadcast of its own is read straight into arrays; in the function it would be held twice
+    sent = rows.sparkSession.sparkContext.broadcast(tries)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 4 << 20):
+        for part in slices(batches, "text"):
             for lang in part.column("lang").unique().to_pylist():
-                trie = None if tries is None else tries.get(lang) or PhraseTrie([])
+                trie = None if sent.value is None else sent.value.get(lang) or PhraseTrie(pa.array([], pa.string()))
                 text = part.filter(pc.equal(part.column("lang"), lang)).column("text")
                 phrases, counts, total = count_phrases(text, length, trie, depth)
                 phrases = pa.concat_arrays([phrases, pa.array([None], pa.string())])
                 out = [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(np.append(counts, total), pa.int64())]
                 yield pa.RecordBatch.from_arrays(out, names=["lang", "phrase", "n"])
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def build_tries(frequent: list[DataFrame]) -> dict[str, PhraseTrie]:
-    """A trie per language of frequent words, pairs and so on."""
+    """A trie per language of frequent words, pairs and so on. The phrases stay
+    in Arrow arrays, which take a few bytes more than their letters."""
     tries: dict[str, PhraseTrie] = {}
-    for i, table in enumerate(frequent):
-        for lang, found in table.select("lang", "phrase").toPandas().groupby("lang"):
-            phrases = sorted(found["phrase"])
-            if i == 0:
+    for size, table in enumerate(frequent, 1):
+        found = table.select("lang", "phrase").toArrow().combine_chunks()
+        for lang in found["lang"].unique().to_pylist():
+            phrases = pa.concat_arrays(found["phrase"].filter(pc.equal(found["lang"], lang)).chunks).cast(pa.string())
+            if size == 1:
                 tries[lang] = PhraseTrie(phrases)
             else:
-                each = zip(*[phrase.split(" ") for phrase in phrases])
-                tries[lang].extend([tries[lang].numbers(pa.array(column)) for column in each])
+                numbers = tries[lang].numbers(pc.split_pattern(phrases, " ").flatten())
+                tries[lang].extend(list(numbers.reshape(-1, size).T))
     return tries
 
 

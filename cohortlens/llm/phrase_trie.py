@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 DEAD = -1
 _FREE = -2
@@ -18,24 +19,18 @@ class PhraseTrie:
     ``extend``, length by length.
     """
 
-    def __init__(self, words: list[str]):
-        self.words = pa.array(words, pa.string())
+    def __init__(self, words: pa.StringArray):
+        self.words = words
         self.shifts = list(range(8 * (max(1, len(words) - 1).bit_length() - 1) // 8 * 8, -1, -8))
         self.base = np.zeros(1, np.int32)
         self.owner = np.full(1, _FREE, np.int32)
         self.owner[_ROOT] = DEAD - 2  # nobody's child, and not free
-        self._numbers: dict[str, int] | None = None
         self.extend([np.arange(len(words))])
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_numbers": None}  # each worker builds its own
-
     def numbers(self, words: pa.Array) -> np.ndarray:
         """The number of each word, or -1."""
-        if self._numbers is None:
-            self._numbers = {word: i for i, word in enumerate(self.words.to_pylist())}
-        find = self._numbers.get
-        return np.fromiter((find(word, DEAD) for word in words.to_pylist()), np.int64, len(words))
+        found = pc.index_in(words, value_set=self.words)
+        return pc.fill_null(found, DEAD).to_numpy(zero_copy_only=False).astype(np.int64)
 
     def _step(self, states: np.ndarray, byte: np.ndarray) -> np.ndarray:
         to = self.base[states] + byte
@@ -65,7 +60,7 @@ class PhraseTrie:
         and bytes. Each state tries a random place for all its children at
         once, those with most children first, until they fall on free slots."""
         parents, first, sizes = np.unique(pairs >> 8, return_index=True, return_counts=True)
-        self._grow(len(self.owner) + 2 * len(pairs) + 512)
+        self._grow(len(self.owner) + len(pairs) * 5 // 4 + 512)
         random = np.random.default_rng(len(pairs))
         claims, misses = np.zeros(0, np.int32), 0
         for least in (128, 64, 32, 16, 8, 4, 2, 1):
@@ -84,7 +79,7 @@ class PhraseTrie:
                 self.owner[slots[placed]] = parents[left][row[placed]]
                 self.base[parents[left[fits]]] = base[fits]
                 misses += 8 * fits.sum() < len(left)
-                if misses > 50:
+                if misses > 400:
                     self._grow(len(self.owner) * 5 // 4)
                     misses = 0
                 left = left[~fits]

@@ -10,7 +10,7 @@ from cohortlens.llm.phrase_trie import DEAD, PhraseTrie
 @pytest.mark.parametrize("words, pairs", [(1, 1), (256, 50), (257, 900), (3000, 20_000)])
 def test_walks_reach_exactly_the_added_phrases(words: int, pairs: int) -> None:
     random = np.random.default_rng(words)
-    trie = PhraseTrie([f"w{i}" for i in range(words)])
+    trie = PhraseTrie(pa.array([f"w{i}" for i in range(words)]))
     added = np.unique(np.minimum((random.pareto(0.7, (pairs, 2)) * 20).astype(int), words - 1), axis=0)
     trie.extend([added[:, 0], added[:, 1]])
     asked = np.concatenate([added, random.integers(-1, words, (5000, 2))])
@@ -22,6 +22,6 @@ def test_walks_reach_exactly_the_added_phrases(words: int, pairs: int) -> None:
 
 
 def test_words_have_numbers_and_an_empty_trie_has_none() -> None:
-    assert PhraseTrie(["a", "b"]).numbers(pa.array(["b", "c", "a"])).tolist() == [1, DEAD, 0]
-    empty = PhraseTrie([])
+    assert PhraseTrie(pa.array(["a", "b"])).numbers(pa.array(["b", "c", "a"])).tolist() == [1, DEAD, 0]
+    empty = PhraseTrie(pa.array([], pa.string()))
     assert empty.walk([empty.numbers(pa.array(["a"]))]).tolist() == [DEAD]

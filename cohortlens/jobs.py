@@ -23,6 +23,7 @@ from cohortlens.plans import (
     condition_sets,
     cost_change,
     cost_deviation,
+    gap_intervals,
     history,
     labelled,
     matched_cost,
@@ -51,7 +52,7 @@ from cohortlens.schema import (
 from cohortlens.operators.cleaning import normalise_categories
 from cohortlens.session import run_dir
 from cohortlens.sources.clean import load_clean
-from cohortlens.sources.parquet import conform, read_beneficiary, read_years
+from cohortlens.sources.parquet import conform, read_beneficiary, read_years, yearly_tables
 from cohortlens.sources.yearly import load_years
 from cohortlens import streaming as st
 
@@ -441,6 +442,12 @@ def beneficiary_upsert_merge_job(
 # ---- persons over the years, and beside comparable persons -----------------------
 
 
+def cost_gap_intervals_job(spark: SparkSession, folder: str, condition: str = "diabetes") -> DataFrame:
+    """A 95 % interval around each race's gap from the cohort's mean outpatient cost."""
+    cond = clean_condition(condition)
+    return gap_intervals.cost_gap_intervals(_table(spark, folder), cond)
+
+
 def survival_by_condition_job(spark: SparkSession, folder: str) -> DataFrame:
     """Month-by-month survival from 2008 to 2010 of the persons with each condition, and of everyone."""
     return survival.survival_by_condition(_years(spark, folder), YEARS)
@@ -708,3 +715,15 @@ def streaming_top_group_max_reimbursement_job(
         output,
         max_files_per_trigger,
     )
+
+
+def streaming_first_flags_job(
+    spark: SparkSession,
+    folder: str,
+    source: str | None = None,
+    output: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Append each person and condition once, when first flagged, over yearly files arriving at ``source``."""
+    result, checkpoint = st.reports.result_paths(output or run_dir(spark, "streaming_first_flags"))
+    return st.run_first_flags(spark, source or yearly_tables(folder, YEARS), result, checkpoint, max_files_per_trigger)

@@ -136,6 +136,11 @@ def _stream_glob(path: str) -> str:
     return path
 
 
+def yearly_tables(folder: str, years: Sequence[int]) -> str:
+    """A glob matching the tables of these years in ``folder``, to stream them together."""
+    return os.path.join(_glob_escape(folder), "bene_{" + ",".join(str(int(y)) for y in years) + "}.{parquet}")
+
+
 def stream_beneficiary(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

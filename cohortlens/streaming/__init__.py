@@ -1,5 +1,6 @@
 """Cohort reports kept up to date over beneficiary rows arriving as a stream."""
 
+from cohortlens.streaming.first_flags import run_first_flags
 from cohortlens.streaming.reports import (
     StreamReport,
     run_stream_report,
@@ -13,6 +14,7 @@ from cohortlens.streaming.reports import (
 
 __all__ = [
     "StreamReport",
+    "run_first_flags",
     "run_stream_report",
     "streaming_cohort_median_age",
     "streaming_comorbidity_rates",

@@ -25,11 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components, saved
-from cohortlens.llm.text_arrays import ascii_lower, flat_utf8, mix, part_hashes, prefix_hashes, slices, words
+from cohortlens.llm.text_arrays import ascii_lower, flat_utf8, mix, slices, word_hashes, words
 from cohortlens.session import run_dir
 
 SHINGLE_WORDS = 5
 MINIMA, BANDS, BAND_MINIMA = 1024, 32, 4
+#: A band with more documents than this is compared in blocks of about this size.
+BLOCK_ROWS = 8192
 _NO_ID = (1 << 63) - 1
 _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64) << np.uint64(7)).astype(np.uint32) | np.uint32(1)
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -42,7 +44,7 @@ def shingle_sets(text: pa.Array) -> list[np.ndarray]:
     data, offsets = flat_utf8(text)
     data = ascii_lower(data)
     starts, ends, counts = words(data, offsets)
-    word = part_hashes(prefix_hashes(data), starts, ends)
+    word = word_hashes(data, starts, ends)
     size = SHINGLE_WORDS
     runs = sum(word[i : max(0, len(word) - size + 1 + i)] * _PLACES[i] for i in range(size))
     runs = mix(runs) if len(word) >= size else np.empty(0, np.uint64)
@@ -157,6 +159,19 @@ def likely_partners(members: DataFrame, planes: DataFrame, enough: int, most: in
     return chosen.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
 
 
+def in_blocks(members: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
+    """Two copies of ``members`` to join on (band, x, y). Each band's ``n``
+    documents are dealt into blocks of about ``rows``; any two documents of a
+    band meet in exactly one pair of blocks, so a crowded band is shared by
+    many tasks."""
+    blocks = F.ceil(F.col("n") / rows)
+    own, every = F.pmod(F.xxhash64("doc"), blocks), F.sequence(F.lit(0).cast("long"), blocks - 1)
+    return (
+        members.select("*", own.alias("x"), F.explode(every).alias("y")),
+        members.select("*", own.alias("y"), F.explode(every).alias("x")),
+    )
+
+
 def near_duplicates(
     documents: DataFrame, percent: int = 75, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -194,13 +209,19 @@ def near_duplicates(
     groups = connected_components(links, f"{folder}/groups").withColumnRenamed("node", "doc")
 
     grouped = members.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    open_bands = grouped.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = saved(grouped.join(open_bands.select("band"), "band").join(planes, "doc"), f"{folder}/apart")
-    one, other = apart.alias("one"), apart.alias("other")
+    open_bands = grouped.groupBy("band").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n")
+    )
+    open_bands = open_bands.where("least < most").select("band", "n")
+    apart = saved(grouped.join(open_bands, "band").join(planes, "doc"), f"{folder}/apart")
+    one, other = in_blocks(apart, BLOCK_ROWS)
+    one, other = one.alias("one"), other.alias("other")
     sizes = F.array(F.col("one.n_shingles"), F.col("other.n_shingles"))
     rest = one.join(
         other,
         (F.col("one.band") == F.col("other.band"))
+        & (F.col("one.x") == F.col("other.x"))
+        & (F.col("one.y") == F.col("other.y"))
         & (F.col("one.doc") < F.col("other.doc"))
         & (F.col("one.component") != F.col("other.component"))
         & (100 * F.array_min(sizes) >= percent * F.array_max(sizes))

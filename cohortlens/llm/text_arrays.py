@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,9 @@ BASE = 0x9E3779B97F4A7C15
 #: The ASCII white space bytes that separate words.
 SPACES = b" \t\n\x0b\x0c\r"
 
+#: Words of at least this many bytes get a cryptographic hash.
+LONG_WORD = 256
+
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -92,6 +96,17 @@ def words(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACES) ->
     return starts, ends, np.diff(np.searchsorted(starts, offsets))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the words [start, end). From about a thousand bytes on,
+    different words of two letters can have equal polynomial hashes, so long
+    words, which are few, are hashed one by one."""
+    hashes = part_hashes(prefix_hashes(data), starts, ends)
+    for i in np.flatnonzero(ends - starts >= LONG_WORD).tolist():
+        digest = hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes
+
+
 def ascii_lower(data: np.ndarray) -> np.ndarray:
     """Lower-case the bytes A-Z; all other bytes stay."""
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)

@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+from cohortlens.llm import near_dedup
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.near_dedup import near_duplicates
 
@@ -36,6 +37,36 @@ def edited(text, changes, draw):
     return " ".join(words)
 
 
+def brute_force(texts):
+    sets = {i: shingles(t) for i, t in texts.items()}
+    links = [
+        (a, b) for a, b in combinations(texts, 2) if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    ]
+    return smallest_reachable(list(texts), links)
+
+
+def test_crowded_bands_are_compared_in_blocks(spark, monkeypatch):
+    """Pages of one template: most are too unlike to link, some have a near copy."""
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 7)
+    draw, template = random.Random(11), prose(77, 90)
+    texts = {i: f"{template} {prose(5000 + i, 30)}" for i in range(120)}
+    texts |= {1000 + i: edited(texts[i], 2, draw) for i in range(0, 120, 4)}
+    expected = brute_force(texts)
+    assert len(set(expected.values())) > 60
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()}
+    assert found == expected
+
+
+def test_long_words_of_two_letters_differ(spark):
+    texts = {}
+    for power in (10, 11):  # the parity of the bits of i picks the letter of place i
+        for flip in (0, 1):
+            word = "".join("ab"[(i.bit_count() + flip) % 2] for i in range(1 << power))
+            texts[len(texts)] = f"{word} one two three four"
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()}
+    assert found == {i: i for i in texts}
+
+
 def test_groups_of_copies_with_growing_edits(spark):
     draw = random.Random(5)
     texts = {}

@@ -7,8 +7,10 @@ The work is split by content. In each window of ``width`` bytes the 20-byte
 string with the least hash is its anchor, so equal windows have equal anchors
 and meet in one task. Neighbouring windows with one anchor form a piece.
 
-1. Tasks compare the pieces of each anchor by digests. A piece that equals one
-   of an earlier document goes as a whole.
+1. A piece that equals one of an earlier document goes as a whole. Copies
+   within one stretch of input are found before the shuffle, so a passage that
+   very many documents share sends few pieces to the task of its anchor. Tasks
+   then compare the remaining pieces of each anchor by 64-bit digests.
 2. What is left are the pieces at the edges of passages, which agree with
    others in part. Their texts are brought together by anchor, and merging
    their Burrows-Wheeler transforms gives the repeated windows in them.
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,14 +40,28 @@ _POSITION_BITS = 28
 SIDE = 15
 #: An anchor with more different pieces than this has its windows compared singly.
 CROWDED = 2000
+#: Texts are cut into pieces in stretches of this many windows.
+STRETCH = 1 << 23
+#: Bytes of text whose pieces one task compares at most, as a rule.
+PART_BYTES = 1 << 26
 #: Bytes of strings whose transforms are merged at once; small enough for a processor's cache.
 MERGE_BYTES = 1 << 19
 
 
-def pieces_of(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+def pieces_of(data: np.ndarray, offsets: np.ndarray, width: int, stretch: int = STRETCH) -> tuple[np.ndarray, ...]:
     """For all pieces: row, start in the flat text, number of windows, position
     and hash of the anchor, and digests of the piece's bytes and of the anchor
-    with the bytes before and after it."""
+    with the bytes before and after it. A piece also ends after each ``stretch``
+    of windows, which bounds the memory that a very long text takes."""
+    found = []
+    for a in range(0, max(len(data), 1), stretch):
+        b = min(a + stretch + width - 1, len(data))
+        row, start, windows, anchor, *rest = _pieces_of_stretch(data[a:b], np.clip(offsets, a, b) - a, width)
+        found.append((row, start + a, windows, anchor + a, *rest))
+    return tuple(map(np.concatenate, zip(*found))) if len(found) > 1 else found[0]
+
+
+def _pieces_of_stretch(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     count = len(data) - width + 1
     if count < 1:
         return tuple(np.empty(0, t) for t in [np.int64] * 4 + [np.uint64] * 4)
@@ -72,35 +89,51 @@ def pieces_of(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     return row[begins], start, windows, anchor, hashes[anchor], *digests
 
 
-_BLOCK = [("anchor", "<u4"), ("digest", "<u4"), ("more", "<u2"), ("before", "<u2"), ("after", "<u2"), ("doc", "<i8"), ("start", "<i4"), ("windows", "u1"), ("at", "u1")]
-_BLOCK_SCHEMA = "part int, " + ", ".join(f"{name} binary" for name, _ in _BLOCK)
+_BLOCK = [("anchor", "<u4"), ("digest", "<u8"), ("before", "<u2"), ("after", "<u2"), ("doc", "<i8"), ("start", "<i4"), ("windows", "u1"), ("at", "u1")]
+_BLOCK_SCHEMA = "part int, known boolean, " + ", ".join(f"{name} binary" for name, _ in _BLOCK)
 
 
 def piece_blocks(documents: DataFrame, parts: int, width: int) -> DataFrame:
     """The pieces of all texts as packed columns, one row for each part of the
-    anchors and each stretch of text."""
+    anchors and each slice of the input. Pieces that equal one of an earlier
+    document of their slice are ``known`` to go; they come in a row of their
+    own, which any part may take."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
             data, offsets = flat_utf8(batch.column("text"))
             row, start, windows, at, anchor, digest, before, after = pieces_of(data, offsets, width)
-            part = (anchor % np.uint64(parts)).astype(np.uint16 if parts < 65536 else np.int64)
-            order = np.argsort(part, kind="stable")
+            if not len(row):
+                continue
             doc = batch.column("doc_id").to_numpy()[row]
-            columns = [anchor >> np.uint64(32), digest >> np.uint64(32), digest >> np.uint64(16)]
-            columns += [before >> np.uint64(48), after >> np.uint64(48), doc, start - offsets[row], windows, at - start]
+            known = has_earlier_copy(digest, doc)
+            part = (anchor % np.uint64(parts)).astype(np.int64)
+            part[known] = parts + part[0]  # after all others
+            order = np.argsort(part.astype(np.uint16) if parts < 32768 else part, kind="stable")
+            columns = [anchor >> np.uint64(32), digest, before >> np.uint64(48), after >> np.uint64(48)]
+            columns += [doc, start - offsets[row], windows, at - start]
             columns = [c[order].astype(kind) for c, (_, kind) in zip(columns, _BLOCK)]
             used, begins = np.unique(part[order], return_index=True)
             ends = np.append(begins[1:], len(order))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(used.astype(np.int32))]
+                [pa.array((used % parts).astype(np.int32)), pa.array(used >= parts)]
                 + [pa.array([c[b:e].tobytes() for b, e in zip(begins, ends)], pa.binary()) for c in columns],
-                names=["part", *[name for name, _ in _BLOCK]],
+                names=["part", "known", *[name for name, _ in _BLOCK]],
             )
 
     return documents.mapInArrow(pack, _BLOCK_SCHEMA)
 
 
+def has_earlier_copy(digest: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which pieces equal one of a smaller ``doc``."""
+    order = np.argsort(digest)
+    begins = np.flatnonzero(np.append(True, np.diff(digest[order]) != 0))
+    first = np.minimum.reduceat(doc[order], begins)
+    later = np.empty(len(doc), bool)
+    later[order] = doc[order] > np.repeat(first, np.diff(np.append(begins, len(doc))))
+    return later
+
+
 def may_repeat(
     group: np.ndarray, doc: np.ndarray, at: np.ndarray, size: np.ndarray, before: np.ndarray, after: np.ndarray
 ) -> np.ndarray:
@@ -125,7 +158,13 @@ def compare_pieces(blocks: DataFrame, parts: int, width: int) -> DataFrame:
     anchor, crowded) whose windows must be compared one by one."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [batch for batch in batches if batch.num_rows]
+        held = []
+        for batch in batches:
+            known = batch.column("known")
+            for doc, start, windows in zip(*(batch.filter(known).column(c).to_pylist() for c in ("doc", "start", "windows"))):
+                yield known_spans(*(np.frombuffer(x, dict(_BLOCK)[c]) for c, x in (("doc", doc), ("start", start), ("windows", windows))), width)
+            held.append(batch.filter(pc.invert(known)))
+        held = [batch for batch in held if batch.num_rows]
         if not held:
             return
         table = {
@@ -133,7 +172,7 @@ def compare_pieces(blocks: DataFrame, parts: int, width: int) -> DataFrame:
         }
         part = np.concatenate([np.repeat(x.column("part").to_numpy(), [len(w) for w in x.column("windows").to_pylist()]) for x in held])
         anchor = part.astype(np.uint64) << np.uint64(32) | table["anchor"]
-        digest = table["digest"].astype(np.uint64) << np.uint64(16) | table["more"]
+        digest = table["digest"]
         order = np.lexsort((table["start"], table["doc"], digest, anchor))
         anchor, digest, doc = anchor[order], digest[order], table["doc"][order]
         start, windows = table["start"][order].astype(np.int64), table["windows"][order].astype(np.int64)
@@ -169,6 +208,18 @@ def compare_pieces(blocks: DataFrame, parts: int, width: int) -> DataFrame:
     return blocks.repartitionById(parts, F.col("part")).mapInArrow(compare, "doc_id long, spans binary, open binary")
 
 
+def known_spans(doc: np.ndarray, start: np.ndarray, windows: np.ndarray, width: int) -> pa.RecordBatch:
+    """The bytes of whole pieces as ``spans`` of their documents, with nothing open."""
+    order = np.argsort(doc, kind="stable")
+    ids, begins = np.unique(doc[order], return_index=True)
+    start = start[order].astype("<i8")
+    spans = np.column_stack([start, start + windows[order] + width - 1])
+    packed = [spans[a:b].tobytes() for a, b in zip(begins, np.append(begins[1:], len(doc)))]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids), pa.array(packed, pa.binary()), pa.array([b""] * len(ids), pa.binary())], names=["doc_id", "spans", "open"]
+    )
+
+
 def open_strings(documents: DataFrame, compared: DataFrame, width: int) -> DataFrame:
     """The texts of open pieces: doc_id, start, meet (equal windows have the
     same value), crowded and string. Pieces with a crowded anchor come as
@@ -256,12 +307,14 @@ def remove_repeated_passages(
     change. Repeats within one document stay. Rows that share an id never
     remove each other's text, and all of them lose what either of them loses
     at the same place, so ids should be unique; null ids count as one
-    document after all others. ``parts`` (by default the session's number of
-    shuffle partitions) is how many tasks share the comparison.
+    document after all others. ``parts`` is how many tasks share the
+    comparison: by default the session's number of shuffle partitions, or more
+    where the texts are large. ``width`` may be 50 to 274.
     """
+    if not ANCHOR + 2 * SIDE <= width < ANCHOR + 255:  # a piece's windows are counted in one byte
+        raise ValueError(f"width must be from {ANCHOR + 2 * SIDE} to {ANCHOR + 254}, not {width}")
     spark = documents.sparkSession
     folder = run_dir(spark, "passage_dedup")
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     others = [F.col(c) for c in documents.columns if c != text_column]
     rows = documents.select(
         F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("doc_id"),
@@ -269,6 +322,9 @@ def remove_repeated_passages(
         *([F.struct(*others).alias("row")] if with_rows else []),
     )
     known = rows.select("doc_id", "text")
+    if parts is None:
+        size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     compared = saved(compare_pieces(piece_blocks(known, parts, width), parts, width), f"{folder}/compared")
     strings = saved(open_strings(known, compared, width), f"{folder}/strings")
     spans = compared.select("doc_id", "spans").union(repeated_spans(strings, width))

@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
-from cohortlens.llm.passage_dedup import ANCHOR, CROWDED, remove_repeated_passages
+from cohortlens.llm.passage_dedup import ANCHOR, CROWDED, pieces_of, remove_repeated_passages
 from cohortlens.llm.text_arrays import prefix_hashes, window_hashes
 
 from .tables import documents, prose
@@ -29,7 +30,7 @@ def brute_force(texts, width=50):
 
 def check(spark, texts, **options):
     rows = remove_repeated_passages(documents(spark, texts).repartition(4), **options).collect()
-    expected = brute_force(texts)
+    expected = brute_force(texts, options.get("width", 50))
     assert len(rows) == len(texts)
     for r in rows:
         spans, kept = expected[r["doc_id"]]
@@ -65,3 +66,28 @@ def test_cut_characters_are_left_out_of_the_text(spark):
     assert (rows[1]["kept_text"], rows[2]["kept_text"]) == (text, "a")
     assert bytes(rows[3]["kept"]) == "è".encode()[:1] + b"" or rows[3]["kept_text"] in ("", "è")
     assert rows[2]["row"]["source"] == "src2"
+
+
+@pytest.mark.parametrize("width", [51, 274])
+def test_other_widths(spark, width):
+    draw = random.Random(width)
+    passages = [prose(6000 + i, 90)[: draw.randint(width - 5, 3 * width)] for i in range(10)] + ["z" * 700]
+    texts = {i: "".join(prose(7000 + 9 * i + k, 9) + draw.choice(passages) for k in range(3)) for i in range(60)}
+    check(spark, texts, width=width)
+
+
+@pytest.mark.parametrize("width", [49, 275])
+def test_widths_that_do_not_fit_are_refused(spark, width):
+    with pytest.raises(ValueError):
+        remove_repeated_passages(documents(spark, {1: "a"}), width=width)
+
+
+def test_stretches_cover_every_window_once():
+    texts = [prose(i, n).encode() for i, n in enumerate((40, 0, 3, 300, 9, 80))]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    for stretch in (64, 100, 1 << 20):
+        row, start, windows, anchor, anchor_hash, digest, *_ = pieces_of(data, offsets, 50, stretch)
+        covered = sorted((r, s + i - offsets[r]) for r, s, n in zip(row, start, windows) for i in range(n))
+        assert covered == [(r, i) for r, t in enumerate(texts) for i in range(len(t) - 49)]
+        hashes = window_hashes(prefix_hashes(data), ANCHOR)
+        assert (hashes[anchor] == anchor_hash).all()

@@ -6,10 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(table: DataFrame, path: str) -> DataFrame:
     """Write a table to the shared folder and read it back, so that later jobs
-    start from it, also after an executor is lost."""
-    table.write.parquet(path)
+    start from it, also after an executor is lost. Nothing needs the shuffle
+    files of the write then, so Spark drops them at its end instead of when the
+    driver next collects garbage."""
+    conf = table.sparkSession.conf
+    before = conf.get(_DROP_SHUFFLES)
+    conf.set(_DROP_SHUFFLES, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        conf.set(_DROP_SHUFFLES, before)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

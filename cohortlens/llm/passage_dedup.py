@@ -90,6 +90,7 @@ def _pieces_of_stretch(data: np.ndarray, offsets: np.ndarray, width: int) -> tup
 
 
 _BLOCK = [("anchor", "<u4"), ("digest", "<u8"), ("before", "<u2"), ("after", "<u2"), ("doc", "<i8"), ("start", "<i4"), ("windows", "u1"), ("at", "u1")]
+_SPAN = ("doc", "start", "windows")  # all that is needed of a piece known to go
 _BLOCK_SCHEMA = "part int, known boolean, " + ", ".join(f"{name} binary" for name, _ in _BLOCK)
 
 
@@ -117,7 +118,10 @@ def piece_blocks(documents: DataFrame, parts: int, width: int) -> DataFrame:
             ends = np.append(begins[1:], len(order))
             yield pa.RecordBatch.from_arrays(
                 [pa.array((used % parts).astype(np.int32)), pa.array(used >= parts)]
-                + [pa.array([c[b:e].tobytes() for b, e in zip(begins, ends)], pa.binary()) for c in columns],
+                + [
+                    pa.array([c[b:e].tobytes() if p < parts or name in _SPAN else b"" for p, b, e in zip(used, begins, ends)], pa.binary())
+                    for c, (name, _) in zip(columns, _BLOCK)
+                ],
                 names=["part", "known", *[name for name, _ in _BLOCK]],
             )
 
@@ -161,8 +165,8 @@ def compare_pieces(blocks: DataFrame, parts: int, width: int) -> DataFrame:
         held = []
         for batch in batches:
             known = batch.column("known")
-            for doc, start, windows in zip(*(batch.filter(known).column(c).to_pylist() for c in ("doc", "start", "windows"))):
-                yield known_spans(*(np.frombuffer(x, dict(_BLOCK)[c]) for c, x in (("doc", doc), ("start", start), ("windows", windows))), width)
+            for doc, start, windows in zip(*(batch.filter(known).column(c).to_pylist() for c in _SPAN)):
+                yield known_spans(*(np.frombuffer(x, dict(_BLOCK)[c]) for c, x in zip(_SPAN, (doc, start, windows))), width)
             held.append(batch.filter(pc.invert(known)))
         held = [batch for batch in held if batch.num_rows]
         if not held:

@@ -20,9 +20,11 @@ from cohortlens.plans import (
     cohort_share,
     comorbidity,
     concentration,
+    condition_profiles,
     condition_sets,
     cost_change,
     cost_deviation,
+    drift,
     gap_intervals,
     history,
     labelled,
@@ -32,6 +34,7 @@ from cohortlens.plans import (
     profiles,
     progression,
     quality,
+    release,
     risk,
     standardised,
     state_profile,
@@ -496,6 +499,18 @@ def standardised_death_rates_job(spark: SparkSession, folder: str) -> DataFrame:
     return standardised.standardised_death_rates(_table(spark, folder))
 
 
+def condition_profiles_job(spark: SparkSession, folder: str, k: int = 3, output: str | None = None) -> DataFrame:
+    """The ``k`` typical combinations of conditions. Writes every person with their likeliest profile."""
+    profiles_found, persons = condition_profiles.condition_profiles(_table(spark, folder), check_positive_int(k, "k"))
+    _write(persons, output or run_dir(spark, "condition_profiles"))
+    return profiles_found
+
+
+def yearly_column_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column of a yearly table is distributed unlike the year before."""
+    return drift.yearly_column_drift(_years(spark, folder), YEARS)
+
+
 # ---- extracts, loads and bundles -------------------------------------------------
 
 
@@ -552,6 +567,15 @@ def beneficiary_clean_load_job(spark: SparkSession, folder: str, output: str | N
     return load_clean(_years(spark, folder), output or run_dir(spark, "beneficiary_clean_load"))[0]
 
 
+def beneficiary_release_job(
+    spark: SparkSession, folder: str, table: str = DEFAULT_TABLE, k: int = 11, output: str | None = None
+) -> DataFrame:
+    """Write a copy of a yearly table in which at least ``k`` persons share each sex, race, state and age band."""
+    least = check_positive_int(k, "k")
+    rows = release.beneficiary_release(_table(spark, folder, _check_table(table)), least)
+    return _write(rows, output or run_dir(spark, "beneficiary_release"))
+
+
 def report_bundle_job(
     spark: SparkSession,
     folder: str,

@@ -64,7 +64,7 @@ def merge_transforms(shards: list[tuple[np.ndarray, np.ndarray]], width: int) ->
     return suffixes[row], stretch
 
 
-def least_owner_of_windows(strings: list[bytes], owners: np.ndarray, width: int, shard_bytes: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
+def least_owner_of_windows(strings: list[bytes], owners: np.ndarray, width: int, shard_bytes: int = 1 << 15) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of the strings, each followed by one END: the least
     owner of any string that contains the window starting there. Also the
     start of each string. Windows that reach an END have their own owner."""

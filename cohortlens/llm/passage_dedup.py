@@ -40,19 +40,20 @@ _POSITION_BITS = 28
 SIDE = 15
 #: An anchor with more different pieces than this has its windows compared singly.
 CROWDED = 2000
-#: Texts are cut into pieces in stretches of this many windows.
-STRETCH = 1 << 23
+#: Texts are cut into pieces in stretches of this many windows. Larger arrays
+#: would leave the processor's cache and be asked of the system anew each time.
+STRETCH = 1 << 16
 #: Bytes of text whose pieces one task compares at most, as a rule.
 PART_BYTES = 1 << 26
 #: Bytes of strings whose transforms are merged at once; small enough for a processor's cache.
-MERGE_BYTES = 1 << 19
+MERGE_BYTES = 1 << 17
 
 
 def pieces_of(data: np.ndarray, offsets: np.ndarray, width: int, stretch: int = STRETCH) -> tuple[np.ndarray, ...]:
     """For all pieces: row, start in the flat text, number of windows, position
     and hash of the anchor, and digests of the piece's bytes and of the anchor
     with the bytes before and after it. A piece also ends after each ``stretch``
-    of windows, which bounds the memory that a very long text takes."""
+    of windows, so a very long text takes no more memory than others."""
     found = []
     for a in range(0, max(len(data), 1), stretch):
         b = min(a + stretch + width - 1, len(data))

@@ -2,9 +2,10 @@
 
 Phrases are counted length by length. A phrase can only be frequent if all
 shorter phrases in it are, so the frequent ones of each length go into a
-double-array trie that all tasks get. A task walks the trie from every word of
+double-array trie that all tasks get. A task walks the trie from every phrase of
 its texts at once, level by level, and counts only phrases whose parts all end
-in accepting states; Spark sums the tasks' counts.
+in accepting states. Until they are known to be frequent, phrases are keys made
+of their words' numbers; Spark groups the tasks' keys to add up their counts.
 """
 
 from __future__ import annotations
@@ -19,12 +20,16 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.components import saved
 from cohortlens.llm.phrase_trie import DEAD, PhraseTrie
-from cohortlens.llm.text_arrays import ascii_lower, flat_utf8, slices, words
+from cohortlens.llm.text_arrays import ascii_lower, flat_utf8, mix, slices, words
 
 #: Signs and line ends that no phrase crosses.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORD_ENDS = PIECE_ENDS + b" \t"
 NO_LANGUAGE = "und"
+#: Bytes of text that a task counts at once.
+SLICE_BYTES = 8 << 20
+#: Words of a language, about, whose phrases one group adds up.
+PART_WORDS = 1_000_000
 
 
 def coded_words(text: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -45,61 +50,146 @@ def coded_words(text: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return spelled.indices.to_numpy(zero_copy_only=False).astype(np.int64), spelled.dictionary.cast(pa.string()), piece
 
 
-def count_phrases(text: pa.Array, length: int, trie: PhraseTrie | None, depth: int) -> tuple[pa.Array, np.ndarray, int]:
-    """Distinct phrases of ``length`` words, their counts, and the number of all
-    words. With a trie, only phrases whose parts of ``depth`` words are all in it."""
+def word_counts(rows: DataFrame) -> DataFrame:
+    """Per language and word: lang, phrase, n. A null phrase has the number of
+    all words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, text in texts_by_language(batches):
+            codes, spelled, _ = coded_words(text)
+            counts = np.append(np.bincount(codes, minlength=len(spelled)), len(codes))
+            phrases = pa.concat_arrays([spelled, pa.array([None], pa.string())])
+            out = [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(counts, pa.int64())]
+            yield pa.RecordBatch.from_arrays(out, names=["lang", "phrase", "n"])
+
+    return rows.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+def texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+    """Runs of texts in one language. They are long, as each one's words are
+    looked up in the whole vocabulary."""
+    for part in slices(batches, "text", SLICE_BYTES):
+        for lang in part.column("lang").unique().to_pylist():
+            yield lang, part.filter(pc.equal(part.column("lang"), lang)).column("text")
+        pa.default_memory_pool().release_unused()
+
+
+def _key_type(length: int, size: int) -> np.dtype:
+    return np.dtype(np.int64 if size**length < 1 << 63 else f"V{4 * length}")
+
+
+def phrase_keys(numbers: list[np.ndarray], size: int) -> np.ndarray:
+    """One key for each phrase, given by the numbers of its first words, second
+    words and so on out of ``size`` words: an integer, or bytes if that is too
+    small. Different phrases have different keys."""
+    kind = _key_type(len(numbers), size)
+    if kind != np.int64:
+        return np.stack(numbers, axis=1).astype(">u4").view(kind)[:, 0]
+    keys = numbers[0]
+    for more in numbers[1:]:
+        keys = keys * size + more
+    return keys
+
+
+def phrase_numbers(keys: np.ndarray, length: int, size: int) -> list[np.ndarray]:
+    """The words' numbers that ``phrase_keys`` joined."""
+    if keys.dtype != np.int64:
+        return list(keys.view(">u4").reshape(-1, length).T.astype(np.int64))
+    numbers = []
+    for _ in range(length - 1):
+        keys, last = np.divmod(keys, size)
+        numbers.append(last)
+    return [keys, *reversed(numbers)]
+
+
+def count_phrases(
+    text: pa.Array, length: int, vocabulary: pa.Array, trie: PhraseTrie | None, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the distinct phrases of ``length`` known words, and their counts.
+    With a trie, only phrases whose parts of ``depth`` words are all in it."""
     codes, spelled, piece = coded_words(text)
+    known = pc.fill_null(pc.index_in(spelled, value_set=vocabulary), DEAD)
+    numbers = known.to_numpy(zero_copy_only=False).astype(np.int64)[codes]
     n = max(0, len(codes) - length + 1)
     good = piece[:n] == piece[length - 1 :][:n]
-    if trie is not None and n:
-        numbers = trie.numbers(spelled)[codes]
-        states = trie.walk([numbers[i : len(numbers) - depth + 1 + i] for i in range(depth)])
-        for i in range(length - depth + 1):
-            good &= states[i : i + n] != DEAD
+    for i in range(length):
+        good &= numbers[i : i + n] != DEAD
     at = np.flatnonzero(good)
-    phrase = codes[at]
-    for i in range(1, length):
-        phrase = np.unique(phrase * len(spelled) + codes[at + i], return_inverse=True)[1]
-    _, first, phrase = np.unique(phrase, return_index=True, return_inverse=True)
-    each = [spelled.take(pa.array(codes[at[first] + i])) for i in range(length)]
-    return pc.binary_join_element_wise(*each, " "), np.bincount(phrase, minlength=len(first)), len(codes)
+    keys, counts = np.unique(phrase_keys([numbers[at + i] for i in range(length)], len(vocabulary)), return_counts=True)
+    if trie is not None:
+        each = phrase_numbers(keys, length, len(vocabulary))
+        good = np.ones(len(keys), bool)
+        for i in range(length - depth + 1):
+            good[good] = trie.walk([words[good] for words in each[i : i + depth]]) != DEAD
+        keys, counts = keys[good], counts[good]
+    return keys, counts
 
 
-def phrase_counts(rows: DataFrame, length: int, tries: dict[str, PhraseTrie] | None = None, depth: int = 0) -> DataFrame:
-    """Per language and phrase of ``length`` words: lang, phrase, n. A null
-    phrase has the number of all words."""
+def phrase_counts(
+    rows: DataFrame,
+    length: int,
+    min_count: int,
+    vocabulary: dict[str, pa.Array],
+    parts: dict[str, int],
+    tries: dict[str, PhraseTrie] | None = None,
+    depth: int = 0,
+) -> DataFrame:
+    """Per language and phrase of ``length`` words with at least ``min_count``
+    occurrences: lang, phrase, n. The ``vocabulary`` has each language's
+    frequent words.
 
+    Tasks pass on keys and counts in arrays, one for each of the language's
+    ``parts``, and phrases are spelled out only once they are known to be frequent.
+    """
     # a broadcast of its own is read straight into arrays; in the function it would be held twice
-    sent = rows.sparkSession.sparkContext.broadcast(tries)
+    sent = rows.sparkSession.sparkContext.broadcast((vocabulary, tries))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            for lang in part.column("lang").unique().to_pylist():
-                trie = None if sent.value is None else sent.value.get(lang) or PhraseTrie(pa.array([], pa.string()))
-                text = part.filter(pc.equal(part.column("lang"), lang)).column("text")
-                phrases, counts, total = count_phrases(text, length, trie, depth)
-                phrases = pa.concat_arrays([phrases, pa.array([None], pa.string())])
-                out = [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(np.append(counts, total), pa.int64())]
-                yield pa.RecordBatch.from_arrays(out, names=["lang", "phrase", "n"])
-            pa.default_memory_pool().release_unused()
+        vocabulary, tries = sent.value
+        for lang, text in texts_by_language(batches):
+            if lang not in vocabulary:
+                continue
+            keys, counts = count_phrases(text, length, vocabulary[lang], tries and tries[lang], depth)
+            mixed = np.zeros(len(keys), np.uint64)
+            for words in phrase_numbers(keys, length, len(vocabulary[lang])):
+                mixed = mix(mixed + words.astype(np.uint64) + np.uint64(1))
+            part = (mixed % np.uint64(parts[lang])).astype(np.uint16 if parts[lang] <= 1 << 16 else np.int64)
+            order = np.argsort(part, kind="stable")
+            found, first = np.unique(part[order], return_index=True)
+            keys, counts = np.split(keys[order], first[1:]), np.split(counts[order].astype(np.uint32), first[1:])
+            out = [
+                pa.array([lang] * len(found), pa.string()),
+                pa.array(found.astype(np.int64)),
+                pa.array([some.tobytes() for some in keys[: len(found)]], pa.binary()),
+                pa.array([some.tobytes() for some in counts[: len(found)]], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(out, names=["lang", "part", "keys", "counts"])
 
-    return rows.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    def add_up(group: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        lang = group[0].as_py()
+        words = sent.value[0][lang]
+        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), _key_type(length, len(words)))
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)[order]
+        counts = np.add.reduceat(counts, first, dtype=np.int64)
+        often = counts >= min_count
+        each = phrase_numbers(keys[first[often]], length, len(words))
+        phrases = pc.binary_join_element_wise(*[words.take(pa.array(numbers)) for numbers in each], " ")
+        return pa.table({"lang": pa.array([lang] * len(phrases), pa.string()), "phrase": phrases, "n": counts[often]})
 
+    counted = rows.mapInArrow(count, "lang string, part long, keys binary, counts binary")
+    return counted.groupBy("lang", "part").applyInArrow(add_up, "lang string, phrase string, n long")
 
-def build_tries(frequent: list[DataFrame]) -> dict[str, PhraseTrie]:
-    """A trie per language of frequent words, pairs and so on. The phrases stay
-    in Arrow arrays, which take a few bytes more than their letters."""
-    tries: dict[str, PhraseTrie] = {}
-    for size, table in enumerate(frequent, 1):
-        found = table.select("lang", "phrase").toArrow().combine_chunks()
-        for lang in found["lang"].unique().to_pylist():
-            phrases = pa.concat_arrays(found["phrase"].filter(pc.equal(found["lang"], lang)).chunks).cast(pa.string())
-            if size == 1:
-                tries[lang] = PhraseTrie(phrases)
-            else:
-                numbers = tries[lang].numbers(pc.split_pattern(phrases, " ").flatten())
-                tries[lang].extend(list(numbers.reshape(-1, size).T))
-    return tries
+
+def phrases_by_language(table: DataFrame) -> dict[str, pa.Array]:
+    """The phrases stay in Arrow arrays, which take a few bytes more than their letters."""
+    found = table.where("phrase is not null").select("lang", "phrase").toArrow().combine_chunks()
+    return {
+        lang: pa.concat_arrays(found["phrase"].filter(pc.equal(found["lang"], lang)).chunks).cast(pa.string())
+        for lang in found["lang"].unique().to_pylist()
+    }
 
 
 def frequent_phrases(rows: DataFrame, folder: str, min_count: int, longest: int, trie_limit: int) -> list[DataFrame]:
@@ -108,16 +198,25 @@ def frequent_phrases(rows: DataFrame, folder: str, min_count: int, longest: int,
 
     The frequent phrases of a length go into the tries only while the tries
     hold at most ``trie_limit`` phrases. Beyond that, longer phrases are
-    counted without that check, which costs more and finds the same.
+    counted without that check, which passes on more keys and finds the same.
     """
-    enough = F.col("n") >= min_count
-    frequent = [saved(phrase_counts(rows, 1).where(enough | F.col("phrase").isNull()), f"{folder}/words1")]
-    size, tries, depth = 0, None, 0
+    enough = (F.col("n") >= min_count) | F.col("phrase").isNull()
+    frequent = [saved(word_counts(rows).where(enough), f"{folder}/words1")]
+    vocabulary = phrases_by_language(frequent[0])
+    parts = {row["lang"]: 1 + row["n"] // PART_WORDS for row in frequent[0].where("phrase is null").collect()}
+    size, tries, depth = sum(map(len, vocabulary.values())), None, 0
     for length in range(2, longest + 1):
-        size += frequent[-1].count()
+        if length > 2:
+            size += frequent[-1].count()
         if size <= trie_limit:
-            tries, depth = build_tries([table.where("phrase is not null") for table in frequent]), length - 1
-        found = phrase_counts(rows, length, tries, depth).where(enough & F.col("phrase").isNotNull())
+            if length == 2:
+                tries = {lang: PhraseTrie(words) for lang, words in vocabulary.items()}
+            else:
+                for lang, phrases in phrases_by_language(frequent[-1]).items():
+                    numbers = tries[lang].numbers(pc.split_pattern(phrases, " ").flatten())
+                    tries[lang].extend(list(numbers.reshape(-1, length - 1).T))
+            depth = length - 1
+        found = phrase_counts(rows, length, min_count, vocabulary, parts, tries if depth > 1 else None, depth)
         frequent.append(saved(found, f"{folder}/words{length}"))
     return frequent
 

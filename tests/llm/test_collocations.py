@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm.collocations import find_collocations
+from cohortlens.llm.collocations import count_phrases, find_collocations, phrase_keys, phrase_numbers
 
 from .tables import ODD_ROWS, documents
 
@@ -61,3 +63,18 @@ def test_phrases_match_counts_of_all_phrases(spark, scratch, longest, trie_limit
 def test_tables_without_phrases_give_no_rows(spark, scratch):
     assert find_collocations(documents(spark, {}), f"{scratch}/empty").collect() == []
     assert find_collocations(documents(spark, {1: None, 2: "", 3: "a b c"}), f"{scratch}/few").collect() == []
+
+
+@pytest.mark.parametrize("length, size", [(2, 10), (3, 2_000_000), (3, 2_100_000), (5, 70_000)])
+def test_keys_stand_for_one_phrase_each(length, size):
+    numbers = list(np.random.default_rng(1).integers(max(0, size - 12), size, (length, 3000)))
+    keys, counts = np.unique(phrase_keys(numbers, size), return_counts=True)
+    found = zip(*(words.tolist() for words in phrase_numbers(keys, length, size)))
+    assert dict(zip(found, counts.tolist())) == Counter(zip(*(words.tolist() for words in numbers)))
+
+
+def test_without_a_trie_only_phrases_of_frequent_words_are_passed_on():
+    text = pa.array(["a b rare a b a", None, "b, a b"])
+    keys, counts = count_phrases(text, 2, pa.array(["a", "b"]), None, 0)
+    assert [words.tolist() for words in phrase_numbers(keys, 2, 2)] == [[0, 1], [1, 0]]
+    assert counts.tolist() == [3, 1]

@@ -24,6 +24,10 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: The split pattern of vocabularies whose tokens mark the ends of words.
 WORD_END_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 
+_LETTERS, _DIGITS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe"
+#: The same for lower-cased plain text, with the commonest pieces first.
+PLAIN_WORD_END_PATTERN = rf"[{_LETTERS}]+|'(?:[stmd]|re|ve|ll)|[{_DIGITS}]|[^\t-\r {_LETTERS}{_DIGITS}]+"
+
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -79,6 +83,39 @@ def token_bytes(vocabulary: str) -> list[bytes]:
     return table
 
 
+class PieceIds(dict):
+    """The ids of pieces of text that byte-pair encoding takes whole, each
+    encoded when first asked for. ``held`` is about the memory of the entries."""
+
+    def __init__(self, model):
+        self.model, self.held = model, 0
+        self.characters = str.maketrans({chr(b): c for b, c in byte_characters().items()})
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(1 << 16)]
+
+    def __missing__(self, piece: str) -> bytes:
+        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.characters))
+        try:
+            ids = b"".join([self.id_bytes[token.id] for token in tokens])
+        except IndexError:  # a larger vocabulary
+            ids = b"".join([token.id.to_bytes(4, "little") for token in tokens])
+        self[piece] = ids
+        self.held += entry_size(piece, ids)
+        return ids
+
+
+def entry_size(word: str, ids: bytes) -> int:
+    """About the memory of a cache entry."""
+    return 190 + len(word) + len(ids)
+
+
+def without_long_words(cache: dict[str, bytes], limit: int) -> tuple[dict[str, bytes], int]:
+    """The short entries, as long words seldom come again, and their size; none
+    if they take more than ``limit`` bytes."""
+    short = {word: ids for word, ids in cache.items() if len(word) < 9}
+    held = sum(map(entry_size, short, short.values()))
+    return (short, held) if held <= limit else ({}, 0)
+
+
 class WordEncoder:
     """Encodes texts word by word with a cache of about ``cache_bytes``, counted
     after each batch of texts.
@@ -86,7 +123,8 @@ class WordEncoder:
     A new word in plain Latin letters, digits and signs is split by the
     vocabulary's pattern here and goes straight to the library's byte-pair
     model, which spares the library's slower text normalisation; any other
-    word takes the library's full path.
+    word takes the library's full path. Where the vocabulary drops white space,
+    a text of plain characters alone is split into such pieces at once.
     """
 
     def __init__(self, vocabulary: str, cache_bytes: int = 200_000_000):
@@ -105,7 +143,8 @@ class WordEncoder:
         self.find_words = re.compile(words).findall
         self.find_pieces = regex.compile(pieces).findall
         self.is_plain = re.compile("[\t-\r -~\xa1-\xff]+").fullmatch
-        self.characters = str.maketrans({chr(b): c for b, c in byte_characters().items()})
+        self.find_plain_pieces = re.compile(PLAIN_WORD_END_PATTERN).findall
+        self.pieces = PieceIds(self.model)
         self.cache: dict[str, bytes] = {}
         self.cache_bytes, self.held = cache_bytes, 0
 
@@ -119,30 +158,40 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
+        if self.held + self.pieces.held > self.cache_bytes:
+            self.cache, self.held = without_long_words(self.cache, self.cache_bytes // 4)
+            short, held = without_long_words(self.pieces, self.cache_bytes // 4)
+            self.pieces.clear()
+            self.pieces.update(short)
+            self.pieces.held = held
+        if not self.drops_spaces:
+            return self._encode_words(texts)
+        plain = [self._is_plain_text(text) for text in texts]
+        others = iter(self._encode_words([text for text, simple in zip(texts, plain) if not simple]))
+        ids = self.pieces.__getitem__
+        return [
+            b"".join(map(ids, self.find_plain_pieces(text.lower()))) if simple else next(others)
+            for text, simple in zip(texts, plain)
+        ]
+
+    def _is_plain_text(self, text: str) -> bool:
+        return self.is_plain(text) is not None and "<|" not in text
+
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
         rows = [self.find_words(text) for text in texts]
-        if self.held > self.cache_bytes:  # long words seldom come again
-            self.cache = {w: ids for w, ids in self.cache.items() if len(w) < 9}
-            self.held = sum(map(self._size, self.cache, self.cache.values()))
-            if self.held > self.cache_bytes // 2:
-                self.cache, self.held = {}, 0
         rest = []
         new = set().union(*rows).difference(self.cache)
         for word in new:
-            if self.is_plain(word) and "<|" not in word:
-                self.cache[word] = b"".join(map(self._piece, self._pieces(word.lower() if self.drops_spaces else word)))
+            if self._is_plain_text(word):
+                self.cache[word] = b"".join(map(self.pieces.__getitem__, self._pieces(word.lower() if self.drops_spaces else word)))
             else:
                 rest.append(word)
         for start in range(0, len(rest), 2000):
             self._learn(rest[start : start + 2000])
         ids = self.cache.__getitem__
-        self.held += sum(self._size(word, ids(word)) for word in new)
+        self.held += sum(entry_size(word, ids(word)) for word in new)
         return [b"".join(map(ids, row)) for row in rows]
 
-    @staticmethod
-    def _size(word: str, ids: bytes) -> int:
-        """About the memory of a cache entry."""
-        return 190 + len(word) + len(ids)
-
     def _pieces(self, word: str) -> list[str]:
         """The parts of a plain word that the vocabulary encodes apart. Most
         words are letters alone or letters and one sign, which need no pattern."""
@@ -153,13 +202,6 @@ class WordEncoder:
             return [word[:-1], word[-1]]
         return self.find_pieces(word)
 
-    def _piece(self, piece: str) -> bytes:
-        known = self.cache.get(piece)
-        if known is None:
-            tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.characters))
-            known = self.cache[piece] = b"".join([token.id.to_bytes(4, "little") for token in tokens])
-        return known
-
     def _learn(self, new: list[str]) -> None:
         encoding = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4").tobytes()

@@ -7,6 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from cohortlens.llm.packing import best_fit_decreasing, pack_documents
+from cohortlens.llm.tokens import WordEncoder
 
 from .tables import ODD_ROWS, documents, prose, tokenizer_file
 
@@ -66,3 +67,20 @@ def test_pieces_join_to_the_library_ids(spark):
         assert end <= window
     tokens = sum(p["length"] for p in pieces)
     assert tokens > 0.97 * window * len(windows)
+
+
+def test_plain_texts_are_split_like_the_library_and_each_piece_is_encoded_once():
+    path = tokenizer_file("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read(), cache_bytes=100_000)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    assert len(encoder.encode(["Tree tree, TREE. (tree) tree's"])[0]) > 0
+    assert set(encoder.pieces) == {"tree", ",", ".", "(", ")", "'s"} and not encoder.cache
+    draw = random.Random(2)
+    plain = [chr(c) for c in (*range(9, 14), *range(32, 127), *range(161, 256))]
+    for size in range(300):
+        # made-up strings of signs; some hold a character that is not plain
+        texts = ["".join(draw.choices([*plain, *"'''srtvemld  1", *"\u2019" * (size % 2)], k=size % 40)) for _ in range(10)]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected

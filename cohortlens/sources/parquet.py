@@ -141,6 +141,14 @@ def yearly_tables(folder: str, years: Sequence[int]) -> str:
     return os.path.join(_glob_escape(folder), "bene_{" + ",".join(str(int(y)) for y in years) + "}.{parquet}")
 
 
+def count_present(spark: SparkSession, path: str) -> int:
+    """The rows of the files that a stream would find at ``path`` now."""
+    try:
+        return spark.read.parquet(_stream_glob(path)).count()
+    except AnalysisException:  # nothing has arrived yet
+        return 0
+
+
 def stream_beneficiary(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numeric import flag_true
 from cohortlens.schema import CONDITIONS
 from cohortlens.session import session_with
-from cohortlens.sources.parquet import stream_beneficiary
+from cohortlens.sources.parquet import count_present, stream_beneficiary
 
 OUTPUT = "bene_id string, condition string, year int"
 _STATE_STORE = {
@@ -25,6 +25,17 @@ _STATE_STORE = {
 }
 
 
+#: Rows whose flags one task may have to hold at once: a few hundred MB.
+ROWS_PER_PARTITION = 500_000
+
+
+def state_partitions(spark: SparkSession, source: str, rows_each: int = ROWS_PER_PARTITION) -> int:
+    """The session's shuffle partitions, or more if the files present have over
+    ``rows_each`` rows for each. A restarted stream keeps its first number."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, -(-count_present(spark, source) // rows_each))
+
+
 def first_flags(rows: DataFrame) -> DataFrame:
     """From streamed beneficiary rows with a ``year``: ``bene_id, condition,
     year`` for each person and condition that no earlier batch had, with the
@@ -33,10 +44,14 @@ def first_flags(rows: DataFrame) -> DataFrame:
     Rows seen so far are all from this batch when the first and the latest
     batch time are equal, so the least year is then one of this batch. The
     time is saved with the batch, and stays the same when it is run again.
+
+    Rows are dealt out before they are grouped: a person is seldom twice in one
+    file, so grouping each file first would only hold all of it in memory.
     """
     flagged = F.array_compact(F.array(*[F.when(flag_true(c), F.lit(c)) for c in CONDITIONS]))
     seen = (
         rows.select("bene_id", F.explode(flagged).alias("condition"), "year", F.current_timestamp().alias("batch_time"))
+        .repartition("bene_id", "condition")
         .groupBy("bene_id", "condition")
         .agg(F.min("year").alias("year"), F.min("batch_time").alias("first"), F.max("batch_time").alias("latest"))
     )
@@ -54,7 +69,8 @@ def run_first_flags(
     same folders, it goes on where it stopped. Each batch has a folder of its
     own, which a repeated batch replaces, so none is lost or written twice.
     """
-    session = session_with(spark, _STATE_STORE)
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions(spark, source))}
+    session = session_with(spark, _STATE_STORE | partitions)
     year = F.regexp_extract(F.col("_metadata.file_path"), r".*bene_(\d{4})", 1)
     unknown = F.raise_error(F.concat(F.lit("no year in the name of "), F.col("_metadata.file_path")))
     rows = stream_beneficiary(session, source, max_files_per_trigger)

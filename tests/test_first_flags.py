@@ -4,6 +4,7 @@ import os
 
 from cohortlens import jobs
 from cohortlens.schema import CONDITIONS
+from cohortlens.streaming.first_flags import state_partitions
 from tests.conftest import sample
 
 
@@ -44,3 +45,11 @@ def test_files_in_turn_with_a_restart_after_each_year(spark, tmp_path):
         assert found == {key: first for key, first in whole.items() if first <= year}
         assert before.items() <= found.items()
         before = found
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark, tmp_path):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.range(10 * usual + 1).write.parquet(f"{tmp_path}/bene_2008.parquet")
+    assert state_partitions(spark, f"{tmp_path}/bene_2008.parquet", rows_each=5) == 2 * usual + 1
+    assert state_partitions(spark, f"{tmp_path}/bene_2008.parquet") == usual
+    assert state_partitions(spark, f"{tmp_path}/none") == usual

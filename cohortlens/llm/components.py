@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings of a write by ``saved``: Spark drops the shuffle files at its end, and
+#: rows go to Python and back in batches of some megabytes, however long they are.
+_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def saved(table: DataFrame, path: str) -> DataFrame:
@@ -15,12 +19,14 @@ def saved(table: DataFrame, path: str) -> DataFrame:
     files of the write then, so Spark drops them at its end instead of when the
     driver next collects garbage."""
     conf = table.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLES)
-    conf.set(_DROP_SHUFFLES, "true")
+    before = {name: conf.get(name) for name in _WRITING}
+    for name, value in _WRITING.items():
+        conf.set(name, value)
     try:
         table.write.parquet(path)
     finally:
-        conf.set(_DROP_SHUFFLES, before)
+        for name, value in before.items():
+            conf.set(name, value)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

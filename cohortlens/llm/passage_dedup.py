@@ -45,14 +45,16 @@ CROWDED = 2000
 STRETCH = 1 << 16
 #: Bytes of text whose pieces one task compares at most, as a rule.
 PART_BYTES = 1 << 26
+#: Pieces that are compared at once, as a rule.
+SHARE_PIECES = 1 << 16
 #: Bytes of strings whose transforms are merged at once; small enough for a processor's cache.
 MERGE_BYTES = 1 << 17
 
 
 def pieces_of(data: np.ndarray, offsets: np.ndarray, width: int, stretch: int = STRETCH) -> tuple[np.ndarray, ...]:
     """For all pieces: row, start in the flat text, number of windows, position
-    and hash of the anchor, and digests of the piece's bytes and of the anchor
-    with the bytes before and after it. A piece also ends after each ``stretch``
+    and hash of the anchor, a digest of the piece's bytes, and short ones of the
+    anchor with the bytes before and after it. A piece also ends after each ``stretch``
     of windows, so a very long text takes no more memory than others."""
     found = []
     for a in range(0, max(len(data), 1), stretch):
@@ -65,7 +67,7 @@ def pieces_of(data: np.ndarray, offsets: np.ndarray, width: int, stretch: int =
 def _pieces_of_stretch(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     count = len(data) - width + 1
     if count < 1:
-        return tuple(np.empty(0, t) for t in [np.int64] * 4 + [np.uint64] * 4)
+        return tuple(np.empty(0, t) for t in [np.int32, np.int64, np.uint8, np.int64, np.uint64, np.uint64, np.uint16, np.uint16])
     prefixes = prefix_hashes(data)
     hashes = window_hashes(prefixes, ANCHOR)
     low = np.uint64((1 << _POSITION_BITS) - 1)
@@ -83,11 +85,12 @@ def _pieces_of_stretch(data: np.ndarray, offsets: np.ndarray, width: int) -> tup
     windows = np.diff(np.append(begins, len(row)))
     start = at[begins]
     anchor = anchor[begins]
-    digests = [
+    digest, before, after = (
         part_hashes(prefixes, np.maximum(a, 0), np.minimum(b, len(data)))
         for a, b in ((start, start + windows + width - 1), (anchor - SIDE, anchor + ANCHOR), (anchor, anchor + ANCHOR + SIDE))
-    ]
-    return row[begins], start, windows, anchor, hashes[anchor], *digests
+    )
+    sides = ((x >> np.uint64(48)).astype(np.uint16) for x in (before, after))
+    return row[begins].astype(np.int32), start, windows.astype(np.uint8), anchor, hashes[anchor], digest, *sides
 
 
 _BLOCK = [("anchor", "<u4"), ("digest", "<u8"), ("before", "<u2"), ("after", "<u2"), ("doc", "<i8"), ("start", "<i4"), ("windows", "u1"), ("at", "u1")]
@@ -102,7 +105,7 @@ def piece_blocks(documents: DataFrame, parts: int, width: int) -> DataFrame:
     own, which any part may take."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 4 << 20, even=True):
             data, offsets = flat_utf8(batch.column("text"))
             row, start, windows, at, anchor, digest, before, after = pieces_of(data, offsets, width)
             if not len(row):
@@ -112,7 +115,7 @@ def piece_blocks(documents: DataFrame, parts: int, width: int) -> DataFrame:
             part = (anchor % np.uint64(parts)).astype(np.int64)
             part[known] = parts + part[0]  # after all others
             order = np.argsort(part.astype(np.uint16) if parts < 32768 else part, kind="stable")
-            columns = [anchor >> np.uint64(32), digest, before >> np.uint64(48), after >> np.uint64(48)]
+            columns = [anchor >> np.uint64(32), digest, before, after]
             columns += [doc, start - offsets[row], windows, at - start]
             columns = [c[order].astype(kind) for c, (_, kind) in zip(columns, _BLOCK)]
             used, begins = np.unique(part[order], return_index=True)
@@ -163,56 +166,81 @@ def compare_pieces(blocks: DataFrame, parts: int, width: int) -> DataFrame:
     anchor, crowded) whose windows must be compared one by one."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held: dict[int, list[list[np.ndarray]]] = {}
         for batch in batches:
             known = batch.column("known")
             for doc, start, windows in zip(*(batch.filter(known).column(c).to_pylist() for c in _SPAN)):
                 yield known_spans(*(np.frombuffer(x, dict(_BLOCK)[c]) for c, x in zip(_SPAN, (doc, start, windows))), width)
-            held.append(batch.filter(pc.invert(known)))
-        held = [batch for batch in held if batch.num_rows]
-        if not held:
-            return
-        table = {
-            name: np.concatenate([np.frombuffer(b"".join(x.column(name).to_pylist()), kind) for x in held]) for name, kind in _BLOCK
-        }
-        part = np.concatenate([np.repeat(x.column("part").to_numpy(), [len(w) for w in x.column("windows").to_pylist()]) for x in held])
-        anchor = part.astype(np.uint64) << np.uint64(32) | table["anchor"]
-        digest = table["digest"]
-        order = np.lexsort((table["start"], table["doc"], digest, anchor))
-        anchor, digest, doc = anchor[order], digest[order], table["doc"][order]
-        start, windows = table["start"][order].astype(np.int64), table["windows"][order].astype(np.int64)
-        at = table["at"][order].astype(np.int64)
-        new_anchor = np.append(True, anchor[1:] != anchor[:-1])
-        new_piece = new_anchor | np.append(True, digest[1:] != digest[:-1])
-        piece = np.cumsum(new_piece) - 1
-        first_doc = doc[new_piece][piece]
-        whole = doc > first_doc
-        group = np.cumsum(new_anchor) - 1
-        begins = np.flatnonzero(new_anchor)
-        kinds = np.add.reduceat(new_piece.astype(np.int64), begins)[group]
-        least, most = np.minimum.reduceat(first_doc, begins)[group], np.maximum.reduceat(first_doc, begins)[group]
-        single = ~whole & (kinds > 1) & (least < most)
-        single[single] = may_repeat(
-            group[single], doc[single], at[single], windows[single] + width - 1, *(table[c][order][single] for c in ("before", "after"))
-        )
-        chosen = np.flatnonzero(whole | single)
-        chosen = chosen[np.argsort(doc[chosen], kind="stable")]
-        cuts = np.flatnonzero(np.append(True, np.diff(doc[chosen]) != 0)) if len(chosen) else []
-        rows = []
-        for some in np.split(chosen, cuts[1:]) if len(chosen) else []:
-            a, b = some[whole[some]], some[single[some]]
-            spans = np.column_stack([start[a], start[a] + windows[a] + width - 1]).astype("<i8").tobytes()
-            left = np.column_stack([start[b], windows[b], anchor[b].astype(np.int64), kinds[b] > CROWDED]).astype("<i8").tobytes()
-            rows.append((doc[some[0]], spans, left))
-        for i in range(0, len(rows), 5000):
-            ids, spans, left = zip(*rows[i : i + 5000])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(spans, pa.binary()), pa.array(left, pa.binary())], names=["doc_id", "spans", "open"]
-            )
+            batch = batch.filter(pc.invert(known))
+            for part in pc.unique(batch.column("part")).to_pylist():
+                some = batch.filter(pc.equal(batch.column("part"), part))
+                columns = [np.frombuffer(b"".join(some.column(name).to_pylist()), kind) for name, kind in _BLOCK]
+                held.setdefault(part, []).append(columns)
+        while held:
+            part, found = held.popitem()
+            yield from chosen_pieces(part, found, width)
 
     return blocks.repartitionById(parts, F.col("part")).mapInArrow(compare, "doc_id long, spans binary, open binary")
 
 
+def chosen_pieces(part: int, blocks: list[list[np.ndarray]], width: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``compare_pieces`` for one part. Anchors are compared in
+    shares of about ``SHARE_PIECES`` pieces, so that beside the packed pieces
+    themselves little memory is needed."""
+    anchors = np.concatenate([columns[0] for columns in blocks])
+    shares = len(anchors) // SHARE_PIECES + 1
+    share = (anchors % np.uint32(shares)).astype(np.uint32)
+    del anchors
+    ends = np.cumsum([len(columns[0]) for columns in blocks])
+    chosen = []
+    for i in range(shares):
+        inside = np.split(share == i, ends[:-1])
+        table = {name: np.concatenate([x[k][rows] for x, rows in zip(blocks, inside)]) for k, (name, _) in enumerate(_BLOCK)}
+        if len(table["doc"]):
+            chosen.append(compare_anchors(table, width))
+    blocks.clear()
+    doc, start, windows, anchor, whole, crowded = map(np.concatenate, zip(*chosen))
+    del chosen
+    order = np.argsort(doc, kind="stable")
+    begins = np.flatnonzero(np.append(True, np.diff(doc[order]) != 0)) if len(doc) else np.empty(0, np.int64)
+    begins = np.append(begins, len(doc))
+    for i in range(0, len(begins) - 1, 5000):
+        ids, spans, left = [], [], []
+        for b, e in zip(begins[i : i + 5000], begins[i + 1 : i + 5001]):
+            some = order[b:e]
+            a, b = some[whole[some]], some[~whole[some]]
+            ids.append(doc[some[0]])
+            spans.append(np.column_stack([start[a], start[a] + windows[a].astype(np.int64) + width - 1]).astype("<i8").tobytes())
+            meet = part << 32 | anchor[b].astype(np.int64)
+            left.append(np.column_stack([start[b], windows[b], meet, crowded[b]]).astype("<i8").tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(spans, pa.binary()), pa.array(left, pa.binary())], names=["doc_id", "spans", "open"]
+        )
+
+
+def compare_anchors(table: dict[str, np.ndarray], width: int) -> tuple[np.ndarray, ...]:
+    """Of all pieces of some anchors, those that equal one of an earlier
+    document (``whole``) and those that may share windows with another: doc,
+    start, windows, anchor, whole and whether the anchor is crowded."""
+    order = np.lexsort((table["start"], table["doc"], table["digest"], table["anchor"]))
+    anchor, digest, doc, start, windows, at, before, after = (
+        table[c][order] for c in ("anchor", "digest", "doc", "start", "windows", "at", "before", "after")
+    )
+    new_anchor = np.append(True, anchor[1:] != anchor[:-1])
+    new_piece = new_anchor | np.append(True, digest[1:] != digest[:-1])
+    first_doc = doc[new_piece][np.cumsum(new_piece) - 1]
+    whole = doc > first_doc
+    group = np.cumsum(new_anchor) - 1
+    begins = np.flatnonzero(new_anchor)
+    kinds = np.add.reduceat(new_piece.astype(np.int64), begins)[group]
+    least, most = np.minimum.reduceat(first_doc, begins)[group], np.maximum.reduceat(first_doc, begins)[group]
+    single = ~whole & (kinds > 1) & (least < most)
+    size = windows[single].astype(np.int64) + width - 1
+    single[single] = may_repeat(group[single], doc[single], at[single].astype(np.int64), size, before[single], after[single])
+    chosen = np.flatnonzero(whole | single)
+    return tuple(column[chosen] for column in (doc, start, windows, anchor, whole, kinds > CROWDED))
+
+
 def known_spans(doc: np.ndarray, start: np.ndarray, windows: np.ndarray, width: int) -> pa.RecordBatch:
     """The bytes of whole pieces as ``spans`` of their documents, with nothing open."""
     order = np.argsort(doc, kind="stable")

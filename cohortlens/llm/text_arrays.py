@@ -20,12 +20,15 @@ LONG_WORD = 256
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 20, even: bool = False) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows with about ``max_bytes`` of text
-    (one longer text stays whole), which bounds the memory of array work."""
+    (one longer text stays whole), which bounds the memory of array work.
+    With ``even``, a batch gives about equally large runs and no small rest."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(lengths, dtype=np.int64) // max_bytes
+        total = int(lengths.sum())
+        size = total // max(round(total / max_bytes), 1) + 1 if even else max_bytes
+        group = np.cumsum(lengths, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
@@ -51,7 +54,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
-        size = max(n, 1 << 20)
+        size = max(n, 1 << 17)
         for i, factor in enumerate((BASE, pow(BASE, -1, 1 << 64))):
             steps = np.full(size, factor, np.uint64)
             steps[0] = 1

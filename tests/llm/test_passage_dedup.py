@@ -1,11 +1,12 @@
 """Passage dedup against a dictionary of every 50-byte string."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from cohortlens.llm.passage_dedup import ANCHOR, CROWDED, pieces_of, remove_repeated_passages
+from cohortlens.llm.passage_dedup import _BLOCK, ANCHOR, CROWDED, chosen_pieces, pieces_of, remove_repeated_passages
 from cohortlens.llm.text_arrays import prefix_hashes, window_hashes
 
 from .tables import documents, prose
@@ -91,3 +92,18 @@ def test_stretches_cover_every_window_once():
         assert covered == [(r, i) for r, t in enumerate(texts) for i in range(len(t) - 49)]
         hashes = window_hashes(prefix_hashes(data), ANCHOR)
         assert (hashes[anchor] == anchor_hash).all()
+
+
+def test_comparing_pieces_takes_little_more_memory_than_they_do():
+    draw, n = np.random.default_rng(10), 1_000_000
+    most = {"anchor": 1 << 32, "digest": 1 << 62, "before": 1 << 16, "after": 1 << 16, "doc": 10_000, "start": 5000, "windows": 31, "at": 30}
+    columns = [draw.integers(0, most[name], n).astype(kind) for name, kind in _BLOCK]
+    for column in columns[:4]:
+        column[:1000] = column[1000:2000]  # pieces that occur twice
+    twice = int((columns[4][:1000] != columns[4][1000:2000]).sum())
+    tracemalloc.start()
+    rows = [row for batch in chosen_pieces(3, [columns], 50) for row in batch.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(len(row["spans"]) for row in rows) == 16 * twice
+    assert peak < 1.5 * sum(column.nbytes for column in columns)

streaming_first_flags: keep one state entry per person

Symptom: the stream spent most of its time grouping and looking up single flags, about 1090 JVM CPU seconds per GB.
Evidence: over 0.06 GB, 3.9 million rows became 7.8 million shuffled ones and 3.1 million state entries; each entry is hashed in four aggregations, read and written.
Fix: group by person, with the flags of a row as the bits of one number, and write a row per new condition at the end. A stream begun before needs a new output folder, as its saved state has another layout.
Effect: at 1 GB of input CPU 881 -> 710 s, shuffle 1.77 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.64 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 155 -> 137 MB; at 6 GB of input CPU 4317 -> 2738 s, shuffle 10.80 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 3.80 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 738 -> 268 MB; with hot keys, at 1 GB of input CPU 844 -> 645 s, shuffle 1.77 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.64 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 155 -> 137 MB.

@@ -2,8 +2,8 @@
 
 Unlike the reports, which are published anew after each batch, this stream only
 appends: a person and condition is written when first seen and never again. The
-state has one entry per person and condition, with the times of the first and
-the latest batch that held it; it is new when both are the current batch. The
+state has one entry per person, with the times of the first and the latest
+batch that held each condition; it is new when both are the current batch. The
 state is kept in RocksDB, so it may outgrow an executor's memory, and saved
 with the checkpoint.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import flag_true
+from cohortlens.operators.unpivot import wide_name
 from cohortlens.schema import CONDITIONS
 from cohortlens.session import session_with
 from cohortlens.sources.parquet import count_present, stream_beneficiary
@@ -41,21 +42,31 @@ def first_flags(rows: DataFrame) -> DataFrame:
     year`` for each person and condition that no earlier batch had, with the
     earliest year of this batch. Run it in update mode.
 
-    Rows seen so far are all from this batch when the first and the latest
-    batch time are equal, so the least year is then one of this batch. The
-    time is saved with the batch, and stays the same when it is run again.
+    A condition was seen in this batch only when the first and the latest batch
+    time are this one's, so the least year is then one of this batch. The time
+    is saved with the batch, and stays the same when it is run again.
 
     Rows are dealt out before they are grouped: a person is seldom twice in one
     file, so grouping each file first would only hold all of it in memory.
     """
-    flagged = F.array_compact(F.array(*[F.when(flag_true(c), F.lit(c)) for c in CONDITIONS]))
-    seen = (
-        rows.select("bene_id", F.explode(flagged).alias("condition"), "year", F.current_timestamp().alias("batch_time"))
-        .repartition("bene_id", "condition")
-        .groupBy("bene_id", "condition")
-        .agg(F.min("year").alias("year"), F.min("batch_time").alias("first"), F.max("batch_time").alias("latest"))
-    )
-    return seen.where("first = latest").select("bene_id", "condition", "year")
+    flags = sum((F.when(flag_true(c), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(CONDITIONS)), F.lit(0))
+    now = F.current_timestamp()
+    stamped = rows.select("bene_id", "year", flags.alias("flags"), now.alias("batch_time"))
+    # Rows without flags are looked at for their year too: a file without one fails the batch.
+    flagged = stamped.where((F.col("flags") > 0) | F.col("year").isNull())
+    seen, new = [], []
+    for i, c in enumerate(CONDITIONS):
+        has = F.col("flags").bitwiseAND(F.lit(1 << i)) != 0
+        year, first, latest = (wide_name(name, c) for name in ("year", "first", "latest"))
+        seen += [
+            F.min(F.when(has, F.col("year"))).alias(year),
+            F.min(F.when(has, F.col("batch_time"))).alias(first),
+            F.max(F.when(has, F.col("batch_time"))).alias(latest),
+        ]
+        found = F.struct(F.lit(c).alias("condition"), F.col(year).alias("year"))
+        new.append(F.when((F.col(first) == now) & (F.col(latest) == now), found))
+    persons = flagged.repartition("bene_id").groupBy("bene_id").agg(*seen)
+    return persons.select("bene_id", F.inline(F.array(*new))).where("condition IS NOT NULL")
 
 
 def run_first_flags(

@@ -2,10 +2,15 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from cohortlens import jobs
 from cohortlens.schema import CONDITIONS
 from cohortlens.streaming.first_flags import state_partitions
+from cohortlens.streaming.reports import result_paths
 from tests.conftest import sample
+from tests.fixtures import golden
 
 
 def expected(spark, folder):
@@ -53,3 +58,25 @@ def test_more_rows_are_dealt_to_more_tasks(spark, tmp_path):
     assert state_partitions(spark, f"{tmp_path}/bene_2008.parquet", rows_each=5) == 2 * usual + 1
     assert state_partitions(spark, f"{tmp_path}/bene_2008.parquet") == usual
     assert state_partitions(spark, f"{tmp_path}/none") == usual
+
+
+def test_one_state_entry_per_person(spark, scratch):
+    # the rows are made up: 1 has three conditions over two years and comes twice, 2 has none, 3 only unknown ones
+    flags = {1: {"diabetes": True, "cancer": True}, 2: {}, 3: dict.fromkeys(CONDITIONS)}
+    none = dict.fromkeys(CONDITIONS, False)
+    first = golden(spark, {k: none | v for k, v in flags.items()}, {1, 2, 3})
+    later = golden(spark, {1: none | {"cancer": True, "depression": True}}, {1})
+    first.union(first).coalesce(1).write.parquet(f"{scratch}/bene_2008.parquet")
+    later.coalesce(1).write.parquet(f"{scratch}/bene_2009.parquet")
+    out = f"{scratch}/out"
+    person = first.orderBy("bene_id").first()["bene_id"]
+    found = as_dict(jobs.streaming_first_flags_job(spark, scratch, output=out))
+    assert found == {(person, "diabetes"): 2008, (person, "cancer"): 2008, (person, "depression"): 2009}
+    _, checkpoint = result_paths(out)
+    assert spark.read.format("statestore").load(checkpoint).count() == 1
+
+
+def test_a_file_without_a_year_fails_also_without_flags(spark, scratch):
+    golden(spark, {1: dict.fromkeys(CONDITIONS, False)}, {1}).coalesce(1).write.parquet(f"{scratch}/unnamed")
+    with pytest.raises(StreamingQueryException, match="no year in the name"):
+        jobs.streaming_first_flags_job(spark, "unused", f"{scratch}/unnamed")

cohort_cost_change: shuffle the yearly rows once

Symptom: the report shuffled several times the size of the tables that it reads.
Evidence: over 0.06 GB it wrote 260 MB of shuffle data: rows were grouped by person and year, then dealt out and sorted again by person to look up the next year.
Fix: group by person alone, with a column per year for the amounts and for the flags as bits of one number, so that both years of a person stand in one row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 488 -> 327 s, shuffle 2.61 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 1857 -> 1144 s, shuffle 15.73 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 422 -> 330 s, shuffle 2.61 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -1,19 +1,19 @@
 """How the mean yearly amounts of a condition cohort change, for the same persons.
 
-Raw loads repeat persons, so each person and year is first reduced to one row:
-a condition counts when any of the person's rows has it, and the largest known
-amount is the person's amount. The next year's amounts come from a window over
-these few rows per person, so each yearly table is read once.
+Raw loads repeat persons, so each person is first reduced to one row that holds
+all years: a condition counts when any of the person's rows of that year has it,
+and the largest known amount is the person's amount. Two years then stand side
+by side, so each yearly table is read once and its rows are shuffled once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numeric import cents, round_ratio
+from cohortlens.functions.numeric import cents, flag_true, round_ratio
 from cohortlens.operators.unpivot import combine_by_flags, explode_conditions, literal_rows, sums_of, unpivot, wide_name
 from cohortlens.schema import CONDITIONS, MONEY_COLUMNS
 
@@ -25,14 +25,18 @@ def cohort_cost_change(years: DataFrame, which: Sequence[int]) -> DataFrame:
     ``members`` had the condition in the year. The means are over those of them
     (``compared``) with a known amount in both years, and NULL without any.
     """
-    persons = years.groupBy("bene_id", "year").agg(
-        *[F.bool_or(c).alias(c) for c in CONDITIONS], *[F.max(m).alias(m) for m in MONEY_COLUMNS]
-    )
-    by_year = Window.partitionBy("bene_id").orderBy("year")
-    follows = F.lead("year").over(by_year) == F.col("year") + 1
-    pairs = persons.select(
-        "*", *[F.when(follows, F.lead(m).over(by_year)).alias(wide_name("next", m)) for m in MONEY_COLUMNS]
-    )
+    firsts = [int(y) for y in which if y + 1 in which]
+    bits = {c: F.lit(1 << i) for i, c in enumerate(CONDITIONS)}
+    flags = sum((F.when(flag_true(c), bit).otherwise(F.lit(0)) for c, bit in bits.items()), F.lit(0))
+    by_year = [F.bit_or(F.when(F.col("year") == y, flags)).alias(wide_name("flags", y)) for y in firsts]
+    for y in sorted({*firsts, *(y + 1 for y in firsts)}):
+        by_year += [F.max(F.when(F.col("year") == y, F.col(m))).alias(wide_name(m, y)) for m in MONEY_COLUMNS]
+    side_by_side = {"flags": lambda y: F.col(wide_name("flags", y))}
+    for m in MONEY_COLUMNS:
+        side_by_side[m] = lambda y, m=m: F.col(wide_name(m, y))
+        side_by_side[wide_name("next", m)] = lambda y, m=m: F.col(wide_name(m, y + 1))
+    pairs = unpivot(years.groupBy("bene_id").agg(*by_year), [], "year", firsts, side_by_side)
+    pairs = pairs.withColumns({c: F.col("flags").bitwiseAND(bit) != 0 for c, bit in bits.items()})
     sums = [F.count(F.lit(1)).alias("members")]
     for m in MONEY_COLUMNS:
         now, later = F.col(m), F.col(wide_name("next", m))
@@ -49,7 +53,6 @@ def cohort_cost_change(years: DataFrame, which: Sequence[int]) -> DataFrame:
         .groupBy("year", "condition")
         .agg(*sums_of(combined, partial))
     )
-    firsts = [int(y) for y in which if y + 1 in which]
     every = literal_rows(years.sparkSession, [(y, c) for y in firsts for c in CONDITIONS], "year int, condition string")
     long = unpivot(
         every.join(cohorts, ["year", "condition"], "left"),

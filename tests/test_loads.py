@@ -109,3 +109,16 @@ def test_cost_change_compares_the_same_persons(spark):
     assert found[2008, "diabetes", "primary_payer_reimbursement"] == (3, 2, 250.0, 250.0, 0.0)
     assert found[2008, "cancer", "inpatient_reimbursement"] == (0, 0, None, None, None)
     assert found[2009, "diabetes", "inpatient_reimbursement"] == (2, 0, None, None, None)
+
+
+def test_cost_change_shuffles_the_rows_once(spark):
+    # 1 has a flag and its largest amount in different rows, the last row has no id and 3 has unknown flags
+    unknown = dict.fromkeys(CONDITIONS)
+    first = golden(spark, {1: {"inpatient_reimbursement": 10}, 3: unknown}, {1, 3}).union(golden(spark, {1: unknown}, {1}))
+    first = first.union(first.where("diabetes").withColumn("bene_id", F.lit(None).cast("string")))
+    years = first.withColumn("year", F.lit(2008)).union(golden(spark, keep={1, 3}).withColumn("year", F.lit(2009)))
+    changes = cohort_cost_change(years, [2008, 2009])
+    assert changes._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(bene_id") == 1
+    found = {(r["condition"], r["measure"]): tuple(r)[3:] for r in changes.collect()}
+    assert len(found) == 36
+    assert found["diabetes", "inpatient_reimbursement"] == (2, 1, 4000.0, 4000.0, 0.0)

@@ -37,6 +37,13 @@ _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64) << np.uint64(7)).astype
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values. For sets as small as a text's, sorting takes a
+    fraction of the time of ``np.unique``, which fills a hash table first."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
+
+
 def shingle_sets(text: pa.Array) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text. Words are separated by
     ASCII white space and A-Z are lower-cased; fewer than five words make one
@@ -51,7 +58,7 @@ def shingle_sets(text: pa.Array) -> list[np.ndarray]:
     sets, first = [], 0
     for count in counts.tolist():
         if count >= size:
-            sets.append(np.unique(runs[first : first + count - size + 1]))
+            sets.append(distinct(runs[first : first + count - size + 1]))
         elif count:
             with np.errstate(over="ignore"):
                 sets.append(mix((word[first : first + count] * _PLACES[:count]).sum(keepdims=True) + np.uint64(count)))

@@ -4,6 +4,9 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+
 from cohortlens.llm import near_dedup
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.near_dedup import near_duplicates
@@ -105,3 +108,13 @@ def test_short_texts_link_with_the_same_text_and_one_word_more(spark):
         texts |= {2 * i: " ".join(words[:7]), 2 * i + 1: " ".join(words)}
     found = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()}
     assert found == {i: i - i % 2 for i in texts}
+
+
+def test_shingles_are_distinct_and_sorted():
+    texts = ["a b c d e " * 40, None, "", "one word less", "A B c d e", "a b c d e f a b c d e"]
+    sets = near_dedup.shingle_sets(pa.array(texts))
+    assert [len(s) for s in sets] == [len(shingles(t)) for t in texts] == [5, 0, 0, 1, 1, 6]
+    assert all((s[1:] > s[:-1]).all() for s in sets)
+    assert np.isin(sets[4], sets[0]).all() and np.isin(sets[4], sets[5]).all()
+    assert near_dedup.distinct(np.array([3, 1, 3, 1], np.uint64)).tolist() == [1, 3]
+    assert near_dedup.distinct(np.empty(0, np.uint64)).tolist() == []
